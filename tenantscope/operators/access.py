@@ -50,7 +50,7 @@ def filter_entitled(df: DataFrame, tenant_ids: DataFrame, key: str = KEY) -> Dat
     ids = tenant_ids.select(key)
     if isinstance(df.schema[key].dataType, T.StringType):
         ids = ids.select(canonical_text(key).alias(key))
-    return df.join(broadcast_if_small(ids.distinct()), key, "left_semi")
+    return df.join(broadcast_if_small(ids.distinct()), key, "left_semi").select(*df.columns)
 
 
 def entitled_tenants(grants: DataFrame, identities: DataFrame, labels: DataFrame,

@@ -67,7 +67,8 @@ def priced_usage(rows: DataFrame, prices: DataFrame) -> DataFrame:
 
 def usage_cost_by_tenant_month(rows: DataFrame, prices: DataFrame) -> DataFrame:
     priced = priced_usage(rows, prices)
-    cost = F.col("usage_quantity") * F.col("unit_price")
+    # Narrowed operands keep the product exact: DECIMAL(20,6) x DECIMAL(17,6) fits DECIMAL(38,12).
+    cost = F.col("usage_quantity").cast("decimal(20,6)") * F.col("unit_price").cast("decimal(17,6)")
     return (priced.groupBy("workspace_name", F.trunc("usage_date", "month").alias("usage_month"),
                            "currency_code")
             .agg(F.count(F.lit(1)).alias("n_records"),
