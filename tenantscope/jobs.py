@@ -51,7 +51,7 @@ def attach_label(spark: SparkSession, root: str) -> DataFrame:
 def filter_entitled(spark: SparkSession, root: str, caller: str = DEFAULT_CALLER) -> DataFrame:
     """Audit rows of tenants the caller holds a grant on, each row once."""
     e = inputs(spark, root)
-    ids = grant_ops.granted_tenant_ids(e.caller_grants(caller))
+    ids = grant_ops.granted_tenant_ids(grant_ops.held_by(e.access_grants, e.identities(caller)))
     return access.filter_entitled(read_table(spark, root, "audit_log"), ids)
 
 
@@ -168,21 +168,21 @@ def invisible_rows_report(spark: SparkSession, root: str) -> DataFrame:
     """Log rows nobody can read, per table and tenant id."""
     e = inputs(spark, root)
     a, u = _log_counts(spark, root)
-    return reports.invisible_rows_report(a.unionByName(u), e.grants, e.listing)
+    return reports.invisible_rows_report(a.unionByName(u), e.access_grants, e.listing)
 
 
 def tenant_access_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per tenant: name, synced users / service principals / groups, hand-kept and total readers."""
     e = inputs(spark, root)
     return reports.tenant_access_summary(e.tenants, e.labels, e.synced, e.manual,
-                                         e.matrix_with(e.grants))
+                                         e.matrix_with(e.access_grants))
 
 
 def tenants_without_grants(spark: SparkSession, root: str) -> DataFrame:
     """Known tenants no grant reaches, with their log row counts."""
     e = inputs(spark, root)
     a, u = _log_counts(spark, root)
-    return reports.tenants_without_grants(e.tenants, e.grants, a, u)
+    return reports.tenants_without_grants(e.tenants, e.access_grants, a, u)
 
 
 def unused_user_grants(spark: SparkSession, root: str) -> DataFrame:
@@ -366,13 +366,23 @@ SOURCE_FILES = {("access", "audit"): "audit_log", ("billing", "usage"): "usage_l
 
 
 def register_sources(spark: SparkSession, root: str, source_catalog: str = "ops") -> None:
-    """Expose the input files as catalog tables ``<catalog>_<schema>.<table>``."""
+    """Expose the input files as external catalog tables ``<catalog>_<schema>.<table>``.
+
+    An external table registered earlier for other files is repointed; dropping
+    an external table's entry leaves its files alone. A managed table of the
+    same name is never touched.
+    """
     from tenantscope.sinks.store import quote
     for (schema, table), name in SOURCE_FILES.items():
         db = f"{source_catalog}_{schema}"
+        full = f"{quote(db)}.{quote(table)}"
+        path = table_path(root, name)
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote(db)}")
-        if not spark.catalog.tableExists(f"{db}.{table}"):
-            spark.catalog.createTable(f"{db}.{table}", path=table_path(root, name), source="parquet")
+        if spark.catalog.tableExists(f"{db}.{table}"):
+            if spark.catalog.getTable(f"{db}.{table}").tableType != "EXTERNAL":
+                raise RuntimeError(f"{db}.{table} exists and is not an external table")
+            spark.sql(f"DROP TABLE {full}")
+        spark.catalog.createTable(f"{db}.{table}", path=path, source="parquet")
 
 
 def publish_entitlement_config(spark: SparkSession, root: str, work_dir: str | None = None) -> dict:

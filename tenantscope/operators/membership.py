@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenantscope.session import broadcast_if_small, materialize
+from tenantscope.session import BROADCAST_MAX_ROWS, broadcast_if_small, materialize_counted
 
 
 def membership_edges(members: DataFrame) -> DataFrame:
@@ -28,30 +28,37 @@ def principal_names(members: DataFrame) -> DataFrame:
             .where(F.col("principal").isNotNull()).distinct())
 
 
-def _closure(seeds: DataFrame, edges: DataFrame) -> DataFrame:
+def _closure(seeds: DataFrame, edges: DataFrame, seed_rows: int | None = None) -> DataFrame:
     """Breadth-first closure from ``seeds(principal, identity_name, depth=0)``.
 
-    Every level is checkpointed, so the next level's plan reads it as one leaf
-    instead of re-deriving it; the found set is the union of those leaves.
+    Every level is checkpointed and counted by the same job, so the next
+    level's plan reads it as one leaf; the found set is the union of those
+    leaves. Its size is known from the counts, so while it is small the
+    anti join against it is a broadcast and a level costs one shuffle.
     """
     step_edges = broadcast_if_small(edges.select(
         F.col("member").alias("identity_name"), F.col("group_name").alias("_next")))
-    level = materialize(seeds)
+    if seed_rows is None:
+        level, found_rows = materialize_counted(seeds)
+    else:
+        level, found_rows = seeds, seed_rows
     parts = [level]
     depth = 0
     while True:
         depth += 1
-        found = _union(parts)
+        found = _union(parts).select("principal", "identity_name")
+        if found_rows <= BROADCAST_MAX_ROWS:
+            found = F.broadcast(found)
         nxt = (level.join(step_edges, "identity_name")
                .select("principal", F.col("_next").alias("identity_name"))
+               .join(found, ["principal", "identity_name"], "left_anti")
                .distinct()
-               .join(found.select("principal", "identity_name"),
-                     ["principal", "identity_name"], "left_anti")
                .withColumn("depth", F.lit(depth)))
-        level = materialize(nxt)
-        if level.isEmpty():
+        level, n = materialize_counted(nxt)
+        if n == 0:
             break
         parts.append(level)
+        found_rows += n
     return _union(parts)
 
 
@@ -81,7 +88,7 @@ def caller_identities(members: DataFrame, caller: str) -> DataFrame:
     seeds = spark.range(1).select(F.lit(caller).alias("principal"),
                                   F.lit(caller).alias("identity_name"),
                                   F.lit(0).alias("depth"))
-    return _closure(seeds, membership_edges(members)).select("identity_name", "depth")
+    return _closure(seeds, membership_edges(members), seed_rows=1).select("identity_name", "depth")
 
 
 def membership_cycles(members: DataFrame, closure: DataFrame | None = None) -> DataFrame:

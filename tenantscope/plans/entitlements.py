@@ -2,8 +2,9 @@
 
 :class:`Entitlements` wires the tenant listing, assignment export, hand-kept
 grants and group memberships into the relations every restricted read and
-report needs. All members are lazy DataFrames except membership closures,
-which are computed level by level and checkpointed.
+report needs. The tenant table, labels and grants are dimension-sized and reused by
+several joins, so they are cached on first use; membership closures are
+computed level by level and checkpointed.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 from tenantscope.operators.access import entitled_tenants, restrict, tenant_labels
 from tenantscope.operators.grants import combine_grants, held_by, principal_tenants
 from tenantscope.operators.membership import caller_identities, membership_closure
-from tenantscope.plans.sync import current_synced_grants, current_tenants
+from tenantscope.plans.sync import current_synced_grants, current_synced_pairs, current_tenants
+from tenantscope.session import persisted
 
 
 @dataclass
@@ -30,19 +32,25 @@ class Entitlements:
     @cached_property
     def tenants(self) -> DataFrame:
         """The tenant table after all sync runs, one row per tenant."""
-        return current_tenants(self.listing)
+        return persisted(current_tenants(self.listing))
 
     @cached_property
     def labels(self) -> DataFrame:
-        return tenant_labels(self.tenants)
+        return persisted(tenant_labels(self.tenants))
 
     @cached_property
     def synced(self) -> DataFrame:
-        return current_synced_grants(self.listing, self.export)
+        return persisted(current_synced_grants(self.listing, self.export))
 
     @cached_property
     def grants(self) -> DataFrame:
-        return combine_grants(self.synced, self.manual)
+        return persisted(combine_grants(self.synced, self.manual))
+
+    @cached_property
+    def access_grants(self) -> DataFrame:
+        """The grants as ``(workspace_id text, identity_name, source)`` for access
+        checks: the same pairs as :attr:`grants`, without resolving synced rows."""
+        return persisted(combine_grants(current_synced_pairs(self.listing, self.export), self.manual))
 
     def identities(self, caller: str) -> DataFrame:
         return caller_identities(self.members, caller)
@@ -52,7 +60,7 @@ class Entitlements:
 
     def entitled(self, caller: str) -> DataFrame:
         """``(workspace_id, workspace_name)`` of the tenants the caller may read."""
-        return entitled_tenants(self.grants, self.identities(caller), self.labels)
+        return entitled_tenants(self.access_grants, self.identities(caller), self.labels)
 
     def restricted(self, facts: DataFrame, caller: str) -> DataFrame:
         return restrict(facts, self.entitled(caller))
@@ -63,7 +71,7 @@ class Entitlements:
         m = self.members
         names = (m.select(F.col("member").alias("principal"))
                  .unionByName(m.select(F.col("group_name").alias("principal")))
-                 .unionByName(self.grants.select(F.col("identity_name").alias("principal"))))
+                 .unionByName(self.access_grants.select(F.col("identity_name").alias("principal"))))
         return names.where(F.col("principal").isNotNull()).distinct()
 
     @cached_property
@@ -78,5 +86,5 @@ class Entitlements:
     @cached_property
     def matrix(self) -> DataFrame:
         """``(principal, workspace_id, workspace_name)`` for every readable tenant."""
-        return (self.matrix_with(self.grants).join(self.labels, "workspace_id", "left")
+        return (self.matrix_with(self.access_grants).join(self.labels, "workspace_id", "left")
                 .select("principal", "workspace_id", "workspace_name"))

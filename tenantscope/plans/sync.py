@@ -90,6 +90,25 @@ def current_synced_grants(listing: DataFrame, export: DataFrame) -> DataFrame:
             .select(*SYNCED_GRANTS.fieldNames()))
 
 
+def current_synced_pairs(listing: DataFrame, export: DataFrame) -> DataFrame:
+    """``(workspace_id, identity_name)`` of the synced grants after the latest complete run.
+
+    A lean form of :func:`current_synced_grants` for access checks: the same
+    pairs, possibly repeated, without resolving the other grant columns.
+    """
+    from tenantscope.functions.principals import identity_name
+    from tenantscope.sources.assignments import RUN_KEYS, listed_tenants, unique_responses
+
+    run = F.broadcast(last_complete_run(listing, export))
+    listed = listed_tenants(listing).join(run, "run_id", "left_semi")
+    usable = (unique_responses(export).join(run, "run_id", "left_semi")
+              .where(F.col("error").isNull() & F.col("assignments").isNotNull())
+              .select(*RUN_KEYS, "assignments"))
+    return (listed.join(usable, RUN_KEYS)
+            .select("workspace_id", F.explode("assignments").alias("_a"))
+            .select("workspace_id", identity_name("_a.principal").alias("identity_name")))
+
+
 # -- replay jobs ------------------------------------------------------------
 
 def _runs(listing: DataFrame) -> list[int]:

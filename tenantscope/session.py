@@ -9,8 +9,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest small side, in rows, that a join broadcasts after counting it.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest small side, in rows, that a join broadcasts after counting it. The
+# broadcast sides here are narrow (an id, a name or two), so this stays in the
+# tens of megabytes per executor.
+BROADCAST_MAX_ROWS = 500_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -45,6 +47,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint ``df`` and count its rows with the same computation.
+
+    The count job computes the rows and the checkpoint is written right
+    after it from the same shuffle outputs, so nothing is derived twice.
+    """
+    checkpoint_root(df.sparkSession)
+    cp = df.checkpoint(eager=False)
+    return cp, cp.count()
+
+
 def persisted(df: DataFrame) -> DataFrame:
     """Cache ``df`` in memory and on disk for reuse within one job.
 
