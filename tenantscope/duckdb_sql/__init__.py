@@ -264,8 +264,8 @@ SELECT DISTINCT table_schema, table_name FROM catalog_columns
 WHERE table_catalog = 'ops' AND table_schema NOT IN ('information_schema', 'default', '__internal_logging')
   AND NOT starts_with(table_schema, 'bu_')"""
 
-CLASSIFY_TABLES = """
-WITH t AS (
+_CLASSES = """
+t AS (
   SELECT DISTINCT table_schema, table_name FROM catalog_columns
   WHERE table_catalog = 'ops' AND table_schema NOT IN ('information_schema', 'default', '__internal_logging')
     AND NOT starts_with(table_schema, 'bu_')),
@@ -277,14 +277,30 @@ k AS (SELECT table_schema, table_name, first(column_name ORDER BY ordinal_positi
 n AS (SELECT DISTINCT table_schema, table_name FROM c
       WHERE contains(lower(data_type), 'struct<')
         AND regexp_matches(lower(data_type), '[<,]\\s*`?workspace_id`?\\s*:')),
-lab AS (SELECT DISTINCT table_schema, table_name FROM c WHERE lower(column_name) = 'workspace_name')
-SELECT t.table_schema, t.table_name,
-       CASE WHEN k.table_name IS NOT NULL THEN 'scoped' WHEN n.table_name IS NOT NULL THEN 'refused'
-            ELSE 'global' END AS kind,
-       k.tenant_column, k.tenant_type,
-       (k.table_name IS NOT NULL AND lab.table_name IS NOT NULL) AS renames_label
-FROM t LEFT JOIN k USING (table_schema, table_name) LEFT JOIN n USING (table_schema, table_name)
-LEFT JOIN lab USING (table_schema, table_name)"""
+lab AS (SELECT DISTINCT table_schema, table_name FROM c WHERE lower(column_name) = 'workspace_name'),
+classes AS (
+  SELECT t.table_schema, t.table_name,
+         CASE WHEN k.table_name IS NOT NULL THEN 'scoped' WHEN n.table_name IS NOT NULL THEN 'refused'
+              ELSE 'global' END AS kind,
+         k.tenant_column, k.tenant_type,
+         (k.table_name IS NOT NULL AND lab.table_name IS NOT NULL) AS renames_label
+  FROM t LEFT JOIN k USING (table_schema, table_name) LEFT JOIN n USING (table_schema, table_name)
+  LEFT JOIN lab USING (table_schema, table_name))
+"""
+
+CLASSIFY_TABLES = _with(_CLASSES) + "SELECT * FROM classes"
+
+MIRROR_VIEW_COLUMNS = _with(_CLASSES) + """
+SELECT 'bu_' || c.table_schema AS view_schema, 'v_' || c.table_name AS view_name,
+       CAST(row_number() OVER (PARTITION BY c.table_schema, c.table_name
+                               ORDER BY c.ordinal_position, c.column_name)
+            + CASE WHEN k.kind = 'scoped' THEN 1 ELSE 0 END AS INTEGER) AS ordinal,
+       CASE WHEN k.kind = 'scoped' AND lower(c.column_name) = 'workspace_name'
+            THEN 'source_workspace_name' ELSE c.column_name END AS column_name,
+       c.data_type
+FROM c JOIN classes k USING (table_schema, table_name) WHERE k.kind IN ('scoped', 'global')
+UNION ALL
+SELECT 'bu_' || table_schema, 'v_' || table_name, 1, 'workspace_name', 'string' FROM classes WHERE kind = 'scoped'"""
 
 _COUNTS = """
 counts AS (
@@ -347,6 +363,68 @@ FROM committed c JOIN cpairs o ON o.run_id = c.prev
 WHERE NOT EXISTS (
   SELECT 1 FROM cpairs n WHERE n.run_id = c.run_id AND n.workspace_id = o.workspace_id AND n.identity_name = o.identity_name)"""
 
+PRINCIPAL_ACCESS_CHANGES = _with(_BASE, _COMMITTED) + """
+, all_names AS (
+  SELECT member AS principal FROM group_members WHERE member IS NOT NULL
+  UNION SELECT group_name FROM group_members WHERE group_name IS NOT NULL
+  UNION SELECT identity_name FROM manual_grants WHERE identity_name IS NOT NULL
+  UNION SELECT identity_name FROM cpairs),
+""" + _CLOSURE_FROM.format(seeds="all_names") + """,
+manual_pairs AS (
+  SELECT DISTINCT identity_name, TRY_CAST(workspace_id AS BIGINT) AS workspace_id FROM manual_grants
+  WHERE identity_name IS NOT NULL AND CAST(TRY_CAST(workspace_id AS BIGINT) AS VARCHAR) = workspace_id),
+run_grants AS (
+  SELECT run_id, identity_name, workspace_id FROM cpairs
+  UNION ALL SELECT r.run_id, m.identity_name, m.workspace_id FROM manual_pairs m, complete_runs r),
+access AS (
+  SELECT DISTINCT g.run_id, c.principal, g.workspace_id FROM closure c JOIN run_grants g USING (identity_name))
+SELECT x.run_id, a.principal, a.workspace_id, 'gained' AS change
+FROM committed x JOIN access a ON a.run_id = x.run_id
+WHERE x.prev IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM access b WHERE b.run_id = x.prev AND b.principal = a.principal AND b.workspace_id = a.workspace_id)
+UNION ALL
+SELECT x.run_id, b.principal, b.workspace_id, 'lost'
+FROM committed x JOIN access b ON b.run_id = x.prev
+WHERE NOT EXISTS (
+  SELECT 1 FROM access a WHERE a.run_id = x.run_id AND a.principal = b.principal AND a.workspace_id = b.workspace_id)"""
+
+SYNC_HISTORY = _with(_BASE) + """
+, per_run AS (
+  SELECT run_id, count(DISTINCT workspace_id) AS n_listed,
+         sum(CASE WHEN status = 'ok' THEN 1 ELSE 0 END) AS n_ok,
+         sum(CASE WHEN status = 'empty' THEN 1 ELSE 0 END) AS n_empty,
+         sum(CASE WHEN status = 'skipped' THEN 1 ELSE 0 END) AS n_skipped,
+         sum(CASE WHEN status = 'failed' THEN 1 ELSE 0 END) AS n_failed,
+         sum(CASE WHEN status = 'missing' THEN 1 ELSE 0 END) AS n_missing
+  FROM triage GROUP BY run_id),
+grant_counts AS (
+  SELECT run_id, count(*) AS n FROM (
+    SELECT DISTINCT run_id, workspace_id, workspace_name, identity_name, identity_type, permissions, display_name
+    FROM resolved) GROUP BY run_id)
+SELECT q.run_id, q.n_listed, q.n_ok, q.n_empty, q.n_skipped, q.n_failed, q.n_missing, q.tenant_rows,
+       q.grants_committed,
+       CASE WHEN q.last_commit IS NULL THEN NULL
+            ELSE coalesce((SELECT g.n FROM grant_counts g WHERE g.run_id = q.last_commit), 0) END AS grant_rows
+FROM (
+  SELECT p.*,
+         (SELECT count(DISTINCT workspace_id) FROM workspaces w WHERE w.run_id <= p.run_id) AS tenant_rows,
+         p.run_id IN (SELECT run_id FROM complete_runs) AS grants_committed,
+         (SELECT max(run_id) FROM complete_runs c WHERE c.run_id <= p.run_id) AS last_commit
+  FROM per_run p) q"""
+
+MATERIALIZE_GROUP_COPIES = _with(_BASE) + """
+, account_groups AS (
+  SELECT * FROM (VALUES ('all-staff'), ('platform-readers'), ('platform-admins'), ('data-stewards'),
+                        ('all-analysts'), ('auditors'), ('contractors')) t(principal)),
+""" + _CLOSURE_FROM.format(seeds="account_groups") + """,
+grant_pairs AS (
+  SELECT DISTINCT identity_name, TRY_CAST(workspace_id AS BIGINT) AS workspace_id FROM grants
+  WHERE identity_name IS NOT NULL AND CAST(TRY_CAST(workspace_id AS BIGINT) AS VARCHAR) = workspace_id),
+group_tenants AS (
+  SELECT DISTINCT c.principal AS group_name, p.workspace_id FROM closure c JOIN grant_pairs p USING (identity_name))
+SELECT g.group_name, u.record_id, l.workspace_name, u.workspace_id, u.sku_name, u.usage_date, u.usage_quantity
+FROM usage_log u JOIN group_tenants g USING (workspace_id) LEFT JOIN labels l USING (workspace_id)"""
+
 TENANT_CHANGES_BETWEEN_RUNS = """
 WITH r AS (SELECT DISTINCT ON (run_id, workspace_id) run_id, workspace_id, workspace_name, workspace_status
            FROM workspaces),
