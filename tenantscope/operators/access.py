@@ -15,7 +15,11 @@ from pyspark.sql import types as T
 
 from tenantscope.functions.ids import canonical_text
 from tenantscope.operators.grants import granted_tenant_ids, held_by
-from tenantscope.session import broadcast_if_small
+from tenantscope.session import broadcast_if_small, persisted
+
+# Entitled tenants up to this many are also pushed into the fact scan as an IN
+# filter, so Parquet skips row groups (or partitions) of other tenants.
+PUSHDOWN_MAX_KEYS = 1000
 
 KEY = "workspace_id"
 LABEL = "workspace_name"
@@ -45,12 +49,28 @@ def attach_label(df: DataFrame, labels: DataFrame, key: str = KEY, label: str =
     return joined.select(label, *cols)
 
 
+def _small_side(src: DataFrame, side: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Prepare the join of ``src`` with the tenant relation ``side`` (unique keys).
+
+    A side of at most ``PUSHDOWN_MAX_KEYS`` rows is read once; its keys become
+    an IN filter on ``src`` that reaches the scan, and the side is broadcast.
+    Larger sides go through the counted broadcast check.
+    """
+    side = persisted(side)
+    head = side.select(key).limit(PUSHDOWN_MAX_KEYS + 1).collect()
+    if len(head) <= PUSHDOWN_MAX_KEYS:
+        keys = [r[0] for r in head]
+        return src.where(F.col(key).isin(keys)), F.broadcast(side)
+    return src, broadcast_if_small(side)
+
+
 def filter_entitled(df: DataFrame, tenant_ids: DataFrame, key: str = KEY) -> DataFrame:
     """Keep rows whose tenant is in ``tenant_ids``; a semi join never duplicates rows."""
     ids = tenant_ids.select(key)
     if isinstance(df.schema[key].dataType, T.StringType):
         ids = ids.select(canonical_text(key).alias(key))
-    return df.join(broadcast_if_small(ids.distinct()), key, "left_semi").select(*df.columns)
+    src, side = _small_side(df, ids.distinct(), key)
+    return src.join(side, key, "left_semi").select(*df.columns)
 
 
 def entitled_tenants(grants: DataFrame, identities: DataFrame, labels: DataFrame,
@@ -75,4 +95,5 @@ def restrict(df: DataFrame, entitled: DataFrame, key: str = KEY, label: str = LA
     if isinstance(src.schema[key].dataType, T.StringType):
         # A text fact key matches the canonical text of the tenant id exactly.
         side = side.select(canonical_text(key).alias(key), label)
-    return src.join(broadcast_if_small(side), key, "inner").select(label, *cols)
+    src, side = _small_side(src, side, key)
+    return src.join(side, key, "inner").select(label, *cols)
