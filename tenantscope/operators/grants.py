@@ -48,12 +48,17 @@ def principal_tenants(grants: DataFrame, closure: DataFrame) -> DataFrame:
             .select("principal", "workspace_id").distinct())
 
 
+def dedupe_grants(grants: DataFrame) -> DataFrame:
+    """One row per (tenant id, identity) pair."""
+    return grants.dropDuplicates(["workspace_id", "identity_name"])
+
+
 def grant_summary(manual: DataFrame) -> DataFrame:
     """Per tenant id text (null included): the sorted distinct non-null identities.
 
     Pairs are made distinct first, so a tenant with many rows is spread over
     the shuffle before its set is collected.
     """
-    pairs = manual.select("workspace_id", "identity_name").distinct()
+    pairs = dedupe_grants(manual.select("workspace_id", "identity_name"))
     return pairs.groupBy("workspace_id").agg(
         F.sort_array(F.collect_set("identity_name")).alias("identity_name"))

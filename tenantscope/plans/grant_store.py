@@ -38,12 +38,10 @@ def new_pairs(batch: DataFrame, stored: DataFrame) -> DataFrame:
 
 def publish_summary_view(store: TableStore, database: str, name: str = MANUAL) -> str:
     """Create or replace ```database`.`v_<name>``` over the store's published table."""
-    spark = store.spark
-    table = store.publish(name, database)
+    store.publish(name, database)
     view = f"{quote(database)}.{quote('v_' + name)}"
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS "
-              + SUMMARY_VIEW_SQL.format(table=f"{quote(database)}.{quote(name)}"))
-    del table
+    store.spark.sql(f"CREATE OR REPLACE VIEW {view} AS "
+                    + SUMMARY_VIEW_SQL.format(table=f"{quote(database)}.{quote(name)}"))
     return f"{database}.v_{name}"
 
 

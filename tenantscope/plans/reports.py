@@ -88,12 +88,27 @@ def unpriced_usage(usage: DataFrame, prices: DataFrame) -> DataFrame:
 
 # -- audit activity -------------------------------------------------------------
 
+def _one_row_per_event(rows: DataFrame, keys: list[str], **values) -> DataFrame:
+    """Collapse repeated deliveries to one row per (keys, event_id).
+
+    Rows sharing an event_id are copies, so any value of the group is the
+    event's value. Duplicates collapse map-side before the shuffle, which is
+    spread by event_id, so a tenant holding a third of the rows does not
+    land in one task; the per-group counts that follow are plain sums.
+    """
+    return rows.groupBy(*keys, "event_id").agg(*[F.max(v).alias(k) for k, v in values.items()])
+
+
 def audit_activity_by_tenant_day(rows: DataFrame) -> DataFrame:
-    failed = F.when(F.col("status_code") >= 400, F.col("event_id"))
-    return (rows.groupBy("workspace_name", utc_date("event_time").alias("event_date"), "service_name")
-            .agg(F.count_distinct("event_id").alias("n_events"),
-                 F.count_distinct(failed).alias("n_failed"),
-                 F.count_distinct(F.col("actor.email")).alias("n_actors")))
+    keyed = rows.select("workspace_name", utc_date("event_time").alias("event_date"), "service_name",
+                        "event_id", "status_code", F.col("actor.email").alias("_email"))
+    keys = ["workspace_name", "event_date", "service_name"]
+    events = _one_row_per_event(keyed, keys, _failed=(F.col("status_code") >= 400).cast("int"),
+                                _email=F.col("_email"))
+    return events.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_events"),
+        F.sum("_failed").cast("bigint").alias("n_failed"),
+        F.count_distinct("_email").alias("n_actors"))
 
 
 def top_actors_per_tenant(rows: DataFrame, k: int = 5) -> DataFrame:
@@ -107,11 +122,12 @@ def top_actors_per_tenant(rows: DataFrame, k: int = 5) -> DataFrame:
 
 def late_events_by_tenant(rows: DataFrame, threshold_seconds: float = 3600.0) -> DataFrame:
     delay = seconds_between("ingested_at", "event_time")
-    return (rows.withColumn("_delay", delay).groupBy("workspace_id")
-            .agg(F.count_distinct("event_id").alias("n_events"),
-                 F.count_distinct(F.when(F.col("_delay") > threshold_seconds, F.col("event_id")))
-                 .alias("n_late"),
-                 F.max("_delay").alias("max_delay_seconds")))
+    events = _one_row_per_event(rows.select("workspace_id", "event_id", delay.alias("_delay")),
+                                ["workspace_id"], _delay=F.col("_delay"))
+    return events.groupBy("workspace_id").agg(
+        F.count(F.lit(1)).alias("n_events"),
+        F.sum((F.col("_delay") > threshold_seconds).cast("long")).alias("n_late"),
+        F.max("_delay").alias("max_delay_seconds"))
 
 
 # -- who sees what ----------------------------------------------------------------

@@ -175,3 +175,9 @@ class TableStore:
 def quote(identifier: str) -> str:
     """Quote one SQL identifier with backticks."""
     return "`" + identifier.replace("`", "``") + "`"
+
+
+def stage_view(df: DataFrame, name: str) -> DataFrame:
+    """Name ``df`` for SQL in this session (a temporary view) and return it."""
+    df.createOrReplaceTempView(name)
+    return df

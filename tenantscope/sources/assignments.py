@@ -86,6 +86,16 @@ def resolve_principals(expanded: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def union_batches(frames: list[DataFrame]) -> DataFrame:
+    """Concatenate per-tenant batches by column name; missing columns become null."""
+    if not frames:
+        raise ValueError("no batches to union")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
 def load_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read raw JSON assignment records, inferring one schema over all records."""
     return spark.read.option("samplingRatio", 1.0).json(path)

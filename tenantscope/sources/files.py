@@ -18,3 +18,10 @@ def read_table(spark: SparkSession, root: str, name: str,
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(root, name))
+
+
+def scan_table(spark: SparkSession, name: str) -> DataFrame:
+    """A catalog table by (qualified) name, or Parquet files when ``name`` is a path."""
+    if "/" in name or name.endswith(".parquet"):
+        return spark.read.parquet(name)
+    return spark.table(name)

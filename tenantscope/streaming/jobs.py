@@ -85,10 +85,6 @@ def upsert_latest_values(store: TableStore, name: str, keys: list[str]):
     return write
 
 
-def _ensure(store: TableStore, name: str, schema: T.StructType, comment: str) -> None:
-    store.ensure(name, schema, comment=comment)
-
-
 ROLLUP_SCHEMA = T.StructType([
     T.StructField("workspace_name", T.StringType()), T.StructField("window_start", T.TimestampType()),
     T.StructField("n_records", T.LongType()), T.StructField("total_quantity", T.DecimalType(34, 6)),
@@ -103,7 +99,7 @@ def stream_usage_rollup(spark: SparkSession, source: str, schema: T.StructType,
     No watermark: records arriving out of time order still update their
     hour, at the cost of keeping one state row per (name, hour).
     """
-    _ensure(store, name, ROLLUP_SCHEMA, "Hourly visible usage per tenant name")
+    store.ensure(name, ROLLUP_SCHEMA, comment="Hourly visible usage per tenant name")
     rows = restrict(file_stream(spark, source, schema), entitled)
     agg = (rows.groupBy("workspace_name", F.window("usage_start_time", "1 hour").start.alias("window_start"))
            .agg(F.count(F.lit(1)).alias("n_records"),
@@ -130,7 +126,7 @@ def stream_audit_counts(spark: SparkSession, source: str, schema: T.StructType,
     ``"2 days"`` the dedupe state is bounded by a watermark on ``ingested_at``;
     only choose one when redeliveries are known to arrive within it.
     """
-    _ensure(store, name, COUNTS_SCHEMA, "Hourly deduplicated audit counts per tenant id")
+    store.ensure(name, COUNTS_SCHEMA, comment="Hourly deduplicated audit counts per tenant id")
     events = file_stream(spark, source, schema)
     if dedupe_horizon:
         events = events.withWatermark("ingested_at", dedupe_horizon).dropDuplicatesWithinWatermark(["event_id"])
@@ -172,7 +168,7 @@ def upsert_newer_tenants(store: TableStore, name: str):
 def stream_tenant_upserts(spark: SparkSession, source: str, store: TableStore, name: str,
                           checkpoint: str, max_files_per_trigger: int | None = None,
                           available_now: bool = True) -> StreamingQuery:
-    _ensure(store, name, LISTING, "Tenants, upserted on workspace_id from the listing stream")
+    store.ensure(name, LISTING, comment="Tenants, upserted on workspace_id from the listing stream")
     rows = file_stream(spark, source, LISTING, max_files_per_trigger)
     writer = (rows.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(upsert_newer_tenants(store, name)))
