@@ -85,9 +85,10 @@ def last_complete_run(listing: DataFrame, export: DataFrame) -> DataFrame:
 
 def current_synced_grants(listing: DataFrame, export: DataFrame) -> DataFrame:
     """The synced grants table after the latest complete run (synced-grant columns)."""
-    resolved = resolved_grants_by_run(listing, export)
-    return (resolved.join(F.broadcast(last_complete_run(listing, export)), "run_id", "left_semi")
-            .select(*SYNCED_GRANTS.fieldNames()))
+    run = F.broadcast(last_complete_run(listing, export))
+    resolved = resolved_grants_by_run(listing.join(run, "run_id", "left_semi"),
+                                      export.join(run, "run_id", "left_semi"))
+    return resolved.select(*SYNCED_GRANTS.fieldNames())
 
 
 def current_synced_pairs(listing: DataFrame, export: DataFrame) -> DataFrame:
@@ -100,10 +101,10 @@ def current_synced_pairs(listing: DataFrame, export: DataFrame) -> DataFrame:
     from tenantscope.sources.assignments import RUN_KEYS, listed_tenants, unique_responses
 
     run = F.broadcast(last_complete_run(listing, export))
-    listed = listed_tenants(listing).join(run, "run_id", "left_semi")
-    usable = (unique_responses(export).join(run, "run_id", "left_semi")
-              .where(F.col("error").isNull() & F.col("assignments").isNotNull())
-              .select(*RUN_KEYS, "assignments"))
+    listed = listed_tenants(listing.join(run, "run_id", "left_semi"))
+    usable = (unique_responses(export.join(run, "run_id", "left_semi")
+                               .where(F.col("error").isNull() & F.col("assignments").isNotNull())
+                               .select(*RUN_KEYS, "assignments")))
     return (listed.join(usable, RUN_KEYS)
             .select("workspace_id", F.explode("assignments").alias("_a"))
             .select("workspace_id", identity_name("_a.principal").alias("identity_name")))

@@ -37,15 +37,17 @@ def triage_responses(listing: DataFrame, export: DataFrame,
     ``missing`` (no response), ``skipped`` (the tolerated error), ``failed``
     (any other error), ``empty`` (no error, null or empty list), else ``ok``.
     """
-    responses = unique_responses(export).select(
-        *RUN_KEYS, F.lit(True).alias("_answered"), "error", "assignments")
-    joined = listed_tenants(listing).join(responses, RUN_KEYS, "left")
-    n = F.size(F.col("assignments"))
+    # Only the list length crosses the shuffle, never the assignments themselves.
+    responses = unique_responses(export.select(
+        *RUN_KEYS, "error", F.when(F.col("assignments").isNotNull(), F.size("assignments")).alias("_n")))
+    joined = listed_tenants(listing).join(
+        responses.withColumn("_answered", F.lit(True)), RUN_KEYS, "left")
+    n = F.col("_n")
     status = (
         F.when(F.col("_answered").isNull(), "missing")
         .when(F.col("error") == F.lit(tolerated_error), "skipped")
         .when(F.col("error").isNotNull(), "failed")
-        .when(F.col("assignments").isNull() | (n == 0), "empty")
+        .when(n.isNull() | (n == 0), "empty")
         .otherwise("ok")
     )
     return joined.select(
