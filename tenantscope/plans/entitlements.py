@@ -9,6 +9,7 @@ computed level by level and checkpointed.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -59,8 +60,19 @@ class Entitlements:
         return held_by(self.grants, self.identities(caller))
 
     def entitled(self, caller: str) -> DataFrame:
-        """``(workspace_id, workspace_name)`` of the tenants the caller may read."""
-        return entitled_tenants(self.access_grants, self.identities(caller), self.labels)
+        """``(workspace_id, workspace_name)`` of the tenants the caller may read.
+
+        The caller's group search runs one small job per level; the grant and
+        label caches are filled by concurrent jobs meanwhile, as they do not
+        depend on it.
+        """
+        grants, labels = self.access_grants, self.labels
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            warming = [pool.submit(df.count) for df in (grants, labels)]
+            identities = self.identities(caller)
+            for w in warming:
+                w.result()
+        return entitled_tenants(grants, identities, labels)
 
     def restricted(self, facts: DataFrame, caller: str) -> DataFrame:
         return restrict(facts, self.entitled(caller))
