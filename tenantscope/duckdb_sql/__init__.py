@@ -388,6 +388,18 @@ FROM committed x JOIN access b ON b.run_id = x.prev
 WHERE NOT EXISTS (
   SELECT 1 FROM access a WHERE a.run_id = x.run_id AND a.principal = b.principal AND a.workspace_id = b.workspace_id)"""
 
+GRANT_AUDIT_TRAIL = _with(_BASE, _COMMITTED) + """
+, idx AS (SELECT run_id, row_number() OVER (ORDER BY run_id) AS i FROM complete_runs)
+SELECT p.workspace_id, p.identity_name, min(p.run_id) AS first_run_id, max(p.run_id) AS last_run_id,
+       count(*) AS n_runs, max(x.i) - min(x.i) + 1 - count(*) AS n_gaps
+FROM cpairs p JOIN idx x USING (run_id) GROUP BY ALL"""
+
+CALLER_ACCESS_PATHS = _with(_BASE, _CALLER) + """
+SELECT g.workspace_id, l.workspace_name, g.identity_name, CAST(c.depth AS INTEGER) AS depth, g.source
+FROM (SELECT DISTINCT TRY_CAST(workspace_id AS BIGINT) AS workspace_id, identity_name, source FROM caller_grants
+      WHERE CAST(TRY_CAST(workspace_id AS BIGINT) AS VARCHAR) = workspace_id) g
+JOIN closure c USING (identity_name) LEFT JOIN labels l USING (workspace_id)"""
+
 SYNC_HISTORY = _with(_BASE) + """
 , per_run AS (
   SELECT run_id, count(DISTINCT workspace_id) AS n_listed,

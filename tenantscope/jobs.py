@@ -126,6 +126,13 @@ def caller_visible_tenants(spark: SparkSession, root: str, caller: str = DEFAULT
     return reports.caller_visible_tenants(e.caller_grants(caller), e.labels)
 
 
+def caller_access_paths(spark: SparkSession, root: str, caller: str = DEFAULT_CALLER) -> DataFrame:
+    """For each tenant the caller may read: the identities granting it, their depth and source."""
+    e = inputs(spark, root)
+    ids = e.identities(caller)
+    return reports.caller_access_paths(grant_ops.held_by(e.grants, ids), ids, e.labels)
+
+
 def resolve_membership_closure(spark: SparkSession, root: str) -> DataFrame:
     """Every principal in the memberships with all identities it acts as."""
     return membership.membership_closure(read_table(spark, root, "group_members"))
@@ -255,6 +262,12 @@ def grant_changes_between_runs(spark: SparkSession, root: str) -> DataFrame:
     return changes.grant_changes_between_runs(e.listing, e.export)
 
 
+def grant_audit_trail(spark: SparkSession, root: str) -> DataFrame:
+    """Per synced grant: first and last committed run granting it, runs held and gaps."""
+    e = inputs(spark, root)
+    return changes.grant_audit_trail(e.listing, e.export)
+
+
 def principal_access_changes(spark: SparkSession, root: str) -> DataFrame:
     """Principals gaining or losing tenants between consecutive committed runs."""
     e = inputs(spark, root)

@@ -113,3 +113,19 @@ def principal_access_changes(listing: DataFrame, export: DataFrame, manual: Data
     # Access that hand-kept grants give holds in every run, so it never changes.
     return changes.join(manual_access, ["principal", "workspace_id"], "left_anti") \
         .select("run_id", "principal", "workspace_id", "change")
+
+
+def grant_audit_trail(listing: DataFrame, export: DataFrame) -> DataFrame:
+    """Per synced (tenant, identity): the committed runs that granted it.
+
+    ``first_run_id`` and ``last_run_id`` bound the committed runs writing the
+    pair, ``n_runs`` counts them, and ``n_gaps`` counts committed runs between
+    the two that did not, so access reviews see grants that came and went.
+    Committed runs are numbered through a tiny window over the run ids.
+    """
+    order = committed_runs(listing, export).withColumn("_i", F.row_number().over(Window.orderBy("run_id")))
+    pairs = committed_grant_pairs(listing, export).join(F.broadcast(order), "run_id")
+    return (pairs.groupBy("workspace_id", "identity_name")
+            .agg(F.min("run_id").alias("first_run_id"), F.max("run_id").alias("last_run_id"),
+                 F.count(F.lit(1)).alias("n_runs"),
+                 (F.max("_i") - F.min("_i") + 1 - F.count(F.lit(1))).cast("bigint").alias("n_gaps")))

@@ -217,6 +217,17 @@ def caller_visible_tenants(caller_grants: DataFrame, labels: DataFrame) -> DataF
     return via.join(labels, "workspace_id", "left").select("workspace_id", "workspace_name", "via")
 
 
+def caller_access_paths(caller_grants: DataFrame, identities: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per tenant the caller may read: each identity granting it, how deep in the
+    caller's groups that identity sits (0 is the caller itself) and the grant source."""
+    rows = (caller_grants.select(parse_canonical_id("workspace_id").alias("workspace_id"),
+                                 "identity_name", "source")
+            .where(F.col("workspace_id").isNotNull()).distinct()
+            .join(identities.select("identity_name", "depth"), "identity_name"))
+    return rows.join(labels, "workspace_id", "left").select(
+        "workspace_id", "workspace_name", "identity_name", "depth", "source")
+
+
 def unused_user_grants(synced: DataFrame, audit: DataFrame) -> DataFrame:
     """User grants with no audit event by that user on that tenant.
 
