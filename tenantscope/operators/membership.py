@@ -13,7 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenantscope.session import BROADCAST_MAX_ROWS, broadcast_if_small, materialize_counted
+from tenantscope.session import BROADCAST_MAX_ROWS, broadcast_if_small, materialize_counted, persisted
+
+# Bounds of the literal-list search for one caller (see caller_identities):
+# edges collected per level, and names found in all.
+CALLER_EDGES_MAX = 50_000
+CALLER_NAMES_MAX = 10_000
+
+IDENTITY_SCHEMA = "identity_name string, depth int"
 
 
 def membership_edges(members: DataFrame) -> DataFrame:
@@ -83,12 +90,37 @@ def membership_closure(members: DataFrame, principals: DataFrame | None = None)
 
 
 def caller_identities(members: DataFrame, caller: str) -> DataFrame:
-    """``(identity_name, depth)``: the caller at depth 0 plus every group it reaches."""
+    """``(identity_name, depth)``: the caller at depth 0 plus every group it reaches.
+
+    One caller's groups are few, so the search first runs with the found names
+    held as a literal list: each level is a single filtered scan of the cached
+    edges, collecting at most ``CALLER_EDGES_MAX`` rows. If a level brings more
+    edges than that, or more than ``CALLER_NAMES_MAX`` names are found, the
+    search restarts as the distributed closure, which has no size bound.
+    """
     spark = members.sparkSession
+    edges = persisted(membership_edges(members))
+    found = {caller: 0}
+    frontier = [caller]
+    depth = 0
+    while frontier:
+        depth += 1
+        rows = (edges.where(F.col("member").isin(frontier)).select("group_name")
+                .limit(CALLER_EDGES_MAX + 1).collect())
+        if len(rows) > CALLER_EDGES_MAX:
+            return _caller_closure(spark, edges, caller)
+        frontier = sorted({r[0] for r in rows} - found.keys())
+        found.update((name, depth) for name in frontier)
+        if len(found) > CALLER_NAMES_MAX:
+            return _caller_closure(spark, edges, caller)
+    return spark.createDataFrame(sorted(found.items()), IDENTITY_SCHEMA)
+
+
+def _caller_closure(spark, edges: DataFrame, caller: str) -> DataFrame:
     seeds = spark.range(1).select(F.lit(caller).alias("principal"),
                                   F.lit(caller).alias("identity_name"),
                                   F.lit(0).alias("depth"))
-    return _closure(seeds, membership_edges(members), seed_rows=1).select("identity_name", "depth")
+    return _closure(seeds, edges, seed_rows=1).select("identity_name", "depth")
 
 
 def membership_cycles(members: DataFrame, closure: DataFrame | None = None) -> DataFrame:

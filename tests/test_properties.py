@@ -76,3 +76,16 @@ def test_plan_is_one_broadcast_join_with_pushed_filters(restricted_plan):
     assert "IsNotNull(workspace_id)" in plan and "In(workspace_id" in plan
     assert "EvalPython" not in plan and "PythonUDF" not in plan
     assert {r.workspace_id for r in rows.collect()} == {1, 2}
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(edges=edge_lists)
+def test_caller_search_beyond_its_bounds_falls_back_exactly(spark, monkeypatch, edges):
+    # Bounds this low send most searches to the distributed closure mid-way.
+    from tenantscope.operators import membership
+    monkeypatch.setattr(membership, "CALLER_NAMES_MAX", 2)
+    monkeypatch.setattr(membership, "CALLER_EDGES_MAX", 1)
+    members = spark.createDataFrame(edges + [(None, "n0")], "member string, group_name string")
+    caller = edges[-1][0]
+    mine = {r.identity_name: r.depth for r in caller_identities(members, caller).collect()}
+    assert mine == {g: d for (p, g), d in brute_force(edges).items() if p == caller}
