@@ -133,6 +133,17 @@ def caller_access_paths(spark: SparkSession, root: str, caller: str = DEFAULT_CA
     return reports.caller_access_paths(grant_ops.held_by(e.grants, ids), ids, e.labels)
 
 
+def effective_access_paths(spark: SparkSession, root: str, caller: str = DEFAULT_CALLER) -> DataFrame:
+    """For each tenant the caller may read: each identity granting it, with the
+    shortest chain of group memberships from the caller to that identity."""
+    e = inputs(spark, root)
+    ids = e.identities(caller)
+    rows = reports.caller_access_paths(grant_ops.held_by(e.grants, ids), ids, e.labels)
+    paths = membership.membership_paths(e.members, ids)
+    return rows.join(paths, "identity_name").select(
+        "workspace_id", "workspace_name", "identity_name", "depth", "source", "path")
+
+
 def resolve_membership_closure(spark: SparkSession, root: str) -> DataFrame:
     """Every principal in the memberships with all identities it acts as."""
     return membership.membership_closure(read_table(spark, root, "group_members"))

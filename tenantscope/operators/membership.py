@@ -123,6 +123,32 @@ def _caller_closure(spark, edges: DataFrame, caller: str) -> DataFrame:
     return _closure(seeds, edges, seed_rows=1).select("identity_name", "depth")
 
 
+def membership_paths(members: DataFrame, identities: DataFrame) -> DataFrame:
+    """``(identity_name, path)``: one shortest membership path to each identity.
+
+    ``identities`` is one caller's ``(identity_name, depth)``; the path lists
+    the names from the caller to the identity, both ends included. Among the
+    shortest paths the least in name order is kept: such a path to a group at
+    depth d extends the least path of one of its parents at depth d - 1, so
+    one ``min`` per level over the parents' paths finds it, level by level.
+    """
+    edges = membership_edges(members)
+    ids = persisted(identities.select("identity_name", "depth"))
+    deepest = ids.agg(F.max("depth")).first()[0]
+    level = ids.where(F.col("depth") == 0).select("identity_name", F.array("identity_name").alias("path"))
+    parts = [level]
+    for depth in range(1, (deepest or 0) + 1):
+        targets = ids.where(F.col("depth") == depth).select(F.col("identity_name").alias("group_name"))
+        step = (level.join(edges.withColumnRenamed("member", "identity_name"), "identity_name")
+                .join(targets, "group_name", "left_semi")
+                .groupBy("group_name")
+                .agg(F.min(F.concat("path", F.array("group_name"))).alias("path"))
+                .select(F.col("group_name").alias("identity_name"), "path"))
+        level, _ = materialize_counted(step)
+        parts.append(level)
+    return _union(parts)
+
+
 def membership_cycles(members: DataFrame, closure: DataFrame | None = None) -> DataFrame:
     """Names that reach themselves in one or more edges, with the shortest cycle length."""
     edges = membership_edges(members)

@@ -89,3 +89,28 @@ def test_caller_search_beyond_its_bounds_falls_back_exactly(spark, monkeypatch,
     caller = edges[-1][0]
     mine = {r.identity_name: r.depth for r in caller_identities(members, caller).collect()}
     assert mine == {g: d for (p, g), d in brute_force(edges).items() if p == caller}
+
+
+def least_shortest_paths(edges, caller):
+    """Every shortest path from ``caller``, enumerated in plain Python; the least per end."""
+    best = {caller: [caller]}
+    frontier = [[caller]]
+    while frontier:
+        longer = [p + [g] for p in frontier for m, g in set(edges) if m == p[-1] and g not in best]
+        ends = {}
+        for p in longer:
+            ends[p[-1]] = min(ends.get(p[-1], p), p)
+        best.update(ends)
+        frontier = [p for p in longer if p[-1] in ends]
+    return best
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(edges=edge_lists)
+def test_membership_paths_are_least_shortest_paths(spark, edges):
+    from tenantscope.operators.membership import membership_paths
+    members = spark.createDataFrame(edges + [(None, "n0"), ("n1", None)], "member string, group_name string")
+    caller = edges[0][0]
+    got = {r.identity_name: list(r.path)
+           for r in membership_paths(members, caller_identities(members, caller)).collect()}
+    assert got == least_shortest_paths(edges, caller)
