@@ -400,6 +400,22 @@ FROM (SELECT DISTINCT TRY_CAST(workspace_id AS BIGINT) AS workspace_id, identity
       WHERE CAST(TRY_CAST(workspace_id AS BIGINT) AS VARCHAR) = workspace_id) g
 JOIN closure c USING (identity_name) LEFT JOIN labels l USING (workspace_id)"""
 
+# Walks only along shortest paths (each step lands one level deeper in the
+# caller's closure), then keeps the least path per identity.
+EFFECTIVE_ACCESS_PATHS = _with(_BASE, _CALLER) + f"""
+, walk(identity_name, path) AS (
+  SELECT '{CALLER}', ['{CALLER}']
+  UNION ALL
+  SELECT e.group_name, list_append(w.path, e.group_name)
+  FROM walk w JOIN edges e ON e.member = w.identity_name
+  JOIN closure c ON c.identity_name = e.group_name AND c.depth = len(w.path)),
+least AS (SELECT identity_name, min(path) AS path FROM walk GROUP BY identity_name)
+SELECT g.workspace_id, l.workspace_name, g.identity_name, CAST(c.depth AS INTEGER) AS depth, g.source, p.path
+FROM (SELECT DISTINCT TRY_CAST(workspace_id AS BIGINT) AS workspace_id, identity_name, source FROM caller_grants
+      WHERE CAST(TRY_CAST(workspace_id AS BIGINT) AS VARCHAR) = workspace_id) g
+JOIN closure c USING (identity_name) JOIN least p USING (identity_name)
+LEFT JOIN labels l USING (workspace_id)"""
+
 SYNC_HISTORY = _with(_BASE) + """
 , per_run AS (
   SELECT run_id, count(DISTINCT workspace_id) AS n_listed,
