@@ -17,7 +17,7 @@ from tenantscope import DEFAULT_CALLER
 from tenantscope.operators import access, grants as grant_ops, membership
 from tenantscope.plans import changes, reports
 from tenantscope.plans.entitlements import Entitlements
-from tenantscope.session import scratch_path
+from tenantscope.session import scratch_path, while_filling
 from tenantscope.sources import assignments, catalog
 from tenantscope.sources.files import read_table, table_path
 from tenantscope.sources.tenants import read_tenants
@@ -192,8 +192,8 @@ def invisible_rows_report(spark: SparkSession, root: str) -> DataFrame:
 def tenant_access_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per tenant: name, synced users / service principals / groups, hand-kept and total readers."""
     e = inputs(spark, root)
-    return reports.tenant_access_summary(e.tenants, e.labels, e.synced, e.manual,
-                                         e.matrix_with(e.access_grants))
+    matrix = while_filling([e.synced], lambda: e.matrix_with(e.access_grants))
+    return reports.tenant_access_summary(e.tenants, e.labels, e.synced, e.manual, matrix)
 
 
 def tenants_without_grants(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,6 @@ computed level by level and checkpointed.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -20,7 +19,7 @@ from tenantscope.operators.access import entitled_tenants, restrict, tenant_labe
 from tenantscope.operators.grants import combine_grants, held_by, principal_tenants
 from tenantscope.operators.membership import caller_identities, membership_closure
 from tenantscope.plans.sync import current_synced_grants, current_synced_pairs, current_tenants
-from tenantscope.session import persisted
+from tenantscope.session import persisted, while_filling
 
 
 @dataclass
@@ -67,11 +66,7 @@ class Entitlements:
         depend on it.
         """
         grants, labels = self.access_grants, self.labels
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            warming = [pool.submit(df.count) for df in (grants, labels)]
-            identities = self.identities(caller)
-            for w in warming:
-                w.result()
+        identities = while_filling([grants, labels], lambda: self.identities(caller))
         return entitled_tenants(grants, identities, labels)
 
     def restricted(self, facts: DataFrame, caller: str) -> DataFrame:
@@ -88,8 +83,12 @@ class Entitlements:
 
     @cached_property
     def closure(self) -> DataFrame:
-        """``(principal, identity_name, depth)`` for every principal."""
-        return membership_closure(self.members, self.principals)
+        """``(principal, identity_name, depth)`` for every principal.
+
+        The tenant labels, which every matrix report joins, are cached by a
+        concurrent job while the search runs level by level.
+        """
+        return while_filling([self.labels], lambda: membership_closure(self.members, self.principals))
 
     def matrix_with(self, grants: DataFrame) -> DataFrame:
         """``(principal, workspace_id)`` that ``grants`` give each principal."""

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+T = TypeVar("T")
+
 # Largest small side, in rows, that a join broadcasts after counting it. The
 # broadcast sides here are narrow (an id, a name or two), so this stays in the
 # tens of megabytes per executor.
@@ -77,3 +82,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     if small.count() <= max_rows:
         return F.broadcast(small)
     return small
+
+
+def while_filling(caches: Sequence[DataFrame], work: Callable[[], T]) -> T:
+    """Run ``work`` while concurrent jobs fill the persisted ``caches``.
+
+    Jobs of one session run side by side, so driver-paced work made of many
+    small jobs (a level-by-level search) overlaps with filling caches it does
+    not depend on instead of leaving executor cores idle.
+    """
+    with ThreadPoolExecutor(max_workers=max(len(caches), 1)) as pool:
+        pending = [pool.submit(df.count) for df in caches]
+        out = work()
+        for p in pending:
+            p.result()
+    return out
