@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tenantscope.functions.ids import parse_canonical_id
 from tenantscope.plans.sync import listing_rows, resolved_grants_by_run, run_status
+from tenantscope.session import broadcast_if_small
 
 
 def run_pairs(runs: DataFrame) -> DataFrame:
@@ -25,7 +26,7 @@ def run_pairs(runs: DataFrame) -> DataFrame:
 def _compare_sets(pairs: DataFrame, sets: DataFrame, keys: list[str],
                   now_label: str, before_label: str) -> DataFrame:
     """Rows of ``sets(run_id, *keys)`` present only after (or only before) each run."""
-    pairs = F.broadcast(pairs)
+    pairs = broadcast_if_small(pairs)
     now = sets.join(pairs, "run_id")
     before = (sets.withColumnRenamed("run_id", "prev_run_id").join(pairs, "prev_run_id"))
     added = now.join(before, ["run_id", "prev_run_id", *keys], "left_anti") \
@@ -38,7 +39,7 @@ def _compare_sets(pairs: DataFrame, sets: DataFrame, keys: list[str],
 def tenant_changes_between_runs(listing: DataFrame) -> DataFrame:
     rows = (listing_rows(listing).dropDuplicates(["run_id", "workspace_id"])
             .select("run_id", "workspace_id", "workspace_name", "workspace_status"))
-    pairs = F.broadcast(run_pairs(rows))
+    pairs = broadcast_if_small(run_pairs(rows))
     now = rows.join(pairs, "run_id")
     before = rows.select(F.col("run_id").alias("prev_run_id"), "workspace_id",
                          F.col("workspace_name").alias("old_name"),
@@ -81,7 +82,7 @@ def committed_runs(listing: DataFrame, export: DataFrame) -> DataFrame:
 def committed_grant_pairs(listing: DataFrame, export: DataFrame) -> DataFrame:
     """``(run_id, workspace_id, identity_name)`` written by each committed run."""
     resolved = resolved_grants_by_run(listing, export)
-    return (resolved.join(F.broadcast(committed_runs(listing, export)), "run_id", "left_semi")
+    return (resolved.join(broadcast_if_small(committed_runs(listing, export)), "run_id", "left_semi")
             .where(F.col("identity_name").isNotNull())
             .select("run_id", "workspace_id", "identity_name").distinct())
 
@@ -124,7 +125,7 @@ def grant_audit_trail(listing: DataFrame, export: DataFrame) -> DataFrame:
     Committed runs are numbered through a tiny window over the run ids.
     """
     order = committed_runs(listing, export).withColumn("_i", F.row_number().over(Window.orderBy("run_id")))
-    pairs = committed_grant_pairs(listing, export).join(F.broadcast(order), "run_id")
+    pairs = committed_grant_pairs(listing, export).join(broadcast_if_small(order), "run_id")
     return (pairs.groupBy("workspace_id", "identity_name")
             .agg(F.min("run_id").alias("first_run_id"), F.max("run_id").alias("last_run_id"),
                  F.count(F.lit(1)).alias("n_runs"),
