@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantscope.llm import bpe, chat, fingerprints
+from tenantscope.llm import bpe, chat, exact_dedup, fingerprints, mixing, near_dedup, toxicity
 
 
 
@@ -40,3 +40,38 @@ def chat_examples(conversations: DataFrame) -> DataFrame:
         "conv_id", F.size("turns").cast("long").alias("n_turns"), _sha256(turns).alias("turns_sha256"),
         F.char_length("trainable").cast("long").alias("loss_chars"), _sha256(F.col("trainable")).alias("loss_sha256"),
         "formatted_chars")
+
+
+def equal_documents(spark: SparkSession, root: str) -> DataFrame:
+    """For every document, which of the documents with an equal text stays."""
+    return exact_dedup.equal_text_groups(_table(spark, root, "documents")).select(
+        "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def near_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's SimHash fingerprint and its group of near copies."""
+    return near_dedup.near_copy_groups(_table(spark, root, "documents")).select(
+        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The documents mixed to smoothed source weights, repeated and shuffled."""
+    return mixing.mix_sources(_table(spark, root, "documents"))
+
+
+def _held_out(doc_id: F.Column) -> F.Column:
+    """A fifth of all documents, whose labels are never learned from."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_model(docs: DataFrame, spark: SparkSession, root: str) -> toxicity.Model:
+    """Fit the toxicity grammar to the labels that are not held out."""
+    return toxicity.fit(docs, _table(spark, root, "labels").where(~_held_out(F.col("doc_id"))))
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Score every document for toxicity."""
+    docs = _table(spark, root, "documents")
+    scored = docs.select("doc_id", _held_out(F.col("doc_id")).alias("held_out"),
+                         toxicity.toxicity_score(F.col("text"), toxicity_model(docs, spark, root)).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
