@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantscope.llm import bpe, chat, exact_dedup, fingerprints, mixing, near_dedup, toxicity
+from tenantscope.llm import (
+    bpe, chat, exact_dedup, fingerprints, licenses, line_templates, mixing, near_dedup, pii, toxicity)
 
 
 
@@ -75,3 +76,30 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     scored = docs.select("doc_id", _held_out(F.col("doc_id")).alias("held_out"),
                          toxicity.toxicity_score(F.col("text"), toxicity_model(docs, spark, root)).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def licensed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The licence texts and notices in every document."""
+    found = licenses.scan_licenses(_table(spark, root, "documents"))
+    return found.select("doc_id", F.size("licenses").alias("n_licenses"), "licenses")
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document holds personal data or terms that reveal it."""
+    found = pii.personal_spans(_table(spark, root, "documents"))
+    n_base = len(pii.PATTERNS)
+    names = F.array(*map(F.lit, pii.KINDS))
+
+    def count(kind: str) -> F.Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == pii.KINDS.index(kind))).cast("long")
+
+    def listed(spans: F.Column) -> F.Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.element_at(names, s["kind"] + 1), s["start"], s["end"])), ",")
+    return found.select(
+        "doc_id", *[count(kind).alias(f"n_{kind}") for kind in pii.PATTERNS],
+        _sha256(listed(F.filter("spans", lambda s: s["kind"] < n_base))).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def documents_without_boilerplate(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that recur across documents."""
+    return line_templates.drop_recurring_lines(_table(spark, root, "documents")).select("doc_id", "text", "dropped_lines")

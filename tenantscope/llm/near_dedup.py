@@ -78,8 +78,8 @@ def _filed(prints: DataFrame) -> DataFrame:
     if large.isEmpty():
         return filed.select("side", "file", whole, "bits", "node")
     # The rest differs in at most 3 bits, so again one of its two quarters differs in at most one.
-    quarters = F.array(F.shiftrightunsigned("rest", 16), F.col("rest").bitwiseAND(F.lit(0xFFFF)))
-    parts = F.concat(*[F.transform(_files(quarters[i], 16), lambda q, i=i: q + F.lit(i << 16)) for i in (0, 1)])
+    parts = F.concat(_files(F.shiftrightunsigned("rest", 16), 16),
+                     F.transform(_files(F.col("rest").bitwiseAND(F.lit(0xFFFF)), 16), lambda q: q + F.lit(1 << 16)))
     return filed.join(large, ["side", "file"], "left_anti").select("side", "file", whole, "bits", "node").unionByName(
         filed.join(large, ["side", "file"], "left_semi").select("side", "file", F.explode(parts).alias("part"), "bits", "node"))
 

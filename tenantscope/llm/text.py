@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenantscope.session import materialize
+
 
 def whole_text(text: Column) -> Column:
     """The text, with null read as the empty text."""
@@ -21,3 +23,12 @@ def ascii_lower(text: Column) -> Column:
     """
     return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(
         F.translate(text, ascii_uppercase, ascii_lowercase))
+
+
+def few_rows(df: DataFrame, most: int = 200_000) -> DataFrame:
+    """``df``, written once and marked for broadcast if it has at most ``most`` rows.
+
+    For narrow tables (a few numbers or words a row); larger ones are joined by shuffle.
+    """
+    written = materialize(df)
+    return F.broadcast(written) if written.count() <= most else written
