@@ -42,7 +42,7 @@ SYMBOLS = {w: s for words, s in ((REPORTS, REPORT), (NEGATIONS, NEGATION), (TARG
 TOKENS = re.compile(r"[^\W\d_]+(?:'t)?|[.!?\n]")
 CLAUSES = re.compile(
     "(?P<reported>r[^.i]{0,6}i)|(?P<negated>n[^.i]{0,3}i)|(?P<threat>v[^.]{0,2}t)"
-    "|(?P<targeted>t[^.i]{0,4}i|i[^.i]{0,4}t)|(?P<plain>i)")
+    "|(?P<targeted>t[^.irnv]{0,4}i|i[^.irnv]{0,4}t)|(?P<plain>i)")
 KINDS = ("plain", "targeted", "threat", "reported", "negated")
 # What each kind weighs before any label is seen, after the constant and before the number of clauses.
 PRIOR = np.array([-3.0, 4.0, 5.0, 5.0, 1.0, 1.0, 0.0])
