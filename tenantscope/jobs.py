@@ -313,6 +313,8 @@ def classify_tables(spark: SparkSession, root: str, source_catalog: str = "ops",
 # -- jobs that write ---------------------------------------------------------------------
 
 CONFIG_DB = "entitlement_config"
+# The hand-kept grant store has views of its own, apart from the tables that published views read.
+MANUAL_DB = "entitlement_manual"
 
 
 def _store(spark: SparkSession, work_dir: str | None, label: str):
@@ -344,15 +346,15 @@ def bootstrap_manual_grants(spark: SparkSession, root: str, work_dir: str | None
     """Create the hand-kept grant store and append the listed pairs not yet present."""
     from tenantscope.plans import grant_store
     store = _store(spark, work_dir, "manual-grants")
-    return grant_store.bootstrap_manual_grants(store, read_table(spark, root, "manual_grants"), CONFIG_DB)
+    return grant_store.bootstrap_manual_grants(store, read_table(spark, root, "manual_grants"), MANUAL_DB)
 
 
 def grant_summary(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """The per-tenant identity summary, read through the view published over the store."""
     from tenantscope.plans import grant_store
     store = _store(spark, work_dir, "manual-grants")
-    grant_store.bootstrap_manual_grants(store, read_table(spark, root, "manual_grants"), CONFIG_DB)
-    return spark.table(f"{CONFIG_DB}.v_{grant_store.MANUAL}")
+    grant_store.bootstrap_manual_grants(store, read_table(spark, root, "manual_grants"), MANUAL_DB)
+    return spark.table(f"{MANUAL_DB}.v_{grant_store.MANUAL}")
 
 
 def validate_manual_grants(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
@@ -431,7 +433,7 @@ def mirror_catalog(spark: SparkSession, root: str, work_dir: str | None = None,
     from tenantscope.plans import publish
     register_sources(spark, root, source_catalog)
     config = publish_entitlement_config(spark, root, work_dir)
-    excluded = set(catalog.DEFAULT_EXCLUDED) | {CONFIG_DB}
+    excluded = set(catalog.DEFAULT_EXCLUDED) | {CONFIG_DB, MANUAL_DB}
     return publish.mirror_catalog(spark, read_table(spark, root, "catalog_columns"), config,
                                   source_catalog, dest, excluded)
 
@@ -459,16 +461,14 @@ def read_published_usage_view(spark: SparkSession, root: str, caller: str = DEFA
     return publish.read_view_as(spark, "bu_billing.v_usage", caller, f"{work}/rows")
 
 
-def stale_views(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
-    """Views left in mirror schemas for tables no longer mirrored; reported, not dropped."""
-    from tenantscope.plans import publish
-    manifest = mirror_catalog(spark, root, work_dir)
-    return publish.stale_views(spark, manifest, "bu", drop=False)
-
-
 # -- streams ------------------------------------------------------------------------------
 
-def _stream_source(root: str, name: str) -> str:
+def _stream_source(spark: SparkSession, root: str, name: str) -> str:
+    """A table as a stream source: its folder, or the one file of its name in ``root``."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return table_path(root, name)
     return f"{root.rstrip('/')}::{name}.parquet"
 
 
@@ -479,7 +479,7 @@ def stream_restricted_audit(spark: SparkSession, root: str, caller: str = DEFAUL
     work = _work(spark, work_dir, "stream-restricted-audit")
     e = inputs(spark, root)
     schema = read_table(spark, root, "audit_log").schema
-    q = streams.stream_restricted_copy(spark, _stream_source(root, "audit_log"), schema, e.entitled(caller),
+    q = streams.stream_restricted_copy(spark, _stream_source(spark, root, "audit_log"), schema, e.entitled(caller),
                                        f"{work}/sink", f"{work}/checkpoint")
     streams.run_to_end(q)
     return spark.read.parquet(f"{work}/sink")
@@ -492,7 +492,7 @@ def stream_usage_rollup(spark: SparkSession, root: str, caller: str = DEFAULT_CA
     store = _store(spark, work_dir, "stream-usage-rollup")
     e = inputs(spark, root)
     schema = read_table(spark, root, "usage_log").schema
-    q = streams.stream_usage_rollup(spark, _stream_source(root, "usage_log"), schema, e.entitled(caller),
+    q = streams.stream_usage_rollup(spark, _stream_source(spark, root, "usage_log"), schema, e.entitled(caller),
                                     store, "usage_rollup", f"{store.root}/_checkpoint")
     streams.run_to_end(q)
     return store.read("usage_rollup")
@@ -503,7 +503,7 @@ def stream_audit_counts(spark: SparkSession, root: str, work_dir: str | None = N
     from tenantscope.streaming import jobs as streams
     store = _store(spark, work_dir, "stream-audit-counts")
     schema = read_table(spark, root, "audit_log").schema
-    q = streams.stream_audit_counts(spark, _stream_source(root, "audit_log"), schema, store,
+    q = streams.stream_audit_counts(spark, _stream_source(spark, root, "audit_log"), schema, store,
                                     "audit_counts", f"{store.root}/_checkpoint")
     streams.run_to_end(q)
     return store.read("audit_counts")
@@ -513,7 +513,7 @@ def stream_tenant_upserts(spark: SparkSession, root: str, work_dir: str | None =
     """The tenant table kept current from the listing stream."""
     from tenantscope.streaming import jobs as streams
     store = _store(spark, work_dir, "stream-tenants")
-    q = streams.stream_tenant_upserts(spark, _stream_source(root, "workspaces"), store, "tenants",
+    q = streams.stream_tenant_upserts(spark, _stream_source(spark, root, "workspaces"), store, "tenants",
                                       f"{store.root}/_checkpoint")
     streams.run_to_end(q)
     return store.read("tenants")

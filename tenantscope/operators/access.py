@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from tenantscope.functions.ids import canonical_text
 from tenantscope.operators.grants import granted_tenant_ids, held_by
-from tenantscope.session import broadcast_if_small, persisted
+from tenantscope.session import broadcast_if_small, reusable
 
 # Entitled tenants up to this many are also pushed into the fact scan as an IN
 # filter, so Parquet skips row groups (or partitions) of other tenants.
@@ -56,7 +56,7 @@ def _small_side(src: DataFrame, side: DataFrame, key: str) -> tuple[DataFrame, D
     an IN filter on ``src`` that reaches the scan, and the side is broadcast.
     Larger sides go through the counted broadcast check.
     """
-    side = persisted(side)
+    side = reusable(side)
     head = side.select(key).limit(PUSHDOWN_MAX_KEYS + 1).collect()
     if len(head) <= PUSHDOWN_MAX_KEYS:
         keys = [r[0] for r in head]

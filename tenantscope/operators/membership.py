@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenantscope.session import BROADCAST_MAX_ROWS, broadcast_if_small, materialize_counted, persisted
+from tenantscope.session import BROADCAST_MAX_ROWS, broadcast_if_small, materialize_counted, reusable
 
 # Bounds of the literal-list search for one caller (see caller_identities):
 # edges collected per level, and names found in all.
@@ -99,7 +99,7 @@ def caller_identities(members: DataFrame, caller: str) -> DataFrame:
     search restarts as the distributed closure, which has no size bound.
     """
     spark = members.sparkSession
-    edges = persisted(membership_edges(members))
+    edges = reusable(membership_edges(members))
     found = {caller: 0}
     frontier = [caller]
     depth = 0
@@ -133,7 +133,7 @@ def membership_paths(members: DataFrame, identities: DataFrame) -> DataFrame:
     one ``min`` per level over the parents' paths finds it, level by level.
     """
     edges = membership_edges(members)
-    ids = persisted(identities.select("identity_name", "depth"))
+    ids = reusable(identities.select("identity_name", "depth"))
     deepest = ids.agg(F.max("depth")).first()[0]
     level = ids.where(F.col("depth") == 0).select("identity_name", F.array("identity_name").alias("path"))
     parts = [level]

@@ -19,7 +19,7 @@ from tenantscope.operators.access import entitled_tenants, restrict, tenant_labe
 from tenantscope.operators.grants import combine_grants, held_by, principal_tenants
 from tenantscope.operators.membership import caller_identities, membership_closure
 from tenantscope.plans.sync import current_synced_grants, current_synced_pairs, current_tenants
-from tenantscope.session import persisted, while_filling
+from tenantscope.session import reusable, while_filling
 
 
 @dataclass
@@ -32,25 +32,25 @@ class Entitlements:
     @cached_property
     def tenants(self) -> DataFrame:
         """The tenant table after all sync runs, one row per tenant."""
-        return persisted(current_tenants(self.listing))
+        return reusable(current_tenants(self.listing))
 
     @cached_property
     def labels(self) -> DataFrame:
-        return persisted(tenant_labels(self.tenants))
+        return reusable(tenant_labels(self.tenants))
 
     @cached_property
     def synced(self) -> DataFrame:
-        return persisted(current_synced_grants(self.listing, self.export))
+        return reusable(current_synced_grants(self.listing, self.export))
 
     @cached_property
     def grants(self) -> DataFrame:
-        return persisted(combine_grants(self.synced, self.manual))
+        return reusable(combine_grants(self.synced, self.manual))
 
     @cached_property
     def access_grants(self) -> DataFrame:
         """The grants as ``(workspace_id text, identity_name, source)`` for access
         checks: the same pairs as :attr:`grants`, without resolving synced rows."""
-        return persisted(combine_grants(current_synced_pairs(self.listing, self.export), self.manual))
+        return reusable(combine_grants(current_synced_pairs(self.listing, self.export), self.manual))
 
     def identities(self, caller: str) -> DataFrame:
         return caller_identities(self.members, caller)

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tenantscope.session import materialize
 from tenantscope.sinks.store import TableStore, quote
 from tenantscope.sources.catalog import DEFAULT_EXCLUDED, classify_tables
 
@@ -48,7 +49,7 @@ JOIN (
   ) AS g
   LEFT JOIN {labels} AS l ON l.workspace_id = g.workspace_id
   WHERE g.workspace_id IS NOT NULL
-) AS e ON s.{key} = e.workspace_id
+) AS e ON {match}
 """
 
 LABELS_VIEW_SQL = """
@@ -79,14 +80,35 @@ def restricted_view_sql(spark: SparkSession, source: str, config: dict[str, str]
                         key: str, label: str = "workspace_name") -> str:
     """The restricted view body for ``source``; a source label column is renamed."""
     cols = []
-    for c in spark.table(source).columns:
+    schema = spark.table(source).schema
+    for c in schema.names:
         if c.lower() == label.lower():
             cols.append(f"s.{quote(c)} AS {quote('source_' + label)}")
         else:
             cols.append(f"s.{quote(c)}")
+    match = f"s.{quote(key)} = e.workspace_id"
+    if isinstance(schema[key].dataType, T.StringType):  # text ids match only in canonical form
+        match = f"s.{quote(key)} = CAST(e.workspace_id AS STRING)"
     return RESTRICTED_VIEW_SQL.format(
         columns=", ".join(cols), source=source, synced=config["synced"], manual=config["manual"],
-        closure=config["closure"], labels=config["labels"], key=quote(key))
+        closure=config["closure"], labels=config["labels"], match=match)
+
+
+def _holds(kind: T.DataType, key: str) -> bool:
+    """Whether a column type has a struct field named ``key``, ignoring case, at any depth."""
+    if isinstance(kind, T.StructType):
+        return any(f.name.lower() == key or _holds(f.dataType, key) for f in kind.fields)
+    if isinstance(kind, T.ArrayType):
+        return _holds(kind.elementType, key)
+    return isinstance(kind, T.MapType) and (_holds(kind.keyType, key) or _holds(kind.valueType, key))
+
+
+def live_class(schema: T.StructType, key: str = "workspace_id") -> tuple[str, str | None]:
+    """How a table's present columns let it be published, and its tenant column if it has one."""
+    found = next((n for n in schema.names if n.lower() == key), None)
+    if found:
+        return "restricted", found
+    return ("refused" if _holds(schema, key) else "passthrough"), None
 
 
 def default_source_name(source_catalog: str) -> Callable[[str, str], str]:
@@ -102,6 +124,9 @@ def mirror_catalog(spark: SparkSession, columns: DataFrame, config: dict[str, st
 
     Only the classified table list (one row per table) reaches the driver. A
     table that fails is reported with its error and does not stop the rest.
+    A table is published by its columns at this moment where they ask for more
+    care than the listing. No older view stays open for a table that is now
+    refused, or whose restricted view could not be made.
     """
     resolve = source_name or default_source_name(source_catalog)
     classes = classify_tables(columns, source_catalog, excluded, dest).orderBy(
@@ -113,19 +138,24 @@ def mirror_catalog(spark: SparkSession, columns: DataFrame, config: dict[str, st
         view_schema, view_name = view_location(dest, c.table_schema, c.table_name)
         action = ACTIONS[c.kind]
         target = f"{quote(view_schema)}.{quote(view_name)}"
-        if action == "refused":
-            rows.append((c.table_schema, c.table_name, view_schema, view_name, action, "not_published"))
-            continue
+        status = "not_published"
         try:
-            source = resolve(c.table_schema, c.table_name)
-            if action == "restricted":
-                body = restricted_view_sql(spark, source, config, c.tenant_column)
-            else:
-                body = f"SELECT * FROM {source}"
-            spark.sql(f"CREATE OR REPLACE VIEW {target} AS {body}")
-            status = "created"
+            if action != "refused":
+                source = resolve(c.table_schema, c.table_name)
+                live, column = live_class(spark.table(source).schema)
+                if action == "passthrough" or live == "refused":
+                    action = live
+                if action == "restricted":
+                    body = restricted_view_sql(spark, source, config, column or c.tenant_column)
+                else:
+                    body = f"SELECT * FROM {source}"
+            if action != "refused":
+                spark.sql(f"CREATE OR REPLACE VIEW {target} AS {body}")
+                status = "created"
         except Exception as exc:
-            status = "failed: " + (str(exc).splitlines() or [type(exc).__name__])[0][:200]
+            status = f"failed: {str(exc) or type(exc).__name__}"
+        if status != "created" and action != "passthrough":
+            spark.sql(f"DROP VIEW IF EXISTS {target}")
         rows.append((c.table_schema, c.table_name, view_schema, view_name, action, status))
     return spark.createDataFrame(rows, MANIFEST)
 
@@ -182,26 +212,22 @@ def read_view_as(spark: SparkSession, view: str, user: str, out_path: str) -> Da
     return spark.read.parquet(out_path)
 
 
-def stale_views(spark: SparkSession, manifest: DataFrame, dest: str = "bu",
-                drop: bool = False) -> DataFrame:
-    """Views in the destination schemas that the manifest no longer publishes.
+def stale_views(spark: SparkSession, earlier: DataFrame, columns: DataFrame, source_catalog: str = "ops",
+                dest: str = "bu", excluded: Iterable[str] = DEFAULT_EXCLUDED, drop: bool = False) -> DataFrame:
+    """Views of an ``earlier`` manifest whose table a mirror of ``columns`` no longer covers.
 
-    They belong to source tables dropped or excluded since an earlier mirror.
-    With ``drop`` they are dropped; the report says which were.
+    ``reason`` is ``dropped`` if the table is no longer listed at all, else ``excluded``.
+    A view whose refresh merely failed is not stale. The views stay unless ``drop`` is set.
     """
-    published = {(r.view_schema, r.view_name) for r in manifest.where(
-        F.col("status") == "created").select("view_schema", "view_name").collect()}
-    rows = []
-    for db in spark.catalog.listDatabases():
-        if not db.name.startswith(dest + "_"):
-            continue
-        for t in spark.catalog.listTables(db.name):
-            if t.isTemporary or t.tableType != "VIEW" or not t.name.startswith("v_"):
-                continue
-            if (db.name, t.name) in published:
-                continue
-            if drop:
-                spark.sql(f"DROP VIEW IF EXISTS {quote(db.name)}.{quote(t.name)}")
-            rows.append((db.name, t.name, drop))
-    schema = "view_schema string, view_name string, dropped boolean"
-    return spark.createDataFrame(rows, schema)
+    covered = classify_tables(columns, source_catalog, excluded, dest).select("table_schema", "table_name")
+    listed = columns.where(F.col("table_catalog") == source_catalog).select(
+        "table_schema", "table_name", F.lit(True).alias("listed")).distinct()
+    stale = materialize(
+        earlier.where("action <> 'refused'").join(covered, ["table_schema", "table_name"], "left_anti")
+        .join(listed, ["table_schema", "table_name"], "left")
+        .select("view_schema", "view_name", "table_schema", "table_name",
+                F.when(F.col("listed"), "excluded").otherwise("dropped").alias("reason")))
+    if drop:
+        for v in stale.collect():
+            spark.sql(f"DROP VIEW IF EXISTS {quote(v.view_schema)}.{quote(v.view_name)}")
+    return stale

@@ -67,13 +67,15 @@ def priced_usage(rows: DataFrame, prices: DataFrame) -> DataFrame:
 
 def usage_cost_by_tenant_month(rows: DataFrame, prices: DataFrame) -> DataFrame:
     priced = priced_usage(rows, prices)
-    # Narrowed operands keep the product exact: DECIMAL(20,6) x DECIMAL(17,6) fits DECIMAL(38,12).
-    cost = F.col("usage_quantity").cast("decimal(20,6)") * F.col("unit_price").cast("decimal(17,6)")
-    return (priced.groupBy("workspace_name", F.trunc("usage_date", "month").alias("usage_month"),
-                           "currency_code")
-            .agg(F.count(F.lit(1)).alias("n_records"),
-                 F.sum("usage_quantity").alias("total_quantity"),
-                 F.sum(cost).cast("double").alias("total_cost")))
+    keys = ["workspace_name", "usage_month", "currency_code"]
+    # Quantities are summed exactly per price first; their products need not fit a decimal.
+    per_price = (priced.withColumn("usage_month", F.trunc("usage_date", "month"))
+                 .groupBy(*keys, "unit_price")
+                 .agg(F.count(F.lit(1)).alias("n"), F.sum("usage_quantity").alias("quantity")))
+    cost = F.col("quantity").cast("double") * F.col("unit_price").cast("double")
+    return per_price.groupBy(*keys).agg(
+        F.sum("n").alias("n_records"), F.sum("quantity").cast("decimal(34,6)").alias("total_quantity"),
+        F.sum(cost).alias("total_cost"))
 
 
 def unpriced_usage(usage: DataFrame, prices: DataFrame) -> DataFrame:

@@ -183,7 +183,7 @@ def sync_grants(store: TableStore, listing: DataFrame, export: DataFrame,
     run_id = _runs(listing)[-1]
     report = apply_grant_run(store, listing, export, run_id, name, tolerated_error)
     if not report.committed:
-        raise SyncAbortedError(f"run {run_id}: blocking responses {report.blocking[:10]}")
+        raise SyncAbortedError(f"run {run_id}: blocking responses {report.blocking}")
     return store.read(name)
 
 
@@ -211,9 +211,11 @@ def sync_history(store: TableStore, listing: DataFrame, export: DataFrame,
         if s.complete:
             committed = apply_grant_run(store, listing, export, run_id,
                                         tolerated_error=tolerated_error).committed
+        # counted from the listing, as the table may already hold later runs
+        ever_listed = listing.where(F.col("run_id") <= run_id).select("workspace_id").distinct().count()
         any_grants = any(c.run_id is not None for c in store.commits(SYNCED))
         grant_rows = store.read(SYNCED).count() if any_grants else None
         row = (run_id, s.n_listed, s.n_ok, s.n_empty, s.n_skipped, s.n_failed, s.n_missing,
-               store.read(TENANTS).count(), committed, grant_rows)
+               ever_listed, committed, grant_rows)
         store.append(HISTORY, spark.createDataFrame([row], HISTORY_SCHEMA), run_id=run_id)
     return store.read(HISTORY)

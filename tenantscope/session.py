@@ -8,7 +8,6 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,29 +62,32 @@ def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
     return cp, cp.count()
 
 
-def persisted(df: DataFrame) -> DataFrame:
-    """Cache ``df`` in memory and on disk for reuse within one job.
+def reusable(df: DataFrame) -> DataFrame:
+    """``df``, written to the checkpoint folder by the first job that computes it.
 
-    Lost blocks are recomputed from lineage, so executor loss is survived.
+    Unlike a cached plan, which Spark would also use for later reads of the same
+    paths, the result serves only those who hold it. So grants that change in
+    the files are seen by the next read in the same session.
     """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=False)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast ``df`` only when a row count proves it small.
 
-    The side is cached and counted once; the join then reads the cache.
+    The side is checkpointed and counted once; the join then reads the checkpoint.
     Larger sides are returned as they are and joined by shuffle, where
     adaptive execution may still split skewed partitions.
     """
-    small = persisted(df)
-    if small.count() <= max_rows:
+    small, n = materialize_counted(df)
+    if n <= max_rows:
         return F.broadcast(small)
     return small
 
 
 def while_filling(caches: Sequence[DataFrame], work: Callable[[], T]) -> T:
-    """Run ``work`` while concurrent jobs fill the persisted ``caches``.
+    """Run ``work`` while concurrent jobs compute the reusable ``caches``.
 
     Jobs of one session run side by side, so driver-paced work made of many
     small jobs (a level-by-level search) overlaps with filling caches it does

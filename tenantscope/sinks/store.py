@@ -36,6 +36,9 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("committed_at", T.TimestampType()),
 ])
 
+# Databases in which this process has published a table, by the table's root and name.
+PUBLISHED: dict[tuple[str, str], set[str]] = {}
+
 
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
@@ -82,6 +85,8 @@ class TableStore:
         record = self.spark.createDataFrame([row], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").parquet(self._commits_path(name))
         self._log[name] = previous + [T.Row(**dict(zip(COMMIT_SCHEMA.fieldNames(), row)))]
+        for database in sorted(PUBLISHED.get((self.root, name), ())):
+            self.publish(name, database)
 
     # -- reads ------------------------------------------------------------
     def schema(self, name: str) -> T.StructType:
@@ -155,9 +160,11 @@ class TableStore:
     def publish(self, name: str, database: str) -> str:
         """Expose the current version as ```database`.`name```: a catalog table
         over the version folder, and a stable view on it that is repointed on
-        every publish, so views built on it follow new versions."""
+        every publish, so views built on it follow new versions. Later commits of
+        this process, by any store object, publish the table again by themselves."""
         spark = self.spark
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote(database)}")
+        PUBLISHED.setdefault((self.root, name), set()).add(database)
         commits = self.commits(name)
         schema = self.schema(name)
         parts = []

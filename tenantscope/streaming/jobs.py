@@ -72,16 +72,18 @@ def upsert_latest_values(store: TableStore, name: str, keys: list[str]):
     """A ``foreachBatch`` function writing update-mode aggregates into ``name``.
 
     Each batch carries the full current value of the keys it touches, so the
-    write replaces those keys (null keys compare equal) as one commit tagged
-    with the batch id; a replayed batch already committed is skipped.
+    write replaces those keys (null keys compare equal) as one commit. A batch
+    replayed after a crash is written again with the same result. The batch is
+    kept while it is written, as its stateful plan must run only once.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in set(store.applied_runs(name)):
-            return
         current = store.read(name)
-        b = batch.select(*current.columns)
-        kept = current.join(b.select(*keys), _null_safe_keys(current, b, keys), "left_anti")
-        store.replace(name, kept.unionByName(b), current.schema, run_id=batch_id)
+        b = batch.select(*current.columns).persist()
+        try:
+            kept = current.join(b.select(*keys), _null_safe_keys(current, b, keys), "left_anti")
+            store.replace(name, kept.unionByName(b), current.schema, run_id=batch_id)
+        finally:
+            b.unpersist()
     return write
 
 
@@ -150,8 +152,6 @@ def upsert_newer_tenants(store: TableStore, name: str):
     replayed or arrive with several runs and the table never regresses.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in set(store.applied_runs(name)):
-            return
         rows = batch.select(*[F.col(f.name).cast(f.dataType) for f in LISTING.fields]).distinct()
         latest = (rows.groupBy("workspace_id")
                   .agg(F.max_by(F.struct(*rows.columns), F.col("run_id")).alias("_r")).select("_r.*"))

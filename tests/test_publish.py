@@ -86,13 +86,26 @@ def test_mirror_catalog(spark, work_dir):
                      entitled_tenants(grants, caller_identities(members, "ann"), labels))
     assert sorted((r.workspace_id, r.workspace_name) for r in frame.collect()) == usage
 
-    # A new grant shows without republishing.
-    store.append("manual_grants", spark.createDataFrame([("2", "ann")], MANUAL_GRANTS))
-    store.publish("manual_grants", "mirrortest_config")
+    # A grant committed by any store object shows without a further call.
+    TableStore(spark, work_dir).append("manual_grants", spark.createDataFrame([("2", "ann")], MANUAL_GRANTS))
     with publish.session_user(spark, "ann"):
         ids = sorted(r.workspace_id for r in spark.table("mt_billing.v_usage").collect())
     assert ids == [1, 2, 3]
 
-    stale = publish.stale_views(spark, spark.createDataFrame(
-        [r for k, r in manifest.items() if k != ("billing", "prices")], publish.MANIFEST), dest="mt")
-    assert [(r.view_schema, r.view_name) for r in stale.collect()] == [("mt_billing", "v_prices")]
+    # Prices gain a tenant column and logs lose theirs into a struct: neither stays open.
+    spark.sql("DROP TABLE mirrortest_billing.prices")
+    spark.createDataFrame([("2", 1.0), ("02", 2.0), ("x", 3.0)], "Workspace_ID string, price double").write.saveAsTable("mirrortest_billing.prices")
+    spark.sql("DROP TABLE mirrortest_audit.log")
+    spark.createDataFrame([], "meta struct<workspace_id: bigint>").write.saveAsTable("mirrortest_audit.log")
+    again = publish.mirror_catalog(spark, columns, config, source_catalog=cat, dest="mt")
+    actions = {r.table_name: r.action for r in again.collect()}
+    assert actions["prices"] == "restricted" and actions["log"] == "refused"
+    assert not spark.catalog.tableExists("mt_audit.v_log")
+    with publish.session_user(spark, "ann"):
+        assert [r.price for r in spark.table("mt_billing.v_prices").collect()] == [1.0]
+
+    now = columns.where("table_name <> 'prices'")
+    stale = publish.stale_views(spark, again, now, cat, "mt", {"__internal_logging", "audit"}, drop=True)
+    assert sorted((r.view_name, r.reason) for r in stale.collect()) == [
+        ("v_names", "excluded"), ("v_prices", "dropped")]
+    assert not spark.catalog.tableExists("mt_billing.v_prices") and spark.catalog.tableExists("mt_billing.v_usage")

@@ -85,6 +85,11 @@ def test_tenant_upserts_never_regress(spark, work_dir):
     every = spark.createDataFrame(listing_rows(runs[0] + runs[1] + runs[2]), LISTING)
     assert got == sorted(tuple(r) for r in current_tenants(every).collect())
     assert [(r[0], r[1], r[4]) for r in got] == [(1, 2, "a2"), (2, 1, "b"), (3, 3, "c3")]
+    # A lost checkpoint replays everything into the kept store, together with new rows.
+    land(spark, landing, listing_rows([(4, 1, "d")]), LISTING)
+    streams.run_to_end(streams.stream_tenant_upserts(spark, landing, store, "tenants", f"{work_dir}/ck2"))
+    again = sorted(tuple(r) for r in store.read("tenants").collect())
+    assert again[:3] == got and [r[0] for r in again] == [1, 2, 3, 4]
 
 
 def test_usage_rollup_restart(spark, work_dir):
@@ -102,3 +107,11 @@ def test_usage_rollup_restart(spark, work_dir):
     got = sorted((r.workspace_name or "", r.window_start.hour, r.n_records, float(r.total_quantity))
                  for r in TableStore(spark, f"{work_dir}/store").read("roll").collect())
     assert got == [("", 10, 1, 2.0), ("alpha", 5, 1, 4.0), ("alpha", 10, 2, 0.0)]
+
+    # The last batch's checkpoint commit is lost, as in a crash right after the store's commit.
+    last = max(int(n) for n in os.listdir(f"{work_dir}/ck/commits") if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        os.replace(f"{work_dir}/ck/commits/{name}", f"{work_dir}/{name}.lost")
+    streams.run_to_end(streams.stream_usage_rollup(spark, landing, schema, entitled, store, "roll", f"{work_dir}/ck"))
+    assert sorted((r.workspace_name or "", r.window_start.hour, r.n_records, float(r.total_quantity))
+                  for r in store.read("roll").collect()) == got

@@ -1,11 +1,17 @@
 """Row visibility on hand-built tenants, grants, memberships and facts."""
 
+import os
+
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tenantscope import jobs
 from tenantscope.operators.access import entitled_tenants, filter_entitled, restrict, tenant_labels
 from tenantscope.operators.grants import combine_grants, granted_tenant_ids, held_by
 from tenantscope.operators.membership import caller_identities, membership_closure
+from tenantscope.plans import reports
+from tests.conftest import data_dir
 
 
 @pytest.fixture(scope="module")
@@ -92,3 +98,27 @@ def test_closure_depths_and_cycles(spark, case):
     assert ("ann", "admins") not in rows
     ids = {r.identity_name: r.depth for r in caller_identities(case["members"], "stranger").collect()}
     assert ids == {"stranger": 0}
+
+
+def test_grants_changed_in_the_files_show_in_the_same_session(spark, work_dir):
+    """Another application adds and revokes a grant between two reads."""
+    root = data_dir("sf0.001")
+    for name in ("workspaces", "assignment_export", "group_members"):
+        os.symlink(f"{root}/{name}.parquet", f"{work_dir}/{name}.parquet")
+    tenant = str(spark.read.parquet(f"{root}/workspaces.parquet").first()["workspace_id"])
+
+    def visible_with(grants):
+        pd.DataFrame(grants, columns=["workspace_id", "identity_name"], dtype="string").to_parquet(f"{work_dir}/manual_grants.parquet")
+        return [str(r.workspace_id) for r in jobs.caller_visible_tenants(spark, work_dir, caller="new@example.com").collect()]
+    assert visible_with([("1", "someone")]) == []
+    assert visible_with([(tenant, "new@example.com")]) == [tenant]
+    assert visible_with([("1", "someone")]) == []
+
+
+def test_the_largest_quantity_has_a_cost(spark):
+    rows = spark.sql("""SELECT 'a' AS workspace_name, 'sku' AS sku_name, DATE'2026-07-02' AS usage_date,
+        TIMESTAMP'2026-07-02 01:00:00' AS usage_start_time, CAST(999999999999999999.999999 AS DECIMAL(24,6)) AS usage_quantity""")
+    prices = spark.sql("""SELECT 'sku' AS sku_name, 'USD' AS currency_code, TIMESTAMP'2026-07-01 00:00:00' AS price_start_time,
+        CAST(NULL AS TIMESTAMP) AS price_end_time, CAST(999999999999.999999 AS DECIMAL(18,6)) AS unit_price""")
+    cost = reports.usage_cost_by_tenant_month(rows, prices).first()
+    assert abs(cost["total_cost"] / 1e30 - 1) < 1e-9 and cost["n_records"] == 1
