@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections import deque
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ T = TypeVar("T")
 # tens of megabytes per executor.
 BROADCAST_MAX_ROWS = 500_000
 
+MOST_CACHED = 64
+CACHED: dict[str, deque[DataFrame]] = {}  # cached results by application, oldest first
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
@@ -63,25 +68,31 @@ def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
 
 
 def reusable(df: DataFrame) -> DataFrame:
-    """``df``, written to the checkpoint folder by the first job that computes it.
+    """Cache ``df`` in memory and on disk for those who hold the result.
 
-    Unlike a cached plan, which Spark would also use for later reads of the same
-    paths, the result serves only those who hold it. So grants that change in
-    the files are seen by the next read in the same session.
+    Spark uses a cached plan for every later query with an equal plan, also after
+    the files it read have changed. A condition of its own, always true, keeps
+    this one apart, so grants that change are seen by the next read in the same
+    session. Only the latest ``MOST_CACHED`` results stay cached; older ones are
+    computed again if needed, as are blocks lost with an executor.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=False)
+    own = df.where(F.lit(uuid.uuid4().hex).isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    held = CACHED.setdefault(df.sparkSession.sparkContext.applicationId, deque())
+    held.append(own)
+    if len(held) > MOST_CACHED:
+        held.popleft().unpersist()
+    return own
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast ``df`` only when a row count proves it small.
 
-    The side is checkpointed and counted once; the join then reads the checkpoint.
+    The side is cached and counted once; the join then reads the cache.
     Larger sides are returned as they are and joined by shuffle, where
     adaptive execution may still split skewed partitions.
     """
-    small, n = materialize_counted(df)
-    if n <= max_rows:
+    small = reusable(df)
+    if small.count() <= max_rows:
         return F.broadcast(small)
     return small
 
