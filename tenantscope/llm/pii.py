@@ -107,7 +107,8 @@ def disclosing_terms(docs: DataFrame, mentions: DataFrame, least: float = GENERA
     entities = mentions.select("entity", F.xxhash64("before", "after").alias("context")).distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
     wanted = few_rows(together.select("term").distinct())
     words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower(whole_text(F.col("text"))), F.lit(r"\p{L}{3,}"), F.lit(0)))).alias("term"))
-    terms = words.join(wanted, "term").groupBy("term").agg(F.count("*").alias("n_term"))
+    # counted before the join, so that a frequent term is one row there
+    terms = words.groupBy("term").agg(F.count("*").alias("n_term")).join(wanted, "term")
     n = float(docs.count())
     shared = F.log(F.col("n_both") / F.col("n_entity") * F.lit(n) / F.col("n_term"))
     own = F.log(F.lit(n) / F.col("n_entity"))
