@@ -81,12 +81,27 @@ def membership_closure(members: DataFrame, principals: DataFrame | None = None)
 
     Principals default to every name in ``members``; each acts as itself at
     depth 0 and as every group it reaches, at the least number of edges.
+
+    Only groups take part in the search. All other names, which are by far the
+    most, get their identities in one join of their direct groups with those
+    groups' own identities.
     """
-    edges = membership_edges(members)
+    edges = reusable(membership_edges(members))
+    groups = edges.select(F.col("group_name").alias("principal")).distinct()
+    nested = edges.join(groups.withColumnRenamed("principal", "member"), "member", "left_semi")
+    itself = F.col("principal").alias("identity_name"), F.lit(0).alias("depth")
+    of_groups = reusable(_closure(groups.select("principal", *itself), nested))
+
     names = principal_names(members) if principals is None else principals.select("principal").distinct()
-    seeds = names.select("principal", F.col("principal").alias("identity_name"),
-                         F.lit(0).alias("depth"))
-    return _closure(seeds, edges)
+    names = reusable(names)
+    leaves = names.join(groups, "principal", "left_anti")
+    direct = edges.withColumnRenamed("member", "principal").join(leaves, "principal", "left_semi")
+    # A group that holds nearly everyone is a hot key here unless its side is broadcast.
+    through = broadcast_if_small(of_groups.withColumnRenamed("principal", "group_name"))
+    reached = (direct.join(through, "group_name").groupBy("principal", "identity_name")
+               .agg((F.min("depth") + 1).alias("depth")))
+    return reusable(of_groups.join(names, "principal", "left_semi")
+                    .unionByName(leaves.select("principal", *itself)).unionByName(reached))
 
 
 def caller_identities(members: DataFrame, caller: str) -> DataFrame:
