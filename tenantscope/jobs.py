@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from tenantscope import DEFAULT_CALLER
 from tenantscope.operators import access, grants as grant_ops, membership
-from tenantscope.plans import changes, reports
+from tenantscope.plans import changes, past_access, reports
 from tenantscope.plans.entitlements import Entitlements
+from tenantscope.plans.lineage import lineage_impact as tables_fed_by
 from tenantscope.session import scratch_path, while_filling
 from tenantscope.sources import assignments, catalog
 from tenantscope.sources.files import read_table, table_path
@@ -103,6 +104,26 @@ def late_events_by_tenant(spark: SparkSession, root: str, caller: str = DEFAULT_
     return reports.late_events_by_tenant(restricted_audit_read(spark, root, caller))
 
 
+def cost_by_cluster_owner(spark: SparkSession, root: str, caller: str = DEFAULT_CALLER) -> DataFrame:
+    """Visible compute cost per month, charged to whoever owned each cluster at the time."""
+    return reports.cost_by_cluster_owner(restricted_usage_read(spark, root, caller), read_table(spark, root, "clusters"),
+                                         read_table(spark, root, "sku_prices"))
+
+
+def lineage_impact(spark: SparkSession, root: str, caller: str = DEFAULT_CALLER,
+                   start: str = "main.shared_raw.events") -> DataFrame:
+    """Every table that ``start`` feeds in the lineage the caller may see."""
+    visible = inputs(spark, root).entitled(caller)
+    return tables_fed_by(access.filter_entitled(read_table(spark, root, "table_lineage").withColumnRenamed("WORKSPACE_ID", "workspace_id"), visible), start)
+
+
+def events_without_access(spark: SparkSession, root: str) -> DataFrame:
+    """Audit events on tenants their actor could not read when they happened."""
+    e = inputs(spark, root)
+    return past_access.events_without_access(read_table(spark, root, "audit_log"), e.listing, e.export, e.manual,
+                                             read_table(spark, root, "membership_periods"))
+
+
 # -- grants and membership -------------------------------------------------------------
 
 def combine_grants(spark: SparkSession, root: str) -> DataFrame:

@@ -78,6 +78,34 @@ def usage_cost_by_tenant_month(rows: DataFrame, prices: DataFrame) -> DataFrame:
         F.sum(cost).alias("total_cost"))
 
 
+def cost_by_cluster_owner(rows: DataFrame, clusters: DataFrame, prices: DataFrame) -> DataFrame:
+    """Usage on clusters, priced, per month and owner of the cluster at usage start.
+
+    A cluster's changes become disjoint periods, so each usage row meets at most one.
+    An owner that is unset or not known yet at that time is null, a group of its own.
+    """
+    cluster = ["workspace_id", "cluster_id"]
+    following = Window.partitionBy(*cluster).orderBy("change_time")
+    owners = clusters.dropDuplicates([*cluster, "change_time"]).select(
+        F.col("workspace_id").alias("_tenant"), F.col("cluster_id").alias("_cluster"), "owner",
+        F.col("change_time").alias("_from"), F.lead("change_time").over(following).alias("_to"))
+    used = (rows.withColumn("cluster_id", F.col("usage_metadata.cluster_id")).where(F.col("cluster_id").isNotNull())
+            .select(*cluster, F.trunc("usage_date", "month").alias("usage_month"), "sku_name",
+                    "usage_start_time", "usage_quantity"))
+    owned = used.join(owners, (F.col("workspace_id") == F.col("_tenant")) & (F.col("cluster_id") == F.col("_cluster"))
+                      & _in_segment(F.col("usage_start_time"), F.col("_from"), F.col("_to")), "left")
+    keys = ["usage_month", "owner", "currency_code"]
+    # One row per cluster and price first: clusters are then counted without a distinct count.
+    per_price = priced_usage(owned, prices).groupBy(*keys, *cluster, "unit_price").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("usage_quantity").alias("quantity"))
+    cost = F.col("quantity").cast("double") * F.col("unit_price").cast("double")
+    per_cluster = per_price.groupBy(*keys, *cluster).agg(
+        F.sum("n").alias("n"), F.sum("quantity").alias("quantity"), F.sum(cost).alias("cost"))
+    return per_cluster.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_clusters"), F.sum("n").alias("n_records"),
+        F.sum("quantity").cast("decimal(34,6)").alias("total_quantity"), F.sum("cost").alias("total_cost"))
+
+
 def unpriced_usage(usage: DataFrame, prices: DataFrame) -> DataFrame:
     p = broadcast_if_small(prices.select(F.col("sku_name").alias("_sku"), "price_start_time",
                                          "price_end_time"))
