@@ -24,8 +24,10 @@ from tenantscope.sources.files import read_table, table_path
 from tenantscope.sources.tenants import read_tenants
 
 
-def inputs(spark: SparkSession, root: str) -> Entitlements:
+def inputs(spark: SparkSession, root: str, sync_dir: str | None = None) -> Entitlements:
+    """The entitlement inputs; with ``sync_dir``, the synced grants are those that a sync job stored there."""
     return Entitlements(
+        stored_grants=_store(spark, sync_dir, "").read("synced_grants") if sync_dir else None,
         listing=read_table(spark, root, "workspaces"),
         export=read_table(spark, root, "assignment_export"),
         manual=read_table(spark, root, "manual_grants"),
@@ -56,14 +58,16 @@ def filter_entitled(spark: SparkSession, root: str, caller: str = DEFAULT_CALLER
     return access.filter_entitled(read_table(spark, root, "audit_log"), ids)
 
 
-def restricted_audit_read(spark: SparkSession, root: str, caller: str = DEFAULT_CALLER) -> DataFrame:
+def restricted_audit_read(spark: SparkSession, root: str, caller: str = DEFAULT_CALLER,
+                          sync_dir: str | None = None) -> DataFrame:
     """The caller's view of the audit log: entitled rows, current name first."""
-    return inputs(spark, root).restricted(read_table(spark, root, "audit_log"), caller)
+    return inputs(spark, root, sync_dir).restricted(read_table(spark, root, "audit_log"), caller)
 
 
-def restricted_usage_read(spark: SparkSession, root: str, caller: str = DEFAULT_CALLER) -> DataFrame:
+def restricted_usage_read(spark: SparkSession, root: str, caller: str = DEFAULT_CALLER,
+                          sync_dir: str | None = None) -> DataFrame:
     """The caller's view of the usage log: entitled rows, current name first."""
-    return inputs(spark, root).restricted(read_table(spark, root, "usage_log"), caller)
+    return inputs(spark, root, sync_dir).restricted(read_table(spark, root, "usage_log"), caller)
 
 
 def passthrough_prices(spark: SparkSession, root: str) -> DataFrame:
@@ -124,6 +128,12 @@ def events_without_access(spark: SparkSession, root: str) -> DataFrame:
                                              read_table(spark, root, "membership_periods"))
 
 
+def access_change_causes(spark: SparkSession, root: str) -> DataFrame:
+    """Access gained or lost between committed runs, and whether grants or memberships caused it."""
+    e = inputs(spark, root)
+    return past_access.access_change_causes(e.listing, e.export, e.manual, read_table(spark, root, "membership_periods"))
+
+
 # -- grants and membership -------------------------------------------------------------
 
 def combine_grants(spark: SparkSession, root: str) -> DataFrame:
@@ -336,6 +346,7 @@ def classify_tables(spark: SparkSession, root: str, source_catalog: str = "ops",
 CONFIG_DB = "entitlement_config"
 # The hand-kept grant store has views of its own, apart from the tables that published views read.
 MANUAL_DB = "entitlement_manual"
+REPLAY_DB = "entitlement_replay"
 
 
 def _store(spark: SparkSession, work_dir: str | None, label: str):
@@ -410,9 +421,12 @@ def materialize_group_copies(spark: SparkSession, root: str, work_dir: str | Non
 # Tables of the ``ops`` source catalog that are backed by input files here.
 SOURCE_FILES = {("access", "audit"): "audit_log", ("billing", "usage"): "usage_log",
                 ("billing", "list_prices"): "sku_prices"}
+MORE_SOURCE_FILES = {("access", "table_lineage"): "table_lineage", ("compute", "clusters"): "clusters",
+                     ("compute", "warehouse_events"): "warehouse_events", ("jobs", "job_tasks"): "job_tasks"}
 
 
-def register_sources(spark: SparkSession, root: str, source_catalog: str = "ops") -> None:
+def register_sources(spark: SparkSession, root: str, source_catalog: str = "ops",
+                     files: dict[tuple[str, str], str] = SOURCE_FILES) -> None:
     """Expose the input files as external catalog tables ``<catalog>_<schema>.<table>``.
 
     An external table registered earlier for other files is repointed; dropping
@@ -420,7 +434,7 @@ def register_sources(spark: SparkSession, root: str, source_catalog: str = "ops"
     same name is never touched.
     """
     from tenantscope.sinks.store import quote
-    for (schema, table), name in SOURCE_FILES.items():
+    for (schema, table), name in files.items():
         db = f"{source_catalog}_{schema}"
         full = f"{quote(db)}.{quote(table)}"
         path = table_path(root, name)
@@ -482,6 +496,34 @@ def read_published_usage_view(spark: SparkSession, root: str, caller: str = DEFA
     return publish.read_view_as(spark, "bu_billing.v_usage", caller, f"{work}/rows")
 
 
+def mirror_live_catalog(spark: SparkSession, root: str, caller: str = DEFAULT_CALLER, work_dir: str | None = None,
+                        source_catalog: str = "live_ops", dest: str = "live_bu") -> DataFrame:
+    """Mirror the session's own catalog, as its tables are now; what the caller reads in each view."""
+    from tenantscope.plans import publish
+    register_sources(spark, root, source_catalog, SOURCE_FILES | MORE_SOURCE_FILES)
+    config = publish_entitlement_config(spark, root, work_dir)
+    manifest = publish.mirror_catalog(spark, catalog.session_column_listing(spark, source_catalog), config, source_catalog, dest,
+                                      set(catalog.DEFAULT_EXCLUDED) | {CONFIG_DB, MANUAL_DB})
+    return publish.rows_read(spark, manifest, caller)
+
+
+def published_usage_by_run(spark: SparkSession, root: str, caller: str = DEFAULT_CALLER,
+                           work_dir: str | None = None) -> DataFrame:
+    """Replay the sync runs under a view published once; what the caller reads after each run."""
+    from tenantscope.plans import publish, sync
+    from tenantscope.sources.schemas import CLOSURE, LISTING, MANUAL_GRANTS, SYNCED_GRANTS
+    e = inputs(spark, root)
+    store = _store(spark, work_dir, "usage-by-run")
+    store.ensure(sync.TENANTS, LISTING)
+    store.ensure(sync.SYNCED, SYNCED_GRANTS)
+    store.replace("manual_grants", e.manual.select(*MANUAL_GRANTS.fieldNames()), MANUAL_GRANTS)
+    store.replace("membership_closure", membership.membership_closure(e.members).select(*CLOSURE.fieldNames()), CLOSURE)
+    config = publish.publish_config(store, REPLAY_DB, {
+        "synced": sync.SYNCED, "manual": "manual_grants", "closure": "membership_closure", "tenants": sync.TENANTS})
+    register_sources(spark, root, "replay", {("billing", "usage"): "usage_log"})
+    return publish.usage_read_by_run(store, "replay_billing.usage", e.listing, e.export, config, f"{REPLAY_DB}.v_usage", caller)
+
+
 # -- streams ------------------------------------------------------------------------------
 
 def _stream_source(spark: SparkSession, root: str, name: str) -> str:

@@ -28,6 +28,7 @@ class Entitlements:
     export: DataFrame
     manual: DataFrame
     members: DataFrame
+    stored_grants: DataFrame | None = None  # the synced grants table; without it they are derived from the export
 
     @cached_property
     def tenants(self) -> DataFrame:
@@ -40,6 +41,8 @@ class Entitlements:
 
     @cached_property
     def synced(self) -> DataFrame:
+        if self.stored_grants is not None:
+            return reusable(self.stored_grants)
         return reusable(current_synced_grants(self.listing, self.export))
 
     @cached_property
@@ -50,6 +53,8 @@ class Entitlements:
     def access_grants(self) -> DataFrame:
         """The grants as ``(workspace_id text, identity_name, source)`` for access
         checks: the same pairs as :attr:`grants`, without resolving synced rows."""
+        if self.stored_grants is not None:
+            return self.grants
         return reusable(combine_grants(current_synced_pairs(self.listing, self.export), self.manual))
 
     def identities(self, caller: str) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tenantscope.plans.sync import sync_history
 from tenantscope.session import materialize
 from tenantscope.sinks.store import TableStore, quote
 from tenantscope.sources.catalog import DEFAULT_EXCLUDED, classify_tables
@@ -28,6 +29,12 @@ from tenantscope.sources.catalog import DEFAULT_EXCLUDED, classify_tables
 MANIFEST = T.StructType([T.StructField(n, T.StringType(), True) for n in (
     "table_schema", "table_name", "view_schema", "view_name", "action", "status")])
 
+READS = "usage_reads"
+READS_SCHEMA = T.StructType([
+    T.StructField("run_id", T.LongType()), T.StructField("workspace_id", T.LongType()),
+    T.StructField("workspace_name", T.StringType()), T.StructField("n_records", T.LongType()),
+    T.StructField("total_quantity", T.DecimalType(34, 6))])
+
 ACTIONS = {"scoped": "restricted", "global": "passthrough", "refused": "refused"}
 
 # Restricted view body: entitled tenants of the session user, labelled.
@@ -212,6 +219,45 @@ def read_view_as(spark: SparkSession, view: str, user: str, out_path: str) -> Da
     return spark.read.parquet(out_path)
 
 
+def rows_read(spark: SparkSession, manifest: DataFrame, user: str) -> DataFrame:
+    """Per table of a ``manifest``: its action, and the columns and rows that ``user`` reads in its view.
+
+    Both counts are null for a table without a view.
+    """
+    rows = []
+    with session_user(spark, user):
+        for m in manifest.collect():
+            n_columns = n_rows = None
+            if m.status == "created":
+                view = spark.table(f"{quote(m.view_schema)}.{quote(m.view_name)}")
+                n_columns, n_rows = len(view.columns), view.count()
+            rows.append((m.table_schema, m.table_name, m.action, n_columns, n_rows))
+    return spark.createDataFrame(rows, "table_schema string, table_name string, action string, n_columns int, visible_rows bigint")
+
+
+def usage_read_by_run(store: TableStore, source: str, listing: DataFrame, export: DataFrame, config: dict[str, str],
+                      view: str, user: str) -> DataFrame:
+    """What ``user`` reads of ``source``, a usage table, after each sync run.
+
+    The restricted ``view`` is made once; the runs are then committed to ``store``, whose
+    published tables (``config``) the view reads. Runs whose reads are stored stay as they are.
+    """
+    spark = store.spark
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {restricted_view_sql(spark, source, config, 'workspace_id')}")
+    store.ensure(READS, READS_SCHEMA, comment="What one user read after each sync run")
+
+    def read(run_id: int) -> None:
+        if run_id in store.applied_runs(READS):
+            return
+        with session_user(spark, user):
+            seen = spark.table(view).groupBy("workspace_id", "workspace_name").agg(
+                F.count("*").alias("n_records"), F.sum("usage_quantity").alias("total_quantity"))
+            store.append(READS, seen.select(F.lit(run_id).cast("long").alias("run_id"), "*"), run_id=run_id)
+
+    sync_history(store, listing, export, after_run=read)
+    return store.read(READS)
+
+
 def stale_views(spark: SparkSession, earlier: DataFrame, columns: DataFrame, source_catalog: str = "ops",
                 dest: str = "bu", excluded: Iterable[str] = DEFAULT_EXCLUDED, drop: bool = False) -> DataFrame:
     """Views of an ``earlier`` manifest whose table a mirror of ``columns`` no longer covers.

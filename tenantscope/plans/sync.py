@@ -11,6 +11,7 @@ end state in one pass, for reports that only need the result.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -188,11 +189,13 @@ def sync_grants(store: TableStore, listing: DataFrame, export: DataFrame,
 
 
 def sync_history(store: TableStore, listing: DataFrame, export: DataFrame,
-                 tolerated_error: str = TOLERATED_ERROR) -> DataFrame:
+                 tolerated_error: str = TOLERATED_ERROR, after_run: Callable[[int], None] | None = None) -> DataFrame:
     """Replay all runs in order, tenants then grants, recording one history row per run.
 
     A run's tenant upsert is committed even when its grants abort. A restart
     skips runs already recorded, so it resumes at the first unfinished run.
+    ``after_run`` is called with each run's id once its tables are committed and
+    before the run is recorded, so a restart may call it again for that run.
     """
     spark = store.spark
     store.ensure(HISTORY, HISTORY_SCHEMA, comment="One row per applied sync run")
@@ -217,5 +220,7 @@ def sync_history(store: TableStore, listing: DataFrame, export: DataFrame,
         grant_rows = store.read(SYNCED).count() if any_grants else None
         row = (run_id, s.n_listed, s.n_ok, s.n_empty, s.n_skipped, s.n_failed, s.n_missing,
                ever_listed, committed, grant_rows)
+        if after_run:
+            after_run(run_id)
         store.append(HISTORY, spark.createDataFrame([row], HISTORY_SCHEMA), run_id=run_id)
     return store.read(HISTORY)

@@ -81,19 +81,20 @@ def classify_tables(columns: DataFrame, source_catalog: str = "ops",
     )
 
 
-def session_column_listing(spark: SparkSession, catalog_label: str,
-                           databases: Iterable[str]) -> DataFrame:
-    """A column listing of session-catalog tables, shaped like ``information_schema.columns``.
+def session_column_listing(spark: SparkSession, source_catalog: str) -> DataFrame:
+    """The present columns of a source catalog, shaped like ``information_schema.columns``.
 
+    The session catalog holds its schemas as databases ``<source_catalog>_<schema>``.
     Only table and column names cross to the driver; temporary views, which
     the catalog lists alongside tables, are left out.
     """
+    prefix = f"{source_catalog}_"
     rows = []
-    for db in databases:
+    for db in (d.name for d in spark.catalog.listDatabases() if d.name.startswith(prefix)):
         for t in spark.catalog.listTables(db):
             if t.isTemporary:
                 continue
             kind = "VIEW" if t.tableType == "VIEW" else "MANAGED"
-            for pos, c in enumerate(spark.catalog.listColumns(t.name, db), start=1):
-                rows.append((catalog_label, db, t.name, kind, c.name, pos, c.dataType))
+            for pos, c in enumerate(spark.catalog.listColumns(f"`{db}`.`{t.name}`"), start=1):
+                rows.append((source_catalog, db.removeprefix(prefix), t.name, kind, c.name, pos, c.dataType))
     return spark.createDataFrame(rows, CATALOG_COLUMNS)

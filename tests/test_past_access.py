@@ -5,7 +5,7 @@ import random
 from decimal import Decimal
 
 from tenantscope.plans.lineage import lineage_impact
-from tenantscope.plans.past_access import events_without_access, membership_over_time
+from tenantscope.plans.past_access import access_change_causes, events_without_access, membership_over_time
 from tenantscope.plans.reports import cost_by_cluster_owner
 from tenantscope.sources.schemas import LISTING
 
@@ -29,19 +29,58 @@ def test_membership_over_time_matches_a_search_per_moment(spark):
         assert sorted(found) == sorted(held), day
 
 
-def test_events_without_access(spark):
-    person = "struct<email:string,subject_name:string>"
-    listing = spark.createDataFrame(
-        [{"workspace_id": 1, "run_id": run, "listed_at": at(day)} for run, day in [(1, 2), (2, 4), (3, 6)]],
-        "workspace_id bigint, run_id bigint, listed_at timestamp")
+GRANT = "array<struct<principal:struct<user_name:string,group_name:string,service_principal_name:string,display_name:string,principal_id:bigint>,permissions:array<string>>>"
+
+
+def listed(spark, rows):
+    """A listing of (workspace_id, run_id, day)."""
+    listing = spark.createDataFrame([(w, run, at(day)) for w, run, day in rows], "workspace_id bigint, run_id bigint, listed_at timestamp")
     for f in LISTING.fields:
         if f.name not in listing.columns:
             listing = listing.selectExpr("*", f"cast(null as {f.dataType.simpleString()}) as {f.name}")
+    return listing
+
+
+def test_access_change_causes_match_a_search_per_run(spark):
+    rng = random.Random(257)
+    names, tenants, days = list("abcdefgh"), range(1, 6), {1: 2, 2: 4, 3: 6, 4: 8}
+    periods = [(rng.choice([*names, None]), rng.choice(names), at(rng.randint(1, 8)), rng.choice([None, at(rng.randint(2, 9))])) for _ in range(16)]
+    granted = {run: {w: set(rng.sample(names, rng.randint(0, 1))) for w in tenants} for run in days}
+    manual = [("1", "a"), ("1", "a"), ("02", "b"), ("9", "c"), (None, "d"), ("3", None)]
+    export = [(w, run, [((n, None, None, None, 1), ["USER"]) for n in held], None)
+              for run, by_tenant in granted.items() for w, held in by_tenant.items() if run != 3] + [(1, 3, None, "timeout")]
+    got = access_change_causes(
+        listed(spark, [(w, run, day) for run, day in days.items() for w in tenants]),
+        spark.createDataFrame(export, f"workspace_id bigint, run_id bigint, assignments {GRANT}, error string"),
+        spark.createDataFrame(manual, "workspace_id string, identity_name string"),
+        spark.createDataFrame(periods + periods[:4], "member string, group_name string, added_at timestamp, removed_at timestamp"))
+
+    def access(grants_of, members_of):
+        moment = at(days[members_of])
+        held = {(n, n) for n in names} | {(m, g) for m, g, since, until in periods if m and since <= moment and (until is None or moment < until)}
+        while longer := {(m, h) for m, g in held for k, h in held if g == k} - held:
+            held |= longer
+        pairs = {(n, w) for w, ns in granted[grants_of].items() for n in ns} | {("a", 1), ("c", 9)}
+        return {(m, w) for m, g in held for n, w in pairs if g == n}
+
+    expected = set()
+    for p, r in [(1, 2), (2, 4)]:  # run 3 failed
+        before, after = access(p, p), access(r, r)
+        for pair in before ^ after:
+            by_grants, by_members = [(pair in a) == (pair in after) for a in (access(r, p), access(p, r))]
+            cause = {(True, True): "either", (True, False): "grants", (False, True): "memberships", (False, False): "both"}[by_grants, by_members]
+            expected.add((r, *pair, "gained" if pair in after else "lost", cause))
+    assert len({row[3:] for row in expected}) == 8  # every cause, gained and lost
+    assert sorted(tuple(r) for r in got.collect()) == sorted(expected)
+
+
+def test_events_without_access(spark):
+    person = "struct<email:string,subject_name:string>"
+    listing = listed(spark, [(1, 1, 2), (1, 2, 4), (1, 3, 6)])
     # Run 1 grants the tenant to ann, run 2 to the group staff; run 3 failed and changes nothing.
-    grant = "array<struct<principal:struct<user_name:string,group_name:string,service_principal_name:string,display_name:string,principal_id:bigint>,permissions:array<string>>>"
     export = spark.createDataFrame(
         [(1, 1, [(("ann", None, None, None, 1), ["USER"])], None), (1, 2, [((None, "staff", None, None, 2), ["USER"])], None), (1, 3, None, "timeout")],
-        f"workspace_id bigint, run_id bigint, assignments {grant}, error string")
+        f"workspace_id bigint, run_id bigint, assignments {GRANT}, error string")
     manual = spark.createDataFrame([("7", "bo"), ("07", "ann")], "workspace_id string, identity_name string")
     members = spark.createDataFrame(
         [("bo", "team", at(1), at(5)), ("team", "staff", at(1), None)],

@@ -1,13 +1,16 @@
 """Mirroring a catalog as restricted and pass-through views."""
 
-from pyspark.sql import functions as F
+from decimal import Decimal
 
+from tenantscope import jobs
 from tenantscope.operators.access import entitled_tenants, restrict, tenant_labels
 from tenantscope.operators.grants import combine_grants
 from tenantscope.operators.membership import caller_identities, membership_closure
 from tenantscope.plans import publish
 from tenantscope.sinks.store import TableStore
+from tenantscope.sources.catalog import session_column_listing
 from tenantscope.sources.schemas import CATALOG_COLUMNS, CLOSURE, LISTING, MANUAL_GRANTS, SYNCED_GRANTS
+from tests.test_sync import export, listing, user
 
 
 def _tenants(spark):
@@ -104,8 +107,42 @@ def test_mirror_catalog(spark, work_dir):
     with publish.session_user(spark, "ann"):
         assert [r.price for r in spark.table("mt_billing.v_prices").collect()] == [1.0]
 
+    # The same from the live catalog, whose config tables are not for publishing.
+    live = publish.mirror_catalog(spark, session_column_listing(spark, cat), config, cat, "mt", {"__internal_logging", "config"})
+    assert {r.table_name: r[2:] for r in publish.rows_read(spark, live, "ann").collect()} == {
+        "usage": ("restricted", 3, 3), "prices": ("restricted", 3, 1), "names": ("restricted", 4, 1),
+        "nested": ("refused", None, None), "log": ("refused", None, None)}
+
     now = columns.where("table_name <> 'prices'")
     stale = publish.stale_views(spark, again, now, cat, "mt", {"__internal_logging", "audit"}, drop=True)
     assert sorted((r.view_name, r.reason) for r in stale.collect()) == [
         ("v_names", "excluded"), ("v_prices", "dropped")]
     assert not spark.catalog.tableExists("mt_billing.v_prices") and spark.catalog.tableExists("mt_billing.v_usage")
+
+
+def test_a_view_published_once_follows_every_sync_run(spark, work_dir):
+    root, store_dir = f"{work_dir}/tables", f"{work_dir}/store"
+    tables = {
+        "workspaces": listing(spark, [(1, 1, "a", "RUNNING"), (1, 2, "a2", "RUNNING"), (2, 2, "b", "RUNNING"),
+                                      (1, 3, "a2", "RUNNING"), (2, 3, "b", "RUNNING")]),
+        # Run 2 cannot be committed; run 3 takes tenant 1 away and grants tenant 2.
+        "assignment_export": export(spark, [(1, 1, None, [user("staff")]), (2, 1, None, []), (2, 2, "HTTP 500", None),
+                                            (3, 1, None, []), (3, 2, None, [user("staff")])]),
+        "manual_grants": spark.createDataFrame([("3", "ann"), ("01", "ann")], MANUAL_GRANTS),
+        "group_members": spark.createDataFrame([("ann", "staff")], "member string, group_name string"),
+        "usage_log": spark.createDataFrame([(w, Decimal(q)) for w, q in [(1, 5), (1, -2), (2, 7), (3, 1), (4, 9), (None, 9)]],
+                                           "workspace_id bigint, usage_quantity decimal(24,6)")}
+    for name, table in tables.items():
+        table.write.parquet(f"{root}/{name}.parquet")
+    kept = (3, None, 1, 1)
+    expected = [(1, 1, "a", 2, 3), (1, *kept), (2, 1, "a2", 2, 3), (2, *kept), (3, 2, "b", 1, 7), (3, *kept)]
+    for _ in range(2):  # a replay of finished runs changes nothing
+        got = jobs.published_usage_by_run(spark, root, "ann", store_dir)
+        assert sorted(tuple(r) for r in got.collect()) == expected
+
+    # Restricted reads can use the grants that the sync stored.
+    def tenants_read():
+        return sorted(r.workspace_id for r in jobs.restricted_usage_read(spark, root, "ann", sync_dir=store_dir).collect())
+    assert tenants_read() == [2, 3]
+    TableStore(spark, store_dir).replace("synced_grants", spark.createDataFrame([], SYNCED_GRANTS))
+    assert tenants_read() == [3]
