@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from tenantscope.functions.ids import canonical_text
 from tenantscope.operators.grants import granted_tenant_ids, held_by
-from tenantscope.session import broadcast_if_small, reusable
+from tenantscope.session import broadcast_if_small, may_broadcast, reusable, row_bytes
 
 # Entitled tenants up to this many are also pushed into the fact scan as an IN
 # filter, so Parquet skips row groups (or partitions) of other tenants.
@@ -53,14 +53,15 @@ def _small_side(src: DataFrame, side: DataFrame, key: str) -> tuple[DataFrame, D
     """Prepare the join of ``src`` with the tenant relation ``side`` (unique keys).
 
     A side of at most ``PUSHDOWN_MAX_KEYS`` rows is read once; its keys become
-    an IN filter on ``src`` that reaches the scan, and the side is broadcast.
-    Larger sides go through the counted broadcast check.
+    an IN filter on ``src`` that reaches the scan. Either way the side is
+    broadcast only if it is measured to be small.
     """
     side = reusable(side)
-    head = side.select(key).limit(PUSHDOWN_MAX_KEYS + 1).collect()
+    head = side.select(key, row_bytes(side)).limit(PUSHDOWN_MAX_KEYS + 1).collect()
     if len(head) <= PUSHDOWN_MAX_KEYS:
         keys = [r[0] for r in head]
-        return src.where(F.col(key).isin(keys)), F.broadcast(side)
+        small = may_broadcast(len(head), sum(r[1] for r in head))
+        return src.where(F.col(key).isin(keys)), F.broadcast(side) if small else side
     return src, broadcast_if_small(side)
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenantscope.session import BROADCAST_MAX_ROWS, broadcast_if_small, materialize_counted, reusable
+from tenantscope.session import broadcast_if_small, materialize_counted, materialize_measured, may_broadcast, reusable
 
 # Bounds of the literal-list search for one caller (see caller_identities):
 # edges collected per level, and names found in all.
@@ -35,37 +35,35 @@ def principal_names(members: DataFrame) -> DataFrame:
             .where(F.col("principal").isNotNull()).distinct())
 
 
-def _closure(seeds: DataFrame, edges: DataFrame, seed_rows: int | None = None) -> DataFrame:
+def _closure(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """Breadth-first closure from ``seeds(principal, identity_name, depth=0)``.
 
-    Every level is checkpointed and counted by the same job, so the next
+    Every level is checkpointed and measured by the same job, so the next
     level's plan reads it as one leaf; the found set is the union of those
-    leaves. Its size is known from the counts, so while it is small the
+    leaves. Its size is known from theirs, so while it is small the
     anti join against it is a broadcast and a level costs one shuffle.
     """
     step_edges = broadcast_if_small(edges.select(
         F.col("member").alias("identity_name"), F.col("group_name").alias("_next")))
-    if seed_rows is None:
-        level, found_rows = materialize_counted(seeds)
-    else:
-        level, found_rows = seeds, seed_rows
+    level, found_rows, found_bytes = materialize_measured(seeds)
     parts = [level]
     depth = 0
     while True:
         depth += 1
         found = _union(parts).select("principal", "identity_name")
-        if found_rows <= BROADCAST_MAX_ROWS:
+        if may_broadcast(found_rows, found_bytes):
             found = F.broadcast(found)
         nxt = (level.join(step_edges, "identity_name")
                .select("principal", F.col("_next").alias("identity_name"))
                .join(found, ["principal", "identity_name"], "left_anti")
                .distinct()
                .withColumn("depth", F.lit(depth)))
-        level, n = materialize_counted(nxt)
+        level, n, size = materialize_measured(nxt)
         if n == 0:
             break
         parts.append(level)
         found_rows += n
+        found_bytes += size
     return _union(parts)
 
 
@@ -135,7 +133,7 @@ def _caller_closure(spark, edges: DataFrame, caller: str) -> DataFrame:
     seeds = spark.range(1).select(F.lit(caller).alias("principal"),
                                   F.lit(caller).alias("identity_name"),
                                   F.lit(0).alias("depth"))
-    return _closure(seeds, edges, seed_rows=1).select("identity_name", "depth")
+    return _closure(seeds, edges).select("identity_name", "depth")
 
 
 def membership_paths(members: DataFrame, identities: DataFrame) -> DataFrame:

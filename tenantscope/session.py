@@ -10,15 +10,14 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
-# Largest small side, in rows, that a join broadcasts after counting it. The
-# broadcast sides here are narrow (an id, a name or two), so this stays in the
-# tens of megabytes per executor.
+# Largest small side that a join broadcasts, in rows and in bytes, after measuring it.
 BROADCAST_MAX_ROWS = 500_000
+BROADCAST_MAX_BYTES = 64 << 20
 
 MOST_CACHED = 64
 CACHED: dict[str, deque[DataFrame]] = {}  # cached results by application, oldest first
@@ -56,14 +55,37 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint ``df`` and count its rows with the same computation.
+def row_bytes(df: DataFrame) -> Column:
+    """About how many bytes a row of ``df`` takes: its values as text, and eight for each."""
+    names = ["`" + c.replace("`", "``") + "`" for c in df.columns]
+    return sum((F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) + F.lit(8) for c in names), F.lit(0)).cast("long")
+
+
+def measure(df: DataFrame) -> tuple[int, int]:
+    """The number of rows of ``df`` and about how many bytes they take."""
+    rows, size = df.agg(F.count("*"), F.sum(row_bytes(df))).first()
+    return rows, size or 0
+
+
+def may_broadcast(rows: int, size: int) -> bool:
+    return rows <= BROADCAST_MAX_ROWS and size <= BROADCAST_MAX_BYTES
+
 
-    The count job computes the rows and the checkpoint is written right
+def materialize_measured(df: DataFrame) -> tuple[DataFrame, int, int]:
+    """Checkpoint ``df`` and measure it with the same computation.
+
+    The measuring job computes the rows and the checkpoint is written right
     after it from the same shuffle outputs, so nothing is derived twice.
     """
     checkpoint_root(df.sparkSession)
     cp = df.checkpoint(eager=False)
+    return cp, *measure(cp)
+
+
+def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint ``df`` and count its rows, as ``materialize_measured`` does."""
+    checkpoint_root(df.sparkSession)
+    cp = df.checkpoint(eager=False)
     return cp, cp.count()
 
 
@@ -84,17 +106,15 @@ def reusable(df: DataFrame) -> DataFrame:
     return own
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when a row count proves it small.
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Broadcast ``df`` only when its measured rows and bytes prove it small.
 
-    The side is cached and counted once; the join then reads the cache.
+    The side is cached and measured once; the join then reads the cache.
     Larger sides are returned as they are and joined by shuffle, where
     adaptive execution may still split skewed partitions.
     """
     small = reusable(df)
-    if small.count() <= max_rows:
-        return F.broadcast(small)
-    return small
+    return F.broadcast(small) if may_broadcast(*measure(small)) else small
 
 
 def while_filling(caches: Sequence[DataFrame], work: Callable[[], T]) -> T:

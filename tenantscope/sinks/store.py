@@ -5,7 +5,9 @@ folder, and only after Spark has committed it is a one-row record appended
 to ``<root>/<name>/_commits``. Readers take the newest committed version, so
 a failed or interrupted write leaves the previous content in place, and no
 plan ever overwrites a folder it reads. Appends are versions that add to the
-previous ones; replacements start a new base. One writer per table.
+previous ones; replacements start a new base. One writer per table. A store
+object keeps the last ``KEPT_VERSIONS`` bases it wrote, with what was appended
+to them, and removes older versions of its own; it never removes others'.
 
 Commit records also carry the sync run a version applied, which lets
 replays resume at the first run not yet applied.
@@ -36,6 +38,9 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("committed_at", T.TimestampType()),
 ])
 
+# How many replacements a DataFrame read from a table outlives.
+KEPT_VERSIONS = 10
+
 # Databases in which this process has published a table, by the table's root and name.
 PUBLISHED: dict[tuple[str, str], set[str]] = {}
 
@@ -45,6 +50,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._log: dict[str, list] = {}
+        self._written: set[str] = set()  # version folders that this object wrote and still keeps
 
     # -- commit log -------------------------------------------------------
     def _commits_path(self, name: str) -> str:
@@ -114,8 +120,23 @@ class TableStore:
     def _write_version(self, name: str, df: DataFrame) -> str:
         path = f"{self.root}/{name}/v-{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(path)
+        self._written.add(path)
         return path
 
+    def _expire(self, name: str) -> None:
+        """Remove the versions that this object wrote before the last ``KEPT_VERSIONS`` bases."""
+        commits = self.commits(name)
+        bases = [i for i, c in enumerate(commits) if c.mode == "replace"]
+        if len(bases) <= KEPT_VERSIONS:
+            return
+        kept = {c.path for c in commits[bases[-KEPT_VERSIONS]:]}
+        for old in [c.path for c in commits[:bases[-KEPT_VERSIONS]] if c.path in self._written - kept]:
+            for database in PUBLISHED.get((self.root, name), ()):
+                self.spark.sql(f"DROP TABLE IF EXISTS {quote(database)}.{quote(_part(name, old))}")
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(old)
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+            self._written.discard(old)
+
     def ensure(self, name: str, schema: T.StructType, comment: str | None = None) -> bool:
         """Create ``name`` empty with ``schema`` if absent; True when created."""
         if self.exists(name):
@@ -134,6 +155,7 @@ class TableStore:
         require_schema(df, schema)
         path = self._write_version(name, df)
         self._commit(name, "replace", path, schema, comment, run_id, previous)
+        self._expire(name)
 
     def adopt(self, name: str, path: str, schema: T.StructType, run_id: int | None = None) -> None:
         """Commit an already written Parquet folder as the table's new content."""
@@ -169,7 +191,7 @@ class TableStore:
         schema = self.schema(name)
         parts = []
         for path in self.live_paths(name):
-            part = f"{name}__{hashlib.sha1(path.encode()).hexdigest()[:12]}"
+            part = _part(name, path)
             if not spark.catalog.tableExists(f"{database}.{part}"):
                 spark.catalog.createTable(f"{database}.{part}", path=path, source="parquet",
                                           schema=schema, description=commits[-1].comment or "")
@@ -179,6 +201,11 @@ class TableStore:
         return f"{database}.{name}"
 
 
+def _part(name: str, path: str) -> str:
+    """The catalog table over one version folder."""
+    return f"{name}__{hashlib.sha1(path.encode()).hexdigest()[:12]}"
+
+
 def quote(identifier: str) -> str:
     """Quote one SQL identifier with backticks."""
     return "`" + identifier.replace("`", "``") + "`"

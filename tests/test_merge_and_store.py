@@ -1,10 +1,13 @@
 """Upsert semantics and the versioned store's atomic writes."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from tenantscope.functions.schema import SchemaMismatchError
 from tenantscope.operators.merge import DuplicateKeyError, merge_rows
+from tenantscope.sinks import store as store_module
 from tenantscope.sinks.store import TableStore
 
 KV = "k bigint, v string"
@@ -70,3 +73,20 @@ def test_appends_accumulate_and_replace_starts_over(spark, work_dir):
     assert len(rows(store.read("t"))) == 2
     store.replace("t", spark.createDataFrame([(3, "c")], KV))
     assert rows(store.read("t")) == [(False, 3, "c")]
+
+
+def test_old_versions_go_but_only_those_the_store_wrote(spark, work_dir, monkeypatch):
+    monkeypatch.setattr(store_module, "KEPT_VERSIONS", 2)
+    TableStore(spark, work_dir).replace("t", spark.createDataFrame([(0, "other writer")], KV))
+    store = TableStore(spark, work_dir)
+    store.publish("t", "expiry_test")
+    for k in range(1, 6):
+        store.replace("t", spark.createDataFrame([(k, "a")], KV))
+        store.append("t", spark.createDataFrame([(-k, "b")], KV))
+        if k == 4:
+            held = store.read("t")
+    assert rows(store.read("t")) == [(False, -5, "b"), (False, 5, "a")]
+    assert rows(held) == [(False, -4, "b"), (False, 4, "a")]
+    assert rows(spark.table("expiry_test.t")) == rows(store.read("t"))
+    left = {c.path for c in store.commits("t") if os.path.exists(c.path)}
+    assert left == {c.path for c in store.commits("t")[-4:]} | {store.commits("t")[0].path}
