@@ -2,10 +2,11 @@
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by
 pattern. Each of them is an entity whose mention tells something about a person.
-Other words can tell the same: if a term stands next to one entity far more often
-than in documents at large, reading the term reveals the entity. How strongly is
-the pointwise mutual information of the two as a share of what the entity itself
-tells. Terms from ``GENERALISE_AT`` on are replaced by a general label, and from
+Other words can tell the same: if a term stands in the texts with one entity far more
+often than in texts at large, reading the term reveals the entity, most of all where
+the entity itself is absent. How strongly is the pointwise mutual information of the
+two as a share of what the entity itself tells. Such terms are marked in every text.
+Terms from ``GENERALISE_AT`` on are replaced by a general label, and from
 ``REMOVE_AT`` on removed. Only DataFrame functions are used.
 """
 
@@ -19,8 +20,7 @@ from tenantscope.session import materialize
 
 GENERALISE_AT = 0.8
 REMOVE_AT = 0.95
-LEAST_CONTEXTS = 3  # a term must stand next to an entity in so many different contexts
-CONTEXT_CHARS = 80
+LEAST_TEXTS = 3  # a term and an entity must share so many different texts
 
 LOCAL = r"[A-Za-z0-9._%+-]"
 # Possessive forms match the same text as plain ones here, in linear time. A match of
@@ -33,7 +33,7 @@ PATTERNS = {
 }
 KINDS = (*PATTERNS, "term")
 UP_TO_255 = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
-TERM = r"(?<=[^\p{L}])\p{L}{3,}(?=[^\p{L}])"  # whole words; words cut by the context's edge are left out
+TERM = r"\p{L}{3,}+"
 SPAN = "array<struct<start:int,end:int,value:string>>"
 
 
@@ -74,48 +74,71 @@ def _of_kind(kind: str) -> Column:
 
 
 def _mentions(docs: DataFrame) -> DataFrame:
-    """One row per entity found, with the characters before and after it."""
+    """One row per entity found: where it stands, and its value in one spelling."""
     texts = docs.select("doc_id", whole_text(F.col("text")).alias("text"))
     spans = _with_spans(texts, "text", PATTERNS)
     every = F.concat(*[_of_kind(kind) for kind in PATTERNS])
-    one = spans.select("doc_id", "text", F.explode(every).alias("m")).select("doc_id", "text", "m.*")
-    first = F.greatest(F.col("start") - CONTEXT_CHARS, F.lit(0))
+    one = spans.select("doc_id", F.xxhash64("text").alias("text_key"), F.explode(every).alias("m")).select("doc_id", "text_key", "m.*")
     plain = F.when(F.col("kind") >= 2, F.regexp_replace("value", "[^0-9]", "")).otherwise(F.lower("value"))
-    return materialize(one.select(
-        "doc_id", F.xxhash64("text").alias("text_key"), "kind", "start", "end", plain.alias("entity"), first.alias("before_at"),
-        F.substring("text", first + 1, F.col("start") - first).alias("before"),
-        F.substring("text", F.col("end") + 1, F.lit(CONTEXT_CHARS)).alias("after")))
+    return materialize(one.select("doc_id", "text_key", "kind", "start", "end", plain.alias("entity")))
 
 
-def _neighbours(mentions: DataFrame) -> DataFrame:
-    """One row per term next to an entity: where it stands, and a key of the whole context."""
-    sides = F.array(F.struct(F.col("before_at").alias("at"), F.col("before").alias("near")), F.struct(F.col("end").alias("at"), F.col("after").alias("near")))
-    near = mentions.select("doc_id", "text_key", "entity", F.xxhash64("before", "after").alias("context"), F.explode(sides).alias("s"))
-    near = near.select("doc_id", "text_key", "entity", "context", "s.at", "s.near")
-    return _with_spans(near, "near", {"terms": TERM}).select("doc_id", "text_key", "entity", "context", "at", F.explode("terms").alias("t")).select(
-        "doc_id", "text_key", "entity", "context", F.lower("t.value").alias("term"), (F.col("at") + F.col("t.start")).alias("start"), (F.col("at") + F.col("t.end")).alias("end"))
+def _forms(text: Column) -> Column:
+    """The different words of a text as they are written there. Those inside e-mail addresses are part of the address."""
+    outside = F.when(F.contains(text, F.lit("@")), F.regexp_replace(text, PATTERNS["email"], " ")).otherwise(text)
+    return F.array_distinct(F.regexp_extract_all(outside, F.lit(TERM), F.lit(0)))
+
+
+def _different_texts(docs: DataFrame) -> DataFrame:
+    """Rows (``text_key``, ``text``), one for each different text. Only texts with copies are shuffled."""
+    text = whole_text(F.col("text"))
+    texts = docs.select(F.xxhash64(text).alias("text_key"), text.alias("text"))
+    rows = materialize(texts.groupBy("text_key").count())
+    copied = few_rows(rows.where("count > 1").select("text_key"))
+    single = texts.join(copied, "text_key", "left_anti")
+    return single.unionByName(texts.join(copied, "text_key", "left_semi").dropDuplicates(["text_key"]))
 
 
 def disclosing_terms(docs: DataFrame, mentions: DataFrame, least: float = GENERALISE_AT) -> DataFrame:
     """Pairs (``entity``, ``term``) with the ``strength`` with which the term reveals the entity, from ``least`` on.
 
-    The term's frequency is counted over all documents. Repeated contexts, as in
-    copies of a document, count once.
+    The term's frequency is counted over all documents; texts that a term and an entity share count once.
     """
-    together = _neighbours(mentions).select("entity", "term", "context").distinct().groupBy("entity", "term").agg(F.count("*").alias("n_both"))
-    together = together.where(F.col("n_both") >= LEAST_CONTEXTS)
-    entities = mentions.select("entity", F.xxhash64("before", "after").alias("context")).distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    wanted = few_rows(together.select("term").distinct())
-    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower(whole_text(F.col("text"))), F.lit(r"\p{L}{3,}"), F.lit(0)))).alias("term"))
+    texts = _different_texts(docs)
+    where = mentions.select("entity", "text_key").distinct()
+    entities = materialize(where.groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") >= LEAST_TEXTS))
+    # an entity in fewer texts cannot share enough of them with any term
+    holding = where.join(few_rows(entities.select("entity")), "entity").groupBy("text_key").agg(F.collect_list("entity").alias("entities"))
+    terms = F.array_distinct(F.transform(_forms(F.col("text")), F.lower))
+    together = texts.join(few_rows(holding), "text_key").select("entities", F.explode(terms).alias("term")).select(
+        F.explode("entities").alias("entity"), "term").groupBy("entity", "term").agg(F.count("*").alias("n_both"))
+    together = materialize(together.where(F.col("n_both") >= LEAST_TEXTS))
     # counted before the join, so that a frequent term is one row there
-    terms = words.groupBy("term").agg(F.count("*").alias("n_term")).join(wanted, "term")
-    n = float(docs.count())
-    shared = F.log(F.col("n_both") / F.col("n_entity") * F.lit(n) / F.col("n_term"))
-    own = F.log(F.lit(n) / F.col("n_entity"))
-    return together.join(entities, "entity").join(terms, "term").select(
+    counted = docs.select(whole_text(F.col("text")).alias("text")).select(F.explode(terms).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    counted = counted.join(few_rows(together.select("term").distinct()), "term")
+    n = F.lit(float(docs.count()))
+    shared = F.log(F.col("n_both") / F.col("n_entity") * n / F.col("n_term"))
+    own = F.log(n / F.col("n_entity"))
+    return together.join(entities, "entity").join(counted, "term").select(
         "entity", "term", F.when(own > 0, F.least(shared / own, F.lit(1.0))).otherwise(0.0).alias("strength")).where(F.col("strength") >= least)
 
 
+def _term_spans(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """Rows (``doc_id``, ``text_key``, ``start``, ``end``, ``strength``): every place of the ``terms`` in any text."""
+    texts = docs.select("doc_id", whole_text(F.col("text")).alias("text")).withColumn("text_key", F.xxhash64("text"))
+    terms = few_rows(terms.groupBy("term").agg(F.max("strength").alias("strength")))
+    forms = texts.select("doc_id", "text_key", F.explode(_forms(F.col("text"))).alias("form")).withColumn("term", F.lower("form"))
+    held = forms.join(terms, "term").groupBy("doc_id", "text_key").agg(F.collect_set("form").alias("forms"))
+    held = few_rows(held).withColumnsRenamed({"doc_id": "_doc_id", "text_key": "_text_key"})
+    found = texts.join(held, texts["doc_id"].eqNullSafe(F.col("_doc_id")) & (F.col("text_key") == F.col("_text_key")))
+    # an address is matched as a whole, so that words inside it are passed over
+    places = F.concat(F.lit(PATTERNS["email"] + r"|(?<!\p{L})(?:"), F.array_join("forms", "|"), F.lit(r")(?!\p{L})"))
+    found = found.select("doc_id", "text_key", "text", places.alias("places"))
+    spans = _spans(F.regexp_extract_all("text", F.col("places"), F.lit(0)), F.split("text", F.col("places"), -1))
+    each = found.select("doc_id", "text_key", F.explode(spans).alias("s")).where(~F.contains("s.value", F.lit("@")))
+    return each.select("doc_id", "text_key", "s.start", "s.end", F.lower("s.value").alias("term")).join(terms, "term").drop("term")
+
+
 def personal_spans(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``text_key`` and ``spans``, an array of (``kind``, ``start``, ``end``, ``strength``).
 
@@ -124,7 +147,7 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     empty and have no spans. Rows with equal ids and texts get equal spans.
     """
     mentions = _mentions(docs)
-    terms = _neighbours(mentions).join(disclosing_terms(docs, mentions), ["entity", "term"]).groupBy("doc_id", "text_key", "start", "end").agg(F.max("strength").alias("strength"))
+    terms = _term_spans(docs, disclosing_terms(docs, mentions))
     kinds = mentions.select("doc_id", "text_key", "kind", "start", "end", F.lit(1.0).alias("strength")).unionByName(
         terms.withColumn("kind", F.lit(KINDS.index("term"))))
     of_text = kinds.groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set(F.struct("kind", "start", "end", "strength"))).alias("spans"))
