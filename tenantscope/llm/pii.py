@@ -89,22 +89,22 @@ def _forms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(outside, F.lit(TERM), F.lit(0)))
 
 
-def _different_texts(docs: DataFrame) -> DataFrame:
-    """Rows (``text_key``, ``text``), one for each different text. Only texts with copies are shuffled."""
+def _different_texts(docs: DataFrame) -> tuple[DataFrame, int]:
+    """Rows (``text_key``, ``text``), one for each different text, and their number. Only texts with copies are shuffled."""
     text = whole_text(F.col("text"))
     texts = docs.select(F.xxhash64(text).alias("text_key"), text.alias("text"))
     rows = materialize(texts.groupBy("text_key").count())
     copied = few_rows(rows.where("count > 1").select("text_key"))
     single = texts.join(copied, "text_key", "left_anti")
-    return single.unionByName(texts.join(copied, "text_key", "left_semi").dropDuplicates(["text_key"]))
+    return single.unionByName(texts.join(copied, "text_key", "left_semi").dropDuplicates(["text_key"])), rows.count()
 
 
 def disclosing_terms(docs: DataFrame, mentions: DataFrame, least: float = GENERALISE_AT) -> DataFrame:
     """Pairs (``entity``, ``term``) with the ``strength`` with which the term reveals the entity, from ``least`` on.
 
-    The term's frequency is counted over all documents; texts that a term and an entity share count once.
+    All counts are of different texts, so copies of a document count once.
     """
-    texts = _different_texts(docs)
+    texts, n_texts = _different_texts(docs)
     where = mentions.select("entity", "text_key").distinct()
     entities = materialize(where.groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") >= LEAST_TEXTS))
     # an entity in fewer texts cannot share enough of them with any term
@@ -114,9 +114,9 @@ def disclosing_terms(docs: DataFrame, mentions: DataFrame, least: float = GENERA
         F.explode("entities").alias("entity"), "term").groupBy("entity", "term").agg(F.count("*").alias("n_both"))
     together = materialize(together.where(F.col("n_both") >= LEAST_TEXTS))
     # counted before the join, so that a frequent term is one row there
-    counted = docs.select(whole_text(F.col("text")).alias("text")).select(F.explode(terms).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    counted = texts.select(F.explode(terms).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
     counted = counted.join(few_rows(together.select("term").distinct()), "term")
-    n = F.lit(float(docs.count()))
+    n = F.lit(float(n_texts))
     shared = F.log(F.col("n_both") / F.col("n_entity") * n / F.col("n_term"))
     own = F.log(n / F.col("n_entity"))
     return together.join(entities, "entity").join(counted, "term").select(

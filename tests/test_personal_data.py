@@ -18,6 +18,12 @@ def test_disclosing_terms_are_marked_in_every_text(spark):
     assert [found[i] for i in range(5)] == [{"Kowalski"}, {"Kowalski"}, {"Kowalski"}, {"KOWALSKI"}, set()]
 
 
+def test_copies_do_not_hide_a_disclosing_term(spark):
+    texts = ["Kowalski jan@x.com", "from jan@x.com, Kowalski", "ask Kowalski or jan@x.com"] + ["ask Kowalski or jan@x.com"] * 300
+    found = marked(spark, texts + [f"{t} {i}" for i, t in enumerate(FILLER)])
+    assert all("Kowalski" in found[i] for i in range(len(texts)))
+
+
 def test_words_inside_an_address_are_not_marked_again(spark):
     texts = [f"Kowalski kowalski.jan@x.com {i}" for i in range(3)]
     docs = spark.createDataFrame(list(enumerate(texts + FILLER)), "doc_id long, text string")
