@@ -2,8 +2,10 @@
 
 Lines are sorted into a tree of fixed depth, as log parsers do: by their number of
 words, then by their first words, where words with digits count as variable. Within
-a leaf a word is constant at its place if it stands there in enough lines; other
-words are variable fields. Lines with the same constant words share a template. A
+a leaf a word is constant if it stands at its place in a large enough share of the
+lines; other words are variable fields. Lines with the same constant words share a
+template. A leaf may hold frequent and rare templates, so no single share suits all
+of them: shares from the whole leaf down are tried, each half the one before. A
 template mostly made of constants that occurs in many different texts is
 boilerplate, and its lines are dropped. Only DataFrame functions are used.
 """
@@ -33,23 +35,41 @@ def _lines(docs: DataFrame) -> DataFrame:
     return words.select("*", F.xxhash64(n, leading).alias("leaf"), F.xxhash64("words").alias("line_key"))
 
 
+def _templates(words: Column, constant_share: float) -> Column:
+    """The templates of a line, one for each share at which its constant words differ.
+
+    ``words`` holds a (``halvings``, ``fixed``) for each word: how often the leaf is halved until the
+    word is constant, null if it never is, and a key of the word at its place.
+    """
+    def template(halvings: Column) -> Column:
+        constant = F.filter(words, lambda w: w["halvings"] <= halvings)
+        return F.when(F.size(constant) >= F.size(words) * F.lit(constant_share), F.aggregate(
+            constant, F.lit(0).cast("long"), lambda key, w: key.bitwiseXOR(w["fixed"])))
+    tried = F.array_distinct(F.filter(F.transform(words, lambda w: w["halvings"]), lambda h: h.isNotNull()))
+    return F.array_distinct(F.filter(F.transform(tried, template), lambda t: t.isNotNull()))
+
+
 def recurring_lines(docs: DataFrame, least_texts: int = LEAST_TEXTS, constant_share: float = CONSTANT_SHARE) -> DataFrame:
     """Rows (``doc_id``, ``text_key``, ``line``): the lines, counted from 0, whose template occurs in ``least_texts`` different texts."""
     lines = _lines(docs)
     places = materialize(lines.select("doc_id", "text_key", "line", "leaf", "line_key"))
     leaves = places.select("leaf", "text_key").distinct().groupBy("leaf").count().where(F.col("count") >= least_texts)
+    leaves = few_rows(leaves.select("leaf"))
     # equal lines are merged before they are taken apart, so a very frequent one costs no more than others
-    merged = materialize(lines.join(few_rows(leaves.select("leaf")), "leaf").groupBy("leaf", "line_key").agg(
+    merged = materialize(lines.join(leaves, "leaf").groupBy("leaf", "line_key").agg(
         F.first("words").alias("words"), F.count("*").alias("n")))
+    sizes = merged.groupBy("leaf").agg(F.sum("n").alias("n_leaf"))
     words = merged.select("leaf", "line_key", "n", F.posexplode(F.split("words", " ")).alias("place", "word"))
     constant = words.where(F.col("word") != VARIABLE).groupBy("leaf", "place", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least_texts)
-    found = words.drop("n").join(constant.withColumn("fixed", F.xxhash64("place", "word")).drop("n"), ["leaf", "place", "word"], "left")
-    templates = found.groupBy("leaf", "line_key").agg(
-        F.coalesce(F.bit_xor("fixed"), F.lit(0)).alias("template"), (F.count("fixed") / F.count("*")).alias("share"))
-    of_lines = places.join(templates.where(F.col("share") >= constant_share).drop("share"), ["leaf", "line_key"])
-    of_lines = materialize(of_lines.select("doc_id", "text_key", "line", "leaf", "template"))
+    constant = constant.join(sizes, "leaf").select(
+        "leaf", "place", "word", F.ceil(F.log2(F.col("n_leaf") / F.col("n"))).cast("int").alias("halvings"), F.xxhash64("place", "word").alias("fixed"))
+    found = words.drop("n").join(constant, ["leaf", "place", "word"], "left")
+    of_line = found.groupBy("leaf", "line_key").agg(F.collect_list(F.struct("halvings", "fixed")).alias("found"))
+    templates = of_line.select("leaf", "line_key", F.explode(_templates(F.col("found"), constant_share)).alias("template"))
+    of_lines = places.join(templates, ["leaf", "line_key"]).select("doc_id", "text_key", "line", "leaf", "template")
+    of_lines = materialize(of_lines)
     common = of_lines.select("leaf", "template", "text_key").distinct().groupBy("leaf", "template").count().where(F.col("count") >= least_texts)
-    return of_lines.join(common.drop("count"), ["leaf", "template"]).select("doc_id", "text_key", "line")
+    return of_lines.join(common.drop("count"), ["leaf", "template"]).select("doc_id", "text_key", "line").distinct()
 
 
 def drop_recurring_lines(docs: DataFrame, least_texts: int = LEAST_TEXTS, constant_share: float = CONSTANT_SHARE) -> DataFrame:

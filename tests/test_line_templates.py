@@ -1,0 +1,27 @@
+"""Lines that recur across documents. All texts here are made up for the tests."""
+
+import pytest
+
+from tenantscope.llm.line_templates import drop_recurring_lines
+
+
+def kept(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.text for r in drop_recurring_lines(docs).orderBy("doc_id").collect()]
+
+
+def letters(i):
+    return chr(97 + i // 26 % 26) + chr(97 + i % 26)
+
+
+@pytest.mark.parametrize("n", [500, 5_000, 20_000])
+def test_a_template_is_found_at_any_size(spark, n):
+    line = "this page was written by {} for the readers of {} magazine"
+    texts = [line.format(letters(i % 100), letters(i // 100 * 7 % 100 + i % 7)) + f"\nown{i}" for i in range(n)]
+    assert kept(spark, texts) == [f"own{i}" for i in range(n)]
+
+
+def test_a_rare_template_is_found_beside_a_frequent_one(spark):
+    frequent = [f"this page was made with a tool of {letters(i % 100)}\nown{i}" for i in range(3_000)]
+    rare = [f"this page was seen by people who like x{letters(i)}\nown{i}" for i in range(20)]
+    assert all(t.startswith("own") for t in kept(spark, frequent + rare))
