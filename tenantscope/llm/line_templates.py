@@ -7,7 +7,8 @@ lines; other words are variable fields. Lines with the same constant words share
 template. A leaf may hold frequent and rare templates, so no single share suits all
 of them: shares from the whole leaf down are tried, each half the one before. A
 template mostly made of constants that occurs in many different texts is
-boilerplate, and its lines are dropped. Only DataFrame functions are used.
+boilerplate, and so is a line with digits that recurs as it is; their lines are
+dropped. Only DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -25,11 +26,15 @@ VARIABLE = "<*>"
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Rows (``doc_id``, ``text_key``, ``line``, ``words``, ``leaf``, ``line_key``) for the lines that have words."""
+    """Rows (``doc_id``, ``text_key``, ``line``, ``words``, ``exact``, ``leaf``, ``line_key``) for the lines that have words.
+
+    ``exact`` is a key of the line as it is; it differs from ``line_key`` where words with digits were made variable.
+    """
     text = whole_text(F.col("text"))
     each = docs.select("doc_id", F.xxhash64(text).alias("text_key"), F.posexplode(F.split(text, "\n")).alias("line", "body"))
     general = F.when(F.col("body").rlike("[0-9]"), F.regexp_replace("body", r"[^\s]*[0-9][^\s]*+", VARIABLE)).otherwise(F.col("body"))
-    words = each.select("doc_id", "text_key", "line", F.trim(F.regexp_replace(general, r"\s+", " ")).alias("words")).where("words <> ''")
+    exact = F.xxhash64(F.trim("body")).alias("exact")
+    words = each.select("doc_id", "text_key", "line", exact, F.trim(F.regexp_replace(general, r"\s+", " ")).alias("words")).where("words <> ''")
     leading = F.substring_index("words", " ", LEADING_WORDS)
     n = F.char_length("words") - F.char_length(F.replace("words", F.lit(" "))) + 1
     return words.select("*", F.xxhash64(n, leading).alias("leaf"), F.xxhash64("words").alias("line_key"))
@@ -50,9 +55,9 @@ def _templates(words: Column, constant_share: float) -> Column:
 
 
 def recurring_lines(docs: DataFrame, least_texts: int = LEAST_TEXTS, constant_share: float = CONSTANT_SHARE) -> DataFrame:
-    """Rows (``doc_id``, ``text_key``, ``line``): the lines, counted from 0, whose template occurs in ``least_texts`` different texts."""
+    """Rows (``doc_id``, ``text_key``, ``line``): the lines, counted from 0, that recur in ``least_texts`` different texts, as they are or by a template."""
     lines = _lines(docs)
-    places = materialize(lines.select("doc_id", "text_key", "line", "leaf", "line_key"))
+    places = materialize(lines.select("doc_id", "text_key", "line", "exact", "leaf", "line_key"))
     leaves = places.select("leaf", "text_key").distinct().groupBy("leaf").count().where(F.col("count") >= least_texts)
     leaves = few_rows(leaves.select("leaf"))
     # equal lines are merged before they are taken apart, so a very frequent one costs no more than others
@@ -67,7 +72,9 @@ def recurring_lines(docs: DataFrame, least_texts: int = LEAST_TEXTS, constant_sh
     of_line = found.groupBy("leaf", "line_key").agg(F.collect_list(F.struct("halvings", "fixed")).alias("found"))
     templates = of_line.select("leaf", "line_key", F.explode(_templates(F.col("found"), constant_share)).alias("template"))
     of_lines = places.join(templates, ["leaf", "line_key"]).select("doc_id", "text_key", "line", "leaf", "template")
-    of_lines = materialize(of_lines)
+    as_they_are = places.where(F.col("exact") != F.col("line_key")).join(leaves, "leaf", "left_semi").select(
+        "doc_id", "text_key", "line", "leaf", F.col("exact").alias("template"))
+    of_lines = materialize(of_lines.unionByName(as_they_are))
     common = of_lines.select("leaf", "template", "text_key").distinct().groupBy("leaf", "template").count().where(F.col("count") >= least_texts)
     return of_lines.join(common.drop("count"), ["leaf", "template"]).select("doc_id", "text_key", "line").distinct()
 

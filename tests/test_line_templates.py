@@ -25,3 +25,8 @@ def test_a_rare_template_is_found_beside_a_frequent_one(spark):
     frequent = [f"this page was made with a tool of {letters(i % 100)}\nown{i}" for i in range(3_000)]
     rare = [f"this page was seen by people who like x{letters(i)}\nown{i}" for i in range(20)]
     assert all(t.startswith("own") for t in kept(spark, frequent + rare))
+
+
+def test_a_line_with_many_digits_that_recurs_as_it_is_goes(spark):
+    texts = [f"Page 3 of 10\nCopyright 2020\n{i} of {i + 1}" for i in range(12)]
+    assert kept(spark, texts) == [f"{i} of {i + 1}" for i in range(12)]
