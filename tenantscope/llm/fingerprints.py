@@ -23,9 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SAMPLES = 128
-# Terms draw their random numbers from a table of this many rows. Two terms of
-# one text share a row so rarely that similarities move by less than the error.
-TABLE_ROWS = 1 << 16
+BLOCK = 1024  # terms whose random numbers are held at a time
 EMPTY = "0" * 4 * SAMPLES
 
 
@@ -33,12 +31,24 @@ class Sampler:
     """Fingerprints of texts; equal in every process."""
 
     def __init__(self) -> None:
-        draw = np.random.Generator(np.random.PCG64(20_011))
-        shape = (TABLE_ROWS, SAMPLES)
-        self._step = draw.gamma(2.0, 1.0, shape).astype(np.float32)
-        self._shift = draw.random(shape, np.float32)
-        self._log_scale = np.log(draw.gamma(2.0, 1.0, shape)).astype(np.float32)
-        self._once = self._log_scale - self._step * (1 - self._shift)  # the sample value of a weight of 1
+        self._seeds = np.random.Generator(np.random.PCG64(20_011)).integers(0, 1 << 64, (2, SAMPLES), np.uint64)
+
+    def _mixed(self, terms: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+        """64 random bits for each term and sample, from the whole hash of the term."""
+        x = terms[:, None] ^ seeds
+        x *= np.uint64(0xBF58476D1CE4E5B9)
+        x ^= x >> np.uint64(32)
+        x *= np.uint64(0x94D049BB133111EB)
+        x ^= x >> np.uint64(32)
+        return x
+
+    def _draw(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each term's step (gamma), shift (uniform) and logarithm of its scale (gamma), one column a sample."""
+        short = self._mixed(terms, self._seeds[0]).view("<u2").reshape(len(terms), SAMPLES, 4)
+        u = (short[:, :, :3].astype(np.float32) + np.float32(0.5)) * np.float32(2.0 ** -16)
+        long = self._mixed(terms, self._seeds[1]).view("<u4").reshape(len(terms), SAMPLES, 2)
+        v = (long.astype(np.float32) + np.float32(0.5)) * np.float32(2.0 ** -32 * (1 - 2.0 ** -23))  # below 1 also when rounded
+        return -np.log(u[:, :, 0] * u[:, :, 1]), u[:, :, 2], np.log(-np.log(v[:, :, 0] * v[:, :, 1]))
 
     def signature(self, text: str) -> np.ndarray | None:
         """One 16-bit number per sample, or None for a text without words."""
@@ -49,30 +59,21 @@ class Sampler:
         pairs = h * np.uint64(0x9E3779B97F4A7C15)
         pairs[1:] += h[:-1]
         pairs ^= pairs >> np.uint64(29)
-        rows, weights = np.unique((pairs * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(48), return_counts=True)
-        rows = rows.astype(np.int64)
-        single = rows[weights == 1]
-        rows, weights = rows[weights > 1], weights[weights > 1]
+        terms, weights = np.unique(pairs * np.uint64(0xBF58476D1CE4E5B9), return_counts=True)
+        logs = np.log(weights.astype(np.float32))[:, None]
         best = np.full(SAMPLES, np.inf, np.float32)
         kept = np.zeros(SAMPLES, np.int64)
-        every = np.arange(SAMPLES)
-        for first in range(0, len(single), 4096):
-            some = single[first:first + 4096]
-            values = self._once[some]
-            at = values.argmin(0)
-            least = values[at, every]
-            kept = np.where(least < best, some[at], kept)
-            best = np.minimum(best, least)
         level = np.zeros(SAMPLES, np.int64)
-        for first in range(0, len(rows), 4096):
-            some = rows[first:first + 4096]
-            step, shift = self._step[some], self._shift[some]
-            levels = np.floor(np.log(weights[first:first + 4096].astype(np.float32))[:, None] / step + shift)
-            values = self._log_scale[some] - step * (levels - shift + 1)
+        every = np.arange(SAMPLES)
+        for first in range(0, len(terms), BLOCK):
+            some = terms[first:first + BLOCK]
+            step, shift, log_scale = self._draw(some)
+            levels = np.floor(logs[first:first + BLOCK] / step + shift)
+            values = log_scale - step * (levels - shift + 1)
             at = values.argmin(0)
             least = values[at, every]
             nearer = least < best
-            kept = np.where(nearer, some[at], kept)
+            kept = np.where(nearer, (some[at] >> np.uint64(48)).astype(np.int64), kept)
             level = np.where(nearer, levels[at, every].astype(np.int64), level)
             best = np.minimum(best, least)
         return ((kept ^ (level * 0x9E37)) & 0xFFFF).astype(">u2")
@@ -82,7 +83,7 @@ _SAMPLER: list[Sampler] = []
 
 
 def sampler() -> Sampler:
-    """The one sampler of this process; its tables are made at first use."""
+    """The one sampler of this process, made at first use."""
     if not _SAMPLER:
         _SAMPLER.append(Sampler())
     return _SAMPLER[0]

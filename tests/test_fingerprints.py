@@ -1,0 +1,21 @@
+"""Fingerprints estimate how much two texts share. All texts here are made up for the tests."""
+
+import pytest
+
+from tenantscope.llm.fingerprints import likeness, sampler
+
+
+def test_long_texts_without_a_common_word_are_unlike():
+    a, b = (" ".join(f"{x}{i}" for i in range(100_000)) for x in "ab")
+    assert likeness(sampler().signature(a), sampler().signature(b)) < 0.03
+
+
+@pytest.mark.parametrize("shared", [0.2, 0.5, 0.8])
+@pytest.mark.parametrize("repeats", [1, 3])
+def test_likeness_is_near_the_true_similarity(shared, repeats):
+    n, found = 2_000, []
+    for k in range(10):
+        common = [f"c{k}-{i}" for i in range(int(n * shared))]
+        a, b = (common + [f"{x}{k}-{i}" for i in range(n - len(common))] for x in "ab")
+        found.append(likeness(*(sampler().signature(" ".join(t * repeats)) for t in (a, b))))
+    assert abs(sum(found) / len(found) - shared / (2 - shared)) < 0.05
