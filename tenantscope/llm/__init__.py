@@ -11,7 +11,10 @@ Each module holds one operator that takes and returns DataFrames:
 * ``mixing``           repeating documents to reach target source weights;
 * ``exact_dedup``      groups of equal texts;
 * ``near_dedup``       groups of texts with close SimHash fingerprints;
-* ``line_templates``   lines that repeat across documents, variable fields aside.
+* ``line_templates``   lines that repeat across documents, variable fields aside;
+* ``hard_negatives``   vectors of another label that are nearly as close as a positive;
+* ``importance``       drawing the documents that read most like a target collection;
+* ``secret_scan``      credentials, keys and tokens in texts.
 
 ``jobs`` applies them to a folder of tables.
 """

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantscope.llm import (
-    bpe, chat, exact_dedup, fingerprints, licenses, line_templates, mixing, near_dedup, pii, toxicity)
-
+    bpe, chat, exact_dedup, fingerprints, importance, licenses, line_templates, mixing, near_dedup, pii, secret_scan, toxicity)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -103,3 +102,20 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_boilerplate(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the lines that recur across documents."""
     return line_templates.drop_recurring_lines(_table(spark, root, "documents")).select("doc_id", "text", "dropped_lines")
+
+
+def documents_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's weight against the benchmark texts, and which documents are drawn for them."""
+    return importance.importance_ranks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def documents_with_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document holds credentials, keys or tokens."""
+    found = secret_scan.scan_secrets(_table(spark, root, "documents").select("doc_id", "text"))
+    plain = F.filter("secrets", lambda s: s["kind"].isin(*secret_scan.PLAIN))
+
+    def listed(secrets: F.Column) -> F.Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select(
+        "doc_id", *[F.size(F.filter("secrets", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in secret_scan.PLAIN],
+        _sha256(listed(plain)).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
