@@ -114,8 +114,11 @@ def documents_with_secrets(spark: SparkSession, root: str) -> DataFrame:
     found = secret_scan.scan_secrets(_table(spark, root, "documents").select("doc_id", "text"))
     plain = F.filter("secrets", lambda s: s["kind"].isin(*secret_scan.PLAIN))
 
+    def count(kind: str) -> F.Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+
     def listed(secrets: F.Column) -> F.Column:
         return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     return found.select(
-        "doc_id", *[F.size(F.filter("secrets", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in secret_scan.PLAIN],
+        "doc_id", *[count(kind).alias(f"n_{kind}") for kind in secret_scan.PLAIN],
         _sha256(listed(plain)).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
