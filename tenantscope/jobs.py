@@ -514,7 +514,7 @@ def published_usage_by_run(spark: SparkSession, root: str, caller: str = DEFAULT
     from tenantscope.sources.schemas import CLOSURE, LISTING, MANUAL_GRANTS, SYNCED_GRANTS
     e = inputs(spark, root)
     store = _store(spark, work_dir, "usage-by-run")
-    store.ensure(sync.TENANTS, LISTING)
+    store.ensure(sync.TENANTS, LISTING, in_parts=True)
     store.ensure(sync.SYNCED, SYNCED_GRANTS)
     store.replace("manual_grants", e.manual.select(*MANUAL_GRANTS.fieldNames()), MANUAL_GRANTS)
     store.replace("membership_closure", membership.membership_closure(e.members).select(*CLOSURE.fieldNames()), CLOSURE)

@@ -1,15 +1,14 @@
 """Written per-group copies of a restricted table, for readers kept off base tables.
 
 All groups are served by one scan: the fact table is joined once with the
-small ``(group, tenant, name)`` relation and written partitioned by group,
-and each group's table then commits its own partition as a new version, so
-every copy is replaced atomically and a group with no rows gets an empty one.
+small ``(group, tenant, name)`` relation and written partitioned by group.
+Each group's table then lies over its own partition, and is empty for a group
+with no rows.
 """
 
 from __future__ import annotations
 
 import re
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -52,18 +51,10 @@ def materialize_group_copies(store: TableStore, facts: DataFrame, grants: DataFr
     entitled = broadcast_if_small(group_entitlements(groups, grants, members, labels))
     out_cols = ["group_name", *columns]
     tagged = facts.join(entitled, "workspace_id").select("_g", *out_cols)
-    staged = f"{store.root}/_staged/{prefix}-{uuid.uuid4().hex}"
-    tagged.write.partitionBy("_g").parquet(staged)
-    written = store.spark.read.parquet(staged)
-    schema = written.select(*out_cols).schema
-    present = {int(m.group(1)) for f in written.inputFiles()
-               for m in [re.search(r"/_g=(\d+)/", f)] if m}
+    folder = store.path(prefix)
+    tagged.write.mode("overwrite").partitionBy("_g").parquet(folder)
     for i, group in enumerate(groups):
-        name = copy_table_name(prefix, group)
-        if i in present:
-            store.adopt(name, f"{staged}/_g={i}", schema)
-        else:
-            store.replace(name, store.spark.createDataFrame([], schema), schema)
+        store.lay_over(copy_table_name(prefix, group), f"{folder}/_g={i}", tagged.drop("_g").schema)
     copies = [store.read(copy_table_name(prefix, g)).select(*out_cols) for g in groups]
     out = copies[0]
     for c in copies[1:]:

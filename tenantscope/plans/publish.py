@@ -247,12 +247,12 @@ def usage_read_by_run(store: TableStore, source: str, listing: DataFrame, export
     store.ensure(READS, READS_SCHEMA, comment="What one user read after each sync run")
 
     def read(run_id: int) -> None:
-        if run_id in store.applied_runs(READS):
+        if not store.read(READS).where(F.col("run_id") == run_id).isEmpty():
             return
         with session_user(spark, user):
             seen = spark.table(view).groupBy("workspace_id", "workspace_name").agg(
                 F.count("*").alias("n_records"), F.sum("usage_quantity").alias("total_quantity"))
-            store.append(READS, seen.select(F.lit(run_id).cast("long").alias("run_id"), "*"), run_id=run_id)
+            store.append(READS, seen.select(F.lit(run_id).cast("long").alias("run_id"), "*"))
 
     sync_history(store, listing, export, after_run=read)
     return store.read(READS)

@@ -1,9 +1,9 @@
 """Syncing tenants and synced grants from the account service's exports.
 
 Two forms are offered. The replay jobs (:func:`sync_tenants`,
-:func:`sync_grants`, :func:`sync_history`) apply runs one at a time to a
-:class:`~tenantscope.sinks.store.TableStore`, one atomic commit per write,
-and resume at the first run not yet applied. The declarative functions
+:func:`sync_grants`, :func:`sync_history`) apply runs one at a time to the
+tables of a :class:`~tenantscope.sinks.store.TableStore` and resume at the
+first run not yet applied. The declarative functions
 (:func:`current_tenants`, :func:`current_synced_grants`) compute the same
 end state in one pass, for reports that only need the result.
 """
@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from tenantscope.functions.schema import require_schema
 from tenantscope.operators.merge import DuplicateKeyError, require_unique_keys
-from tenantscope.sinks.store import TableStore
+from tenantscope.sinks.store import TableStore, hashed
 from tenantscope.sources.assignments import (
     TOLERATED_ERROR, expand_assignments, resolve_principals, triage_responses)
 from tenantscope.sources.schemas import LISTING, SYNCED_GRANTS
@@ -32,6 +32,7 @@ SYNCED = "synced_grants"
 HISTORY = "sync_history"
 
 BLOCKING = ("failed", "missing")
+NAMED_BLOCKING = 20  # tenants named in a report or error
 
 HISTORY_SCHEMA = T.StructType([
     T.StructField(n, t, True) for n, t in [
@@ -127,15 +128,20 @@ def apply_tenant_run(store: TableStore, listing: DataFrame, run_id: int,
         require_unique_keys(batch, ["workspace_id"])
     except DuplicateKeyError as exc:
         raise DuplicateKeyError(f"run {run_id}: {exc}") from exc
-    store.upsert(name, batch, ["workspace_id"], run_id=run_id)
+    store.upsert(name, batch, ["workspace_id"], hashed("workspace_id"))
+
+
+def _last_tenant_run(store: TableStore, name: str = TENANTS) -> int | None:
+    """The last run applied to the tenant table; every run leaves its id on the tenants it lists."""
+    return store.read(name).agg(F.max("run_id")).first()[0]
 
 
 def sync_tenants(store: TableStore, listing: DataFrame, name: str = TENANTS) -> DataFrame:
     """Apply every run not yet applied, in run order; returns the tenant table."""
-    store.ensure(name, LISTING, comment="Tenants, upserted on workspace_id per sync run")
-    done = set(store.applied_runs(name))
+    store.ensure(name, LISTING, comment="Tenants, upserted on workspace_id per sync run", in_parts=True)
+    last = _last_tenant_run(store, name)
     for run_id in _runs(listing):
-        if run_id not in done:
+        if last is None or run_id > last:
             apply_tenant_run(store, listing, run_id, name)
     return store.read(name)
 
@@ -144,19 +150,17 @@ def sync_tenants(store: TableStore, listing: DataFrame, name: str = TENANTS) ->
 class GrantSyncReport:
     run_id: int
     committed: bool
-    skipped: list[int] = field(default_factory=list)
+    n_skipped: int = 0
     blocking: list[tuple[int, str]] = field(default_factory=list)
 
 
 def _triage_run(listing: DataFrame, export: DataFrame, run_id: int,
-                tolerated_error: str) -> tuple[list[int], list[tuple[int, str]]]:
+                tolerated_error: str) -> tuple[int, list[tuple[int, str]]]:
+    """How many tenants are skipped, and the first tenants that stop the run, with their status."""
     t = triage_responses(listing.where(F.col("run_id") == run_id),
                          export.where(F.col("run_id") == run_id), tolerated_error)
-    rows = t.where(F.col("status").isin("skipped", *BLOCKING)).select(
-        "workspace_id", "status").collect()
-    skipped = sorted(r.workspace_id for r in rows if r.status == "skipped")
-    blocking = sorted((r.workspace_id, r.status) for r in rows if r.status in BLOCKING)
-    return skipped, blocking
+    blocking = t.where(F.col("status").isin(*BLOCKING)).select("workspace_id", "status").orderBy("workspace_id")
+    return t.where("status = 'skipped'").count(), [tuple(r) for r in blocking.limit(NAMED_BLOCKING).collect()]
 
 
 def apply_grant_run(store: TableStore, listing: DataFrame, export: DataFrame, run_id: int,
@@ -166,13 +170,13 @@ def apply_grant_run(store: TableStore, listing: DataFrame, export: DataFrame, ru
     skipped, blocking = _triage_run(listing, export, run_id, tolerated_error)
     report = GrantSyncReport(run_id, False, skipped, blocking)
     if skipped:
-        log.info("run %s: %d tenants skipped (assignment APIs unavailable)", run_id, len(skipped))
+        log.info("run %s: %d tenants skipped (assignment APIs unavailable)", run_id, skipped)
     if blocking:
         return report
     rows = (resolved_grants_by_run(listing.where(F.col("run_id") == run_id),
                                    export.where(F.col("run_id") == run_id))
             .select(*SYNCED_GRANTS.fieldNames()).distinct())
-    store.replace(name, require_schema(rows, SYNCED_GRANTS), SYNCED_GRANTS, run_id=run_id)
+    store.replace(name, rows, SYNCED_GRANTS)
     report.committed = True
     return report
 
@@ -199,15 +203,15 @@ def sync_history(store: TableStore, listing: DataFrame, export: DataFrame,
     """
     spark = store.spark
     store.ensure(HISTORY, HISTORY_SCHEMA, comment="One row per applied sync run")
-    store.ensure(TENANTS, LISTING, comment="Tenants, upserted on workspace_id per sync run")
+    store.ensure(TENANTS, LISTING, comment="Tenants, upserted on workspace_id per sync run", in_parts=True)
     store.ensure(SYNCED, SYNCED_GRANTS, comment="Synced grants of the last complete sync run")
     status = {r.run_id: r for r in run_status(listing, export, tolerated_error).collect()}
-    recorded = set(store.applied_runs(HISTORY))
-    tenant_runs = set(store.applied_runs(TENANTS))
+    recorded = {r.run_id: r.grants_committed for r in store.read(HISTORY).select("run_id", "grants_committed").collect()}
+    last = _last_tenant_run(store)
     for run_id in _runs(listing):
         if run_id in recorded:
             continue
-        if run_id not in tenant_runs:
+        if last is None or run_id > last:
             apply_tenant_run(store, listing, run_id)
         s = status[run_id]
         committed = False
@@ -216,11 +220,11 @@ def sync_history(store: TableStore, listing: DataFrame, export: DataFrame,
                                         tolerated_error=tolerated_error).committed
         # counted from the listing, as the table may already hold later runs
         ever_listed = listing.where(F.col("run_id") <= run_id).select("workspace_id").distinct().count()
-        any_grants = any(c.run_id is not None for c in store.commits(SYNCED))
-        grant_rows = store.read(SYNCED).count() if any_grants else None
+        recorded[run_id] = committed
+        grant_rows = store.read(SYNCED).count() if any(recorded.values()) else None
         row = (run_id, s.n_listed, s.n_ok, s.n_empty, s.n_skipped, s.n_failed, s.n_missing,
                ever_listed, committed, grant_rows)
         if after_run:
             after_run(run_id)
-        store.append(HISTORY, spark.createDataFrame([row], HISTORY_SCHEMA), run_id=run_id)
+        store.append(HISTORY, spark.createDataFrame([row], HISTORY_SCHEMA))
     return store.read(HISTORY)

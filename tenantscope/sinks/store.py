@@ -1,217 +1,137 @@
-"""A versioned table store on any Hadoop-compatible file system.
-
-Each table lives in ``<root>/<name>/``. A write goes to a fresh version
-folder, and only after Spark has committed it is a one-row record appended
-to ``<root>/<name>/_commits``. Readers take the newest committed version, so
-a failed or interrupted write leaves the previous content in place, and no
-plan ever overwrites a folder it reads. Appends are versions that add to the
-previous ones; replacements start a new base. One writer per table. A store
-object keeps the last ``KEPT_VERSIONS`` bases it wrote, with what was appended
-to them, and removes older versions of its own; it never removes others'.
-
-Commit records also carry the sync run a version applied, which lets
-replays resume at the first run not yet applied.
+"""The library's own tables: ordinary Parquet tables of the session's catalog, kept in one folder.
+
+All writes go through Spark's writer. Tables that are updated in place are split into
+partitions by their key; an update then overwrites only the partitions it touches, and
+Spark replaces those when the whole write has succeeded. Other tables are replaced as a
+whole, from rows computed beforehand, so a failing computation leaves them as they were.
+One writer per table.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
 import hashlib
-import json
-import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tenantscope.functions.schema import require_schema
-from tenantscope.operators.merge import merge_rows
+from tenantscope.operators.merge import merge_rows, require_unique_keys
+from tenantscope.session import materialize
+
+PART = "part"  # the partition column, which readers of a table do not see
 
-COMMIT_SCHEMA = T.StructType([
-    T.StructField("version", T.LongType()),
-    T.StructField("mode", T.StringType()),
-    T.StructField("path", T.StringType()),
-    T.StructField("schema_json", T.StringType()),
-    T.StructField("comment", T.StringType()),
-    T.StructField("run_id", T.LongType()),
-    T.StructField("committed_at", T.TimestampType()),
-])
 
-# How many replacements a DataFrame read from a table outlives.
-KEPT_VERSIONS = 10
+def hashed(*keys: str, parts: int = 16) -> Column:
+    """Rows split evenly by ``keys``, for tables whose updates may touch any key."""
+    return F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("string")
 
-# Databases in which this process has published a table, by the table's root and name.
-PUBLISHED: dict[tuple[str, str], set[str]] = {}
+
+def by_day(time: str) -> Column:
+    """Rows split by day, for tables whose updates touch few days."""
+    return F.date_format(time, "yyyy-MM-dd")
 
 
 class TableStore:
+    """The tables in the folder ``root``; every object for one folder sees the same tables."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._log: dict[str, list] = {}
-        self._written: set[str] = set()  # version folders that this object wrote and still keeps
-
-    # -- commit log -------------------------------------------------------
-    def _commits_path(self, name: str) -> str:
-        return f"{self.root}/{name}/_commits"
-
-    def commits(self, name: str) -> list:
-        """Commit records of ``name``, oldest first (a handful of rows per table).
-
-        The log is read once per store object and then kept up to date by
-        this object's own commits.
-        """
-        if name in self._log:
-            return list(self._log[name])
-        try:
-            df = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commits_path(name))
-            rows = sorted(df.collect(), key=lambda r: r.version)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                rows = []
-            else:
-                raise
-        self._log[name] = rows
-        return list(rows)
+        self.database = "tables_" + hashlib.sha256(self.root.encode()).hexdigest()[:16]
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote(self.database)}")
 
-    def exists(self, name: str) -> bool:
-        return bool(self.commits(name))
-
-    def applied_runs(self, name: str) -> list[int]:
-        return [r.run_id for r in self.commits(name) if r.run_id is not None]
-
-    def _commit(self, name: str, mode: str, path: str, schema: T.StructType,
-                comment: str | None, run_id: int | None, previous: list) -> None:
-        version = (previous[-1].version + 1) if previous else 0
-        if comment is None and previous:
-            comment = previous[-1].comment
-        row = (version, mode, path, schema.json(), comment, run_id,
-               _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))
-        record = self.spark.createDataFrame([row], COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("append").parquet(self._commits_path(name))
-        self._log[name] = previous + [T.Row(**dict(zip(COMMIT_SCHEMA.fieldNames(), row)))]
-        for database in sorted(PUBLISHED.get((self.root, name), ())):
-            self.publish(name, database)
+    def path(self, name: str) -> str:
+        return f"{self.root}/{name}"
 
-    # -- reads ------------------------------------------------------------
-    def schema(self, name: str) -> T.StructType:
-        commits = self.commits(name)
-        if not commits:
-            raise KeyError(f"table {name!r} does not exist in {self.root}")
-        return T.StructType.fromJson(json.loads(commits[-1].schema_json))
+    def table(self, name: str) -> str:
+        """The table's full name, for SQL."""
+        return f"{quote(self.database)}.{quote(name)}"
 
-    def comment(self, name: str) -> str | None:
-        commits = self.commits(name)
-        return commits[-1].comment if commits else None
-
-    def live_paths(self, name: str) -> list[str]:
-        commits = self.commits(name)
-        if not commits:
-            raise KeyError(f"table {name!r} does not exist in {self.root}")
-        start = max(i for i, c in enumerate(commits) if c.mode == "replace")
-        return [c.path for c in commits[start:]]
+    def exists(self, name: str) -> bool:
+        """Whether the table is there; one written by an earlier session is entered in this session's catalog."""
+        if self.spark.catalog.tableExists(self.table(name)):
+            return True
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        if not folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(folder):
+            return False
+        self.spark.catalog.createTable(self.table(name), path=self.path(name), source="parquet")
+        if self._in_parts(name):
+            self.spark.catalog.recoverPartitions(self.table(name))
+        return True
 
-    def read(self, name: str) -> DataFrame:
-        schema = self.schema(name)
-        return self.spark.read.schema(schema).parquet(*self.live_paths(name))
+    def _in_parts(self, name: str) -> bool:
+        return PART in self.spark.table(self.table(name)).columns
 
-    # -- writes -----------------------------------------------------------
-    def _write_version(self, name: str, df: DataFrame) -> str:
-        path = f"{self.root}/{name}/v-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(path)
-        self._written.add(path)
-        return path
-
-    def _expire(self, name: str) -> None:
-        """Remove the versions that this object wrote before the last ``KEPT_VERSIONS`` bases."""
-        commits = self.commits(name)
-        bases = [i for i, c in enumerate(commits) if c.mode == "replace"]
-        if len(bases) <= KEPT_VERSIONS:
-            return
-        kept = {c.path for c in commits[bases[-KEPT_VERSIONS]:]}
-        for old in [c.path for c in commits[:bases[-KEPT_VERSIONS]] if c.path in self._written - kept]:
-            for database in PUBLISHED.get((self.root, name), ()):
-                self.spark.sql(f"DROP TABLE IF EXISTS {quote(database)}.{quote(_part(name, old))}")
-            folder = self.spark._jvm.org.apache.hadoop.fs.Path(old)
-            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
-            self._written.discard(old)
-
-    def ensure(self, name: str, schema: T.StructType, comment: str | None = None) -> bool:
+    def ensure(self, name: str, schema: T.StructType, comment: str | None = None, in_parts: bool = False) -> bool:
         """Create ``name`` empty with ``schema`` if absent; True when created."""
         if self.exists(name):
             return False
-        empty = self.spark.createDataFrame([], schema)
-        path = self._write_version(name, empty)
-        self._commit(name, "replace", path, schema, comment, None, [])
+        columns = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+        parts = f", {quote(PART)} string) USING parquet PARTITIONED BY ({quote(PART)})" if in_parts else ") USING parquet"
+        note = f" COMMENT {literal(comment)}" if comment else ""
+        self.spark.sql(f"CREATE TABLE {self.table(name)} ({columns}{parts} LOCATION {literal(self.path(name))}{note}")
         return True
 
-    def replace(self, name: str, df: DataFrame, schema: T.StructType | None = None,
-                run_id: int | None = None, comment: str | None = None) -> None:
-        """Atomically replace the whole table with ``df`` (checked against ``schema``)."""
-        previous = self.commits(name)
-        if schema is None:
-            schema = self.schema(name) if previous else df.schema
-        require_schema(df, schema)
-        path = self._write_version(name, df)
-        self._commit(name, "replace", path, schema, comment, run_id, previous)
-        self._expire(name)
-
-    def adopt(self, name: str, path: str, schema: T.StructType, run_id: int | None = None) -> None:
-        """Commit an already written Parquet folder as the table's new content."""
-        previous = self.commits(name)
-        self._commit(name, "replace", path, schema, None, run_id, previous)
-
-    def append(self, name: str, df: DataFrame, run_id: int | None = None) -> None:
-        """Add ``df``'s rows as a new version; earlier rows are kept."""
-        previous = self.commits(name)
-        schema = self.schema(name)
-        require_schema(df, schema)
-        path = self._write_version(name, df)
-        self._commit(name, "append", path, schema, None, run_id, previous)
-
-    def upsert(self, name: str, source: DataFrame, keys: Sequence[str],
-               run_id: int | None = None) -> None:
-        """Upsert ``source`` on ``keys`` as one new version (see ``merge_rows``)."""
-        schema = self.schema(name)
-        require_schema(source, schema)
-        merged = merge_rows(self.read(name), source, keys)
-        self.replace(name, merged, schema, run_id=run_id)
+    def comment(self, name: str) -> str | None:
+        return self.spark.catalog.getTable(self.table(name)).description if self.exists(name) else None
+
+    # -- reads ------------------------------------------------------------
+    def read(self, name: str) -> DataFrame:
+        if not self.exists(name):
+            raise KeyError(f"table {name!r} does not exist in {self.root}")
+        return self.spark.table(self.table(name)).drop(PART)
+
+    def read_parts(self, name: str, like: DataFrame, part: Column) -> DataFrame:
+        """The rows in those partitions into which any row of ``like`` falls."""
+        touched = [r[0] for r in like.select(part.alias(PART)).distinct().collect()]
+        return self.spark.table(self.table(name)).where(F.col(PART).isin(touched)).drop(PART)
+
+    # -- writes -----------------------------------------------------------
+    def replace(self, name: str, df: DataFrame, schema: T.StructType | None = None, comment: str | None = None) -> None:
+        """Replace the whole table with ``df``, checked against ``schema``; create it if absent."""
+        require_schema(df, schema or (self.read(name).schema if self.exists(name) else df.schema))
+        rows = materialize(df)
+        self.ensure(name, schema or df.schema, comment)
+        rows.write.insertInto(self.table(name), overwrite=True)
+
+    def append(self, name: str, df: DataFrame) -> None:
+        """Add ``df``'s rows; earlier rows are kept."""
+        require_schema(df, self.read(name).schema).write.insertInto(self.table(name))
+
+    def replace_parts(self, name: str, df: DataFrame, part: Column) -> None:
+        """Replace the partitions into which rows of ``df`` fall; ``df`` may read the table itself."""
+        rows = require_schema(df, self.read(name).schema).withColumn(PART, part)
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(self.path(name)))
+        self.spark.catalog.recoverPartitions(self.table(name))
+        self.spark.catalog.refreshTable(self.table(name))
+
+    def upsert(self, name: str, source: DataFrame, keys: Sequence[str], part: Column) -> None:
+        """Upsert ``source`` on ``keys`` (see ``merge_rows``); ``part`` must follow from the keys."""
+        rows = materialize(require_schema(source, self.read(name).schema))
+        require_unique_keys(rows, keys)
+        self.replace_parts(name, merge_rows(self.read_parts(name, rows, part), rows, keys, check_keys=False), part)
 
     # -- catalog ----------------------------------------------------------
+    def lay_over(self, name: str, path: str, schema: T.StructType) -> None:
+        """Make ``name`` the table of the Parquet files in ``path``; it is empty while there are none."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.table(name)}")  # only the entry: the files of such tables stay
+        self.spark.catalog.createTable(self.table(name), path=path, source="parquet", schema=schema)
+
     def publish(self, name: str, database: str) -> str:
-        """Expose the current version as ```database`.`name```: a catalog table
-        over the version folder, and a stable view on it that is repointed on
-        every publish, so views built on it follow new versions. Later commits of
-        this process, by any store object, publish the table again by themselves."""
-        spark = self.spark
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote(database)}")
-        PUBLISHED.setdefault((self.root, name), set()).add(database)
-        commits = self.commits(name)
-        schema = self.schema(name)
-        parts = []
-        for path in self.live_paths(name):
-            part = _part(name, path)
-            if not spark.catalog.tableExists(f"{database}.{part}"):
-                spark.catalog.createTable(f"{database}.{part}", path=path, source="parquet",
-                                          schema=schema, description=commits[-1].comment or "")
-            parts.append(f"SELECT * FROM {quote(database)}.{quote(part)}")
-        body = " UNION ALL ".join(parts)
-        spark.sql(f"CREATE OR REPLACE VIEW {quote(database)}.{quote(name)} AS {body}")
+        """Show the table as ```database`.`name```, a view that follows every later write."""
+        columns = ", ".join(map(quote, self.read(name).columns))
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote(database)}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {quote(database)}.{quote(name)} AS SELECT {columns} FROM {self.table(name)}")
         return f"{database}.{name}"
 
 
-def _part(name: str, path: str) -> str:
-    """The catalog table over one version folder."""
-    return f"{name}__{hashlib.sha1(path.encode()).hexdigest()[:12]}"
-
-
 def quote(identifier: str) -> str:
     """Quote one SQL identifier with backticks."""
     return "`" + identifier.replace("`", "``") + "`"
 
 
-def stage_view(df: DataFrame, name: str) -> DataFrame:
-    """Name ``df`` for SQL in this session (a temporary view) and return it."""
-    df.createOrReplaceTempView(name)
-    return df
+def literal(text: str) -> str:
+    """Quote one SQL string."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tenantscope.operators.access import restrict
-from tenantscope.sinks.store import TableStore
+from tenantscope.sinks.store import TableStore, by_day, hashed
 from tenantscope.sources.schemas import LISTING
 
 
@@ -72,16 +72,19 @@ def upsert_latest_values(store: TableStore, name: str, keys: list[str]):
     """A ``foreachBatch`` function writing update-mode aggregates into ``name``.
 
     Each batch carries the full current value of the keys it touches, so the
-    write replaces those keys (null keys compare equal) as one commit. A batch
-    replayed after a crash is written again with the same result. The batch is
-    kept while it is written, as its stateful plan must run only once.
+    write replaces those keys (null keys compare equal). Only the days of the
+    batch are read and written. A batch replayed after a crash is written again
+    with the same result. The batch is kept while it is written, as its stateful
+    plan must run only once.
     """
+    day = by_day("window_start")
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        current = store.read(name)
-        b = batch.select(*current.columns).persist()
+        b = batch.select(*store.read(name).columns).persist()
         try:
+            current = store.read_parts(name, b, day)
             kept = current.join(b.select(*keys), _null_safe_keys(current, b, keys), "left_anti")
-            store.replace(name, kept.unionByName(b), current.schema, run_id=batch_id)
+            store.replace_parts(name, kept.unionByName(b), day)
         finally:
             b.unpersist()
     return write
@@ -101,7 +104,7 @@ def stream_usage_rollup(spark: SparkSession, source: str, schema: T.StructType,
     No watermark: records arriving out of time order still update their
     hour, at the cost of keeping one state row per (name, hour).
     """
-    store.ensure(name, ROLLUP_SCHEMA, comment="Hourly visible usage per tenant name")
+    store.ensure(name, ROLLUP_SCHEMA, comment="Hourly visible usage per tenant name", in_parts=True)
     rows = restrict(file_stream(spark, source, schema), entitled)
     agg = (rows.groupBy("workspace_name", F.window("usage_start_time", "1 hour").start.alias("window_start"))
            .agg(F.count(F.lit(1)).alias("n_records"),
@@ -128,7 +131,7 @@ def stream_audit_counts(spark: SparkSession, source: str, schema: T.StructType,
     ``"2 days"`` the dedupe state is bounded by a watermark on ``ingested_at``;
     only choose one when redeliveries are known to arrive within it.
     """
-    store.ensure(name, COUNTS_SCHEMA, comment="Hourly deduplicated audit counts per tenant id")
+    store.ensure(name, COUNTS_SCHEMA, comment="Hourly deduplicated audit counts per tenant id", in_parts=True)
     events = file_stream(spark, source, schema)
     if dedupe_horizon:
         events = events.withWatermark("ingested_at", dedupe_horizon).dropDuplicatesWithinWatermark(["event_id"])
@@ -155,20 +158,23 @@ def upsert_newer_tenants(store: TableStore, name: str):
         rows = batch.select(*[F.col(f.name).cast(f.dataType) for f in LISTING.fields]).distinct()
         latest = (rows.groupBy("workspace_id")
                   .agg(F.max_by(F.struct(*rows.columns), F.col("run_id")).alias("_r")).select("_r.*"))
-        current = store.read(name)
+        latest = latest.persist()
+        part = hashed("workspace_id")
+        current = store.read_parts(name, latest, part)
         old = current.select("workspace_id", F.col("run_id").alias("_old_run"))
         incoming = (latest.join(old, "workspace_id", "left")
                     .where(F.col("_old_run").isNull() | (F.col("run_id") >= F.col("_old_run")))
                     .select(*current.columns))
         kept = current.join(incoming.select("workspace_id"), "workspace_id", "left_anti")
-        store.replace(name, kept.unionByName(incoming), LISTING, run_id=batch_id)
+        store.replace_parts(name, kept.unionByName(incoming), part)
+        latest.unpersist()
     return write
 
 
 def stream_tenant_upserts(spark: SparkSession, source: str, store: TableStore, name: str,
                           checkpoint: str, max_files_per_trigger: int | None = None,
                           available_now: bool = True) -> StreamingQuery:
-    store.ensure(name, LISTING, comment="Tenants, upserted on workspace_id from the listing stream")
+    store.ensure(name, LISTING, comment="Tenants, upserted on workspace_id from the listing stream", in_parts=True)
     rows = file_stream(spark, source, LISTING, max_files_per_trigger)
     writer = (rows.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(upsert_newer_tenants(store, name)))

@@ -1,14 +1,13 @@
-"""Upsert semantics and the versioned store's atomic writes."""
+"""Upsert semantics and the store's writes."""
 
-import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tenantscope.functions.schema import SchemaMismatchError
 from tenantscope.operators.merge import DuplicateKeyError, merge_rows
-from tenantscope.sinks import store as store_module
-from tenantscope.sinks.store import TableStore
+from tenantscope.sinks.store import TableStore, hashed
 
 KV = "k bigint, v string"
 
@@ -27,24 +26,26 @@ def test_upsert_replaces_matches_and_keeps_null_keys(spark):
 def test_duplicate_source_key_raises_and_store_keeps_rows(spark, work_dir):
     store = TableStore(spark, work_dir)
     target = spark.createDataFrame([(1, "a"), (2, "b")], KV)
-    store.replace("t", target, target.schema)
+    store.ensure("t", target.schema, in_parts=True)
+    store.upsert("t", target, ["k"], hashed("k"))
     bad = spark.createDataFrame([(2, "B"), (2, "X")], KV)
     with pytest.raises(DuplicateKeyError):
-        store.upsert("t", bad, ["k"])
+        store.upsert("t", bad, ["k"], hashed("k"))
     assert rows(store.read("t")) == rows(target)
 
 
 def test_upsert_is_idempotent(spark, work_dir):
     store = TableStore(spark, work_dir)
-    store.replace("t", spark.createDataFrame([(1, "a")], KV))
+    store.ensure("t", spark.createDataFrame([], KV).schema, in_parts=True)
+    store.upsert("t", spark.createDataFrame([(1, "a")], KV), ["k"], hashed("k"))
     source = spark.createDataFrame([(1, "A"), (5, "e")], KV)
-    store.upsert("t", source, ["k"])
+    store.upsert("t", source, ["k"], hashed("k"))
     once = rows(store.read("t"))
-    store.upsert("t", source, ["k"])
+    store.upsert("t", source, ["k"], hashed("k"))
     assert rows(store.read("t")) == once == rows(spark.createDataFrame([(1, "A"), (5, "e")], KV))
 
 
-def test_failed_write_leaves_previous_version(spark, work_dir):
+def test_failed_write_leaves_the_table(spark, work_dir):
     store = TableStore(spark, work_dir)
     store.replace("t", spark.createDataFrame([(1, "a")], KV))
     failing = spark.createDataFrame([(2, "b")], KV).withColumn(
@@ -52,7 +53,6 @@ def test_failed_write_leaves_previous_version(spark, work_dir):
     with pytest.raises(Exception):
         store.replace("t", failing)
     assert rows(store.read("t")) == [(False, 1, "a")]
-    assert [c.version for c in TableStore(spark, work_dir).commits("t")] == [0]
 
 
 def test_schema_check_ignores_nullability_only(spark, work_dir):
@@ -75,18 +75,32 @@ def test_appends_accumulate_and_replace_starts_over(spark, work_dir):
     assert rows(store.read("t")) == [(False, 3, "c")]
 
 
-def test_old_versions_go_but_only_those_the_store_wrote(spark, work_dir, monkeypatch):
-    monkeypatch.setattr(store_module, "KEPT_VERSIONS", 2)
-    TableStore(spark, work_dir).replace("t", spark.createDataFrame([(0, "other writer")], KV))
+
+def files(folder):
+    return {str(f): f.stat().st_mtime_ns for f in Path(folder).rglob("*.parquet")}
+
+
+def test_an_upsert_writes_only_what_it_touches(spark, work_dir):
+    store = TableStore(spark, work_dir)
+    store.ensure("t", spark.createDataFrame([], KV).schema, in_parts=True)
+    store.upsert("t", spark.range(200).selectExpr("id AS k", "'old' AS v"), ["k"], hashed("k"))
+    store.publish("t", "upsert_test")
+    before = files(work_dir)
+    TableStore(spark, work_dir).upsert("t", spark.createDataFrame([(7, "new")], KV), ["k"], hashed("k"))
+    gone = set(before) - set(files(work_dir))
+    assert len({f.rsplit("/", 2)[1] for f in gone}) == 1 and len(before) > 8
+    for table in (store.read("t"), spark.table("upsert_test.t")):
+        assert table.columns == ["k", "v"] and table.count() == 200 and [r.k for r in table.where("v = 'new'").collect()] == [7]
+
+
+def test_a_new_session_finds_the_tables(spark, work_dir):
     store = TableStore(spark, work_dir)
-    store.publish("t", "expiry_test")
-    for k in range(1, 6):
-        store.replace("t", spark.createDataFrame([(k, "a")], KV))
-        store.append("t", spark.createDataFrame([(-k, "b")], KV))
-        if k == 4:
-            held = store.read("t")
-    assert rows(store.read("t")) == [(False, -5, "b"), (False, 5, "a")]
-    assert rows(held) == [(False, -4, "b"), (False, 4, "a")]
-    assert rows(spark.table("expiry_test.t")) == rows(store.read("t"))
-    left = {c.path for c in store.commits("t") if os.path.exists(c.path)}
-    assert left == {c.path for c in store.commits("t")[-4:]} | {store.commits("t")[0].path}
+    store.replace("whole", spark.createDataFrame([(1, "a")], KV))
+    store.ensure("parts", spark.createDataFrame([], KV).schema, in_parts=True)
+    store.upsert("parts", spark.createDataFrame([(1, "a"), (2, "b")], KV), ["k"], hashed("k"))
+    for name in ("whole", "parts"):  # only the catalog entries go, as when a session ends
+        spark.sql(f"DROP TABLE {store.table(name)}")
+    again = TableStore(spark, work_dir)
+    assert rows(again.read("whole")) == [(False, 1, "a")] and again.read("parts").count() == 2
+    again.upsert("parts", spark.createDataFrame([(2, "B")], KV), ["k"], hashed("k"))
+    assert rows(again.read("parts")) == [(False, 1, "a"), (False, 2, "B")]

@@ -72,14 +72,13 @@ def test_sync_tenants_resumes_and_matches_one_pass(spark, work_dir):
     lst = listing(spark, [(1, 1, "a", "RUNNING"), (2, 1, "b", "RUNNING"), (2, 1, "b", "RUNNING"),
                           (1, 2, "a2", "FAILED"), (3, 3, "c", "RUNNING")])
     store = TableStore(spark, work_dir)
-    store.ensure(sync.TENANTS, LISTING)
+    store.ensure(sync.TENANTS, LISTING, in_parts=True)
     sync.apply_tenant_run(store, lst, 1)
     resumed = sync.sync_tenants(TableStore(spark, work_dir), lst)   # a new process resumes at run 2
     expected = sorted(tuple(r) for r in sync.current_tenants(lst).collect())
     assert sorted(tuple(r) for r in resumed.collect()) == expected
-    commits = len(TableStore(spark, work_dir).commits(sync.TENANTS))
-    sync.sync_tenants(TableStore(spark, work_dir), lst)             # nothing left to apply
-    assert len(TableStore(spark, work_dir).commits(sync.TENANTS)) == commits
+    files = sorted(resumed.inputFiles())
+    assert sorted(sync.sync_tenants(TableStore(spark, work_dir), lst).inputFiles()) == files  # nothing left to apply
 
 
 def test_conflicting_rows_in_one_run_fail_before_writing(spark, work_dir):
