@@ -406,6 +406,13 @@ def resolve_membership(spark: SparkSession, root: str, work_dir: str | None = No
     return store.read("membership_closure")
 
 
+def membership_closure_upkeep(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Keep the stored membership closure current from one sync run to the next; every change made to it."""
+    from tenantscope.plans import closure_upkeep
+    return closure_upkeep.follow_runs(_store(spark, work_dir, "closure-upkeep"), read_table(spark, root, "workspaces"),
+                                      read_table(spark, root, "membership_periods"))
+
+
 def materialize_group_copies(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """One written copy per account-wide group of the usage rows it may see."""
     from tenantscope.plans import copies

@@ -35,7 +35,7 @@ def principal_names(members: DataFrame) -> DataFrame:
             .where(F.col("principal").isNotNull()).distinct())
 
 
-def _closure(seeds: DataFrame, edges: DataFrame) -> DataFrame:
+def search_groups(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """Breadth-first closure from ``seeds(principal, identity_name, depth=0)``.
 
     Every level is checkpointed and measured by the same job, so the next
@@ -88,7 +88,7 @@ def membership_closure(members: DataFrame, principals: DataFrame | None = None)
     groups = edges.select(F.col("group_name").alias("principal")).distinct()
     nested = edges.join(groups.withColumnRenamed("principal", "member"), "member", "left_semi")
     itself = F.col("principal").alias("identity_name"), F.lit(0).alias("depth")
-    of_groups = reusable(_closure(groups.select("principal", *itself), nested))
+    of_groups = reusable(search_groups(groups.select("principal", *itself), nested))
 
     names = principal_names(members) if principals is None else principals.select("principal").distinct()
     names = reusable(names)
@@ -133,7 +133,7 @@ def _caller_closure(spark, edges: DataFrame, caller: str) -> DataFrame:
     seeds = spark.range(1).select(F.lit(caller).alias("principal"),
                                   F.lit(caller).alias("identity_name"),
                                   F.lit(0).alias("depth"))
-    return _closure(seeds, edges).select("identity_name", "depth")
+    return search_groups(seeds, edges).select("identity_name", "depth")
 
 
 def membership_paths(members: DataFrame, identities: DataFrame) -> DataFrame:

@@ -100,12 +100,19 @@ class TableStore:
         """Add ``df``'s rows; earlier rows are kept."""
         require_schema(df, self.read(name).schema).write.insertInto(self.table(name))
 
-    def replace_parts(self, name: str, df: DataFrame, part: Column) -> None:
-        """Replace the partitions into which rows of ``df`` fall; ``df`` may read the table itself."""
+    def replace_parts(self, name: str, df: DataFrame, part: Column, touched: DataFrame | None = None) -> None:
+        """Replace the partitions into which rows of ``df`` fall; ``df`` may read the table itself.
+
+        ``touched`` names, by any of their rows, partitions that become empty where ``df`` has no row for them.
+        """
         rows = require_schema(df, self.read(name).schema).withColumn(PART, part)
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(self.path(name)))
         self.spark.catalog.recoverPartitions(self.table(name))
         self.spark.catalog.refreshTable(self.table(name))
+        if touched is not None:
+            values = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in df.schema.fields)
+            for (emptied,) in touched.select(part).distinct().exceptAll(df.select(part).distinct()).collect():
+                self.spark.sql(f"INSERT OVERWRITE {self.table(name)} PARTITION ({quote(PART)} = {literal(emptied)}) SELECT {values} WHERE FALSE")
 
     def upsert(self, name: str, source: DataFrame, keys: Sequence[str], part: Column) -> None:
         """Upsert ``source`` on ``keys`` (see ``merge_rows``); ``part`` must follow from the keys."""
@@ -127,6 +134,12 @@ class TableStore:
         return f"{database}.{name}"
 
 
+def stage_view(df: DataFrame, name: str) -> DataFrame:
+    """Name ``df`` for SQL in this session (a temporary view) and return it."""
+    df.createOrReplaceTempView(name)
+    return df
+
+
 def quote(identifier: str) -> str:
     """Quote one SQL identifier with backticks."""
     return "`" + identifier.replace("`", "``") + "`"
