@@ -15,6 +15,7 @@ words have the fingerprint ``EMPTY``, whose likeness to others is 0 and to itsel
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +24,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SAMPLES = 128
-BLOCK = 1024  # terms whose random numbers are held at a time
+BLOCK = 256  # terms whose random numbers are held at a time; few enough for the processor's cache
 EMPTY = "0" * 4 * SAMPLES
 
 
+class Least(NamedTuple):
+    """For each sample the term kept so far; the smaller term wins a tie, so the order of terms does not matter."""
+
+    value: np.ndarray
+    term: np.ndarray
+    level: np.ndarray
+
+    def or_less(self, other: Least) -> Least:
+        less = (other.value < self.value) | ((other.value == self.value) & (other.term < self.term))
+        return Least(*(np.where(less, b, a) for a, b in zip(self, other)))
+
+    def signature(self) -> np.ndarray:
+        return (((self.term >> np.uint64(48)).astype(np.int64) ^ (self.level * 0x9E37)) & 0xFFFF).astype(">u2")
+
+
+def weighted_terms(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of a text's different pairs of neighbouring words, sorted, and how often each occurs."""
+    words = text.split()
+    h = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    pairs = h * np.uint64(0x9E3779B97F4A7C15)
+    pairs[1:] += h[:-1]
+    pairs ^= pairs >> np.uint64(29)
+    return np.unique(pairs * np.uint64(0xBF58476D1CE4E5B9), return_counts=True)
+
+
 class Sampler:
     """Fingerprints of texts; equal in every process."""
 
@@ -45,25 +71,15 @@ class Sampler:
     def _draw(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each term's step (gamma), shift (uniform) and logarithm of its scale (gamma), one column a sample."""
         short = self._mixed(terms, self._seeds[0]).view("<u2").reshape(len(terms), SAMPLES, 4)
-        u = (short[:, :, :3].astype(np.float32) + np.float32(0.5)) * np.float32(2.0 ** -16)
+        u = (short.astype(np.float32) + np.float32(0.5)) * np.float32(2.0 ** -16)
         long = self._mixed(terms, self._seeds[1]).view("<u4").reshape(len(terms), SAMPLES, 2)
         v = (long.astype(np.float32) + np.float32(0.5)) * np.float32(2.0 ** -32 * (1 - 2.0 ** -23))  # below 1 also when rounded
         return -np.log(u[:, :, 0] * u[:, :, 1]), u[:, :, 2], np.log(-np.log(v[:, :, 0] * v[:, :, 1]))
 
-    def signature(self, text: str) -> np.ndarray | None:
-        """One 16-bit number per sample, or None for a text without words."""
-        words = text.split()
-        if not words:
-            return None
-        h = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-        pairs = h * np.uint64(0x9E3779B97F4A7C15)
-        pairs[1:] += h[:-1]
-        pairs ^= pairs >> np.uint64(29)
-        terms, weights = np.unique(pairs * np.uint64(0xBF58476D1CE4E5B9), return_counts=True)
+    def _least(self, terms: np.ndarray, weights: np.ndarray) -> Least:
+        """The term with the least sample value, that value and the quantised weight, for each sample; ``terms`` are sorted."""
+        found = Least(np.full(SAMPLES, np.inf, np.float32), np.zeros(SAMPLES, np.uint64), np.zeros(SAMPLES, np.int64))
         logs = np.log(weights.astype(np.float32))[:, None]
-        best = np.full(SAMPLES, np.inf, np.float32)
-        kept = np.zeros(SAMPLES, np.int64)
-        level = np.zeros(SAMPLES, np.int64)
         every = np.arange(SAMPLES)
         for first in range(0, len(terms), BLOCK):
             some = terms[first:first + BLOCK]
@@ -71,12 +87,23 @@ class Sampler:
             levels = np.floor(logs[first:first + BLOCK] / step + shift)
             values = log_scale - step * (levels - shift + 1)
             at = values.argmin(0)
-            least = values[at, every]
-            nearer = least < best
-            kept = np.where(nearer, (some[at] >> np.uint64(48)).astype(np.int64), kept)
-            level = np.where(nearer, levels[at, every].astype(np.int64), level)
-            best = np.minimum(best, least)
-        return ((kept ^ (level * 0x9E37)) & 0xFFFF).astype(">u2")
+            found = found.or_less(Least(values[at, every], some[at], levels[at, every].astype(np.int64)))
+        return found
+
+    def signature(self, text: str) -> np.ndarray | None:
+        """One 16-bit number per sample, or None for a text without words."""
+        terms, weights = weighted_terms(text)
+        return self._least(terms, weights).signature() if len(terms) else None
+
+    def signatures(self, a: str, b: str) -> tuple[np.ndarray | None, np.ndarray | None]:
+        """The signatures of two texts; terms of equal weight in both are drawn only once."""
+        (terms_a, weights_a), (terms_b, weights_b) = weighted_terms(a), weighted_terms(b)
+        _, in_a, in_b = np.intersect1d(terms_a, terms_b, assume_unique=True, return_indices=True)
+        equal = weights_a[in_a] == weights_b[in_b]
+        both = self._least(terms_a[in_a[equal]], weights_a[in_a[equal]])
+        own = [self._least(np.delete(terms, shared), np.delete(weights, shared)) for terms, weights, shared in (
+            (terms_a, weights_a, in_a[equal]), (terms_b, weights_b, in_b[equal]))]
+        return tuple(both.or_less(o).signature() if len(t) else None for o, t in zip(own, (terms_a, terms_b)))
 
 
 _SAMPLER: list[Sampler] = []
@@ -181,17 +208,25 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = sampler()
-        part, before = None, None
+        before = waiting = None  # the last document, and the row of the one before it, which still lacks its neighbour's signature
         for batch in batches:
             out = []
-            for p, place, doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
-                signature = own.signature(text)
-                if before is not None and p == part:
+
+            def close(signature: np.ndarray | None) -> None:
+                if waiting is not None:
+                    row, of_text = waiting
+                    out.append((*row, likeness(of_text, signature)))
+
+            for _, place, doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
+                if before is not None:
                     changed = edited(before[1], text)
-                    other = own.signature(changed)
-                    out.append((before[0], len(before[1]), changed, as_text(before[2]), as_text(other),
-                                likeness(before[2], other), likeness(before[2], signature)))
-                part, before = p, None if place else (doc_id, text, signature)
+                    of_text, of_changed = own.signatures(before[1], changed)
+                    close(of_text)
+                    waiting = (before[0], len(before[1]), changed, as_text(of_text), as_text(of_changed), likeness(of_text, of_changed)), of_text
+                before = doc_id, text
+                if place:  # the guest that ends a part
+                    close(own.signature(text))
+                    before = waiting = None
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 7, KINDS)], COLUMNS)
 
