@@ -108,6 +108,15 @@ def late_events_by_tenant(spark: SparkSession, root: str, caller: str = DEFAULT_
     return reports.late_events_by_tenant(restricted_audit_read(spark, root, caller))
 
 
+SCOPED_TABLES = ("audit_log", "usage_log", "table_lineage", "clusters", "job_tasks")
+
+
+def restricted_read_cost(spark: SparkSession, root: str, caller: str = DEFAULT_CALLER) -> DataFrame:
+    """Per scoped table: rows and bytes that the caller's read takes from storage, and those of an unfiltered one."""
+    from tenantscope.plans import read_cost
+    return read_cost.restricted_read_cost(spark, {t: table_path(root, t) for t in SCOPED_TABLES}, inputs(spark, root).entitled(caller))
+
+
 def cost_by_cluster_owner(spark: SparkSession, root: str, caller: str = DEFAULT_CALLER) -> DataFrame:
     """Visible compute cost per month, charged to whoever owned each cluster at the time."""
     return reports.cost_by_cluster_owner(restricted_usage_read(spark, root, caller), read_table(spark, root, "clusters"),
