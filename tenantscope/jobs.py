@@ -207,7 +207,7 @@ def entitlement_matrix(spark: SparkSession, root: str) -> DataFrame:
 def principal_access_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per principal: number of readable tenants and their sorted names."""
     e = inputs(spark, root)
-    return reports.principal_access_summary(e.principals, e.matrix)
+    return reports.principal_access_summary(e.principals, e.classes, e.labels)
 
 
 def _log_counts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -219,7 +219,7 @@ def visible_rows_per_principal(spark: SparkSession, root: str) -> DataFrame:
     """Per principal and scoped log: how many rows it may read."""
     e = inputs(spark, root)
     a, u = _log_counts(spark, root)
-    return reports.visible_rows_per_principal(e.principals, e.matrix, a.unionByName(u))
+    return reports.visible_rows_per_principal(e.principals, e.classes, a.unionByName(u))
 
 
 def invisible_rows_report(spark: SparkSession, root: str) -> DataFrame:
@@ -232,8 +232,8 @@ def invisible_rows_report(spark: SparkSession, root: str) -> DataFrame:
 def tenant_access_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per tenant: name, synced users / service principals / groups, hand-kept and total readers."""
     e = inputs(spark, root)
-    matrix = while_filling([e.synced], lambda: e.matrix_with(e.access_grants))
-    return reports.tenant_access_summary(e.tenants, e.labels, e.synced, e.manual, matrix)
+    classes = while_filling([e.synced], lambda: e.classes)
+    return reports.tenant_access_summary(e.tenants, e.labels, e.synced, e.manual, classes)
 
 
 def tenants_without_grants(spark: SparkSession, root: str) -> DataFrame:

@@ -39,12 +39,16 @@ def granted_tenant_ids(grants: DataFrame) -> DataFrame:
             .where(F.col("workspace_id").isNotNull()).distinct())
 
 
+def granted_pairs(grants: DataFrame) -> DataFrame:
+    """Distinct ``(identity_name, workspace_id)`` that grant something: a name, and the BIGINT id that a canonical text names."""
+    return (grants.where(F.col("identity_name").isNotNull())
+            .select("identity_name", parse_canonical_id("workspace_id").alias("workspace_id"))
+            .where(F.col("workspace_id").isNotNull()).distinct())
+
+
 def principal_tenants(grants: DataFrame, closure: DataFrame) -> DataFrame:
     """``(principal, workspace_id)``: tenants each principal reads through any identity."""
-    pairs = (grants.where(F.col("identity_name").isNotNull())
-             .select("identity_name", parse_canonical_id("workspace_id").alias("workspace_id"))
-             .where(F.col("workspace_id").isNotNull()).distinct())
-    return (closure.select("principal", "identity_name").join(pairs, "identity_name")
+    return (closure.select("principal", "identity_name").join(granted_pairs(grants), "identity_name")
             .select("principal", "workspace_id").distinct())
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantscope.operators.access import entitled_tenants, restrict, tenant_labels
+from tenantscope.operators.classes import AccessClasses, access_classes
 from tenantscope.operators.grants import combine_grants, held_by, principal_tenants
 from tenantscope.operators.membership import caller_identities, membership_closure
 from tenantscope.plans.sync import current_synced_grants, current_synced_pairs, current_tenants
@@ -95,12 +96,13 @@ class Entitlements:
         """
         return while_filling([self.labels], lambda: membership_closure(self.members, self.principals))
 
-    def matrix_with(self, grants: DataFrame) -> DataFrame:
-        """``(principal, workspace_id)`` that ``grants`` give each principal."""
-        return principal_tenants(grants, self.closure)
+    @cached_property
+    def classes(self) -> AccessClasses:
+        """Principals that read the same tenants, for reports that need no single pairs."""
+        return access_classes(self.access_grants, self.closure)
 
     @cached_property
     def matrix(self) -> DataFrame:
         """``(principal, workspace_id, workspace_name)`` for every readable tenant."""
-        return (self.matrix_with(self.access_grants).join(self.labels, "workspace_id", "left")
+        return (principal_tenants(self.access_grants, self.closure).join(self.labels, "workspace_id", "left")
                 .select("principal", "workspace_id", "workspace_name"))

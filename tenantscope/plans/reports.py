@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tenantscope.functions.ids import canonical_text, is_canonical_id, parse_canonical_id
 from tenantscope.functions.timeparts import seconds_between, utc_date
+from tenantscope.operators.classes import AccessClasses
 from tenantscope.operators.grants import granted_tenant_ids
 from tenantscope.session import broadcast_if_small
 
@@ -168,14 +169,13 @@ def rows_per_tenant(facts: DataFrame, table_name: str) -> DataFrame:
             .select(F.lit(table_name).alias("table_name"), "workspace_id", "n_rows"))
 
 
-def visible_rows_per_principal(principals: DataFrame, matrix: DataFrame,
+def visible_rows_per_principal(principals: DataFrame, classes: AccessClasses,
                                counts: DataFrame) -> DataFrame:
-    per = (matrix.select("principal", "workspace_id")
-           .join(counts.where(F.col("workspace_id").isNotNull()), "workspace_id")
-           .groupBy("principal", "table_name").agg(F.sum("n_rows").alias("_n")))
-    grid = principals.select("principal", F.explode(F.array(*[F.lit(t) for t in LOG_TABLES]))
-                             .alias("table_name"))
-    return (grid.join(per, ["principal", "table_name"], "left")
+    per = (classes.tenants.join(counts.where(F.col("workspace_id").isNotNull()), "workspace_id")
+           .groupBy("class_id", "table_name").agg(F.sum("n_rows").alias("_n")))
+    grid = principals.join(classes.members, "principal", "left").select(
+        "principal", "class_id", F.explode(F.array(*[F.lit(t) for t in LOG_TABLES])).alias("table_name"))
+    return (grid.join(per, ["class_id", "table_name"], "left")
             .select("principal", "table_name",
                     F.coalesce("_n", F.lit(0)).cast("bigint").alias("visible_rows")))
 
@@ -195,7 +195,7 @@ def invisible_rows_report(counts: DataFrame, grants: DataFrame, listing: DataFra
 
 
 def tenant_access_summary(tenants: DataFrame, labels: DataFrame, synced: DataFrame,
-                          manual: DataFrame, matrix: DataFrame) -> DataFrame:
+                          manual: DataFrame, classes: AccessClasses) -> DataFrame:
     def n_of(kind):
         return F.count_distinct(F.when(F.col("identity_type") == kind, F.col("identity_name")))
 
@@ -206,8 +206,7 @@ def tenant_access_summary(tenants: DataFrame, labels: DataFrame, synced: DataFra
                  .select(parse_canonical_id("workspace_id").alias("workspace_id"), "identity_name")
                  .where(F.col("workspace_id").isNotNull())
                  .groupBy("workspace_id").agg(F.count_distinct("identity_name").alias("n_manual")))
-    by_principal = matrix.groupBy("workspace_id").agg(
-        F.count_distinct("principal").alias("n_principals"))
+    by_principal = classes.tenants.groupBy("workspace_id").agg(F.sum("n_principals").alias("n_principals"))
     out = (tenants.select("workspace_id").join(labels, "workspace_id", "left")
            .join(by_kind, "workspace_id", "left").join(by_manual, "workspace_id", "left")
            .join(by_principal, "workspace_id", "left"))
@@ -217,11 +216,11 @@ def tenant_access_summary(tenants: DataFrame, labels: DataFrame, synced: DataFra
                         ("n_users", "n_service_principals", "n_groups", "n_manual", "n_principals")])
 
 
-def principal_access_summary(principals: DataFrame, matrix: DataFrame) -> DataFrame:
-    per = matrix.groupBy("principal").agg(
-        F.count_distinct("workspace_id").alias("_n"),
+def principal_access_summary(principals: DataFrame, classes: AccessClasses, labels: DataFrame) -> DataFrame:
+    per = classes.tenants.join(labels, "workspace_id", "left").groupBy("class_id").agg(
+        F.count("workspace_id").alias("_n"),
         F.sort_array(F.collect_set("workspace_name")).alias("_names"))
-    return (principals.join(per, "principal", "left")
+    return (principals.join(classes.members, "principal", "left").join(per, "class_id", "left")
             .select("principal", F.coalesce("_n", F.lit(0)).cast("bigint").alias("n_tenants"),
                     F.coalesce("_names", F.array().cast("array<string>")).alias("tenant_names")))
 
