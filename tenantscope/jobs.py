@@ -564,6 +564,22 @@ def stream_restricted_audit(spark: SparkSession, root: str, caller: str = DEFAUL
     return spark.read.parquet(f"{work}/sink")
 
 
+def stream_audit_current_grants(spark: SparkSession, root: str, caller: str = DEFAULT_CALLER,
+                                work_dir: str | None = None) -> DataFrame:
+    """Stream the audit log into a restricted sink under the access in force when each row arrived; the sink's content."""
+    from tenantscope.streaming import jobs as streams
+    work = _work(spark, work_dir, "stream-current-grants")
+    schema = read_table(spark, root, "audit_log").schema
+
+    def access() -> tuple[DataFrame, DataFrame]:
+        e = inputs(spark, root)  # read anew for each batch
+        return (past_access.caller_access_over_time(e.listing, e.export, e.manual, read_table(spark, root, "membership_periods"), caller),
+                past_access.names_over_time(e.listing))
+    streams.run_to_end(streams.stream_current_copy(
+        spark, _stream_source(spark, root, "audit_log"), schema, access, "ingested_at", f"{work}/sink", f"{work}/checkpoint"))
+    return streams.read_copy(spark, f"{work}/sink", schema)
+
+
 def stream_usage_rollup(spark: SparkSession, root: str, caller: str = DEFAULT_CALLER,
                         work_dir: str | None = None) -> DataFrame:
     """Hourly visible usage per tenant name, maintained from the usage stream."""

@@ -43,15 +43,19 @@ def _through(first: DataFrame, then: DataFrame, on: list[str], *keys: str) -> Da
     return merged_periods(both, *keys)
 
 
+def _direct_memberships(periods: DataFrame) -> DataFrame:
+    known = periods.where(F.col("member").isNotNull() & F.col("group_name").isNotNull())
+    return reusable(merged_periods(known.select(
+        "member", "group_name", F.unix_micros("added_at").alias("since"),
+        F.coalesce(F.unix_micros("removed_at"), F.lit(OPEN)).alias("until")), "member", "group_name"))
+
+
 def membership_over_time(periods: DataFrame) -> DataFrame:
     """``(member, group_name, since, until)``: when each member belongs to each group, nesting included.
 
     Only groups take part in the search; everyone else joins their direct groups' results.
     """
-    known = periods.where(F.col("member").isNotNull() & F.col("group_name").isNotNull())
-    direct = reusable(merged_periods(known.select(
-        "member", "group_name", F.unix_micros("added_at").alias("since"),
-        F.coalesce(F.unix_micros("removed_at"), F.lit(OPEN)).alias("until")), "member", "group_name"))
+    direct = _direct_memberships(periods)
     groups = direct.select(F.col("group_name").alias("member")).distinct()
     nested = reusable(direct.join(groups, "member", "left_semi"))
     steps = broadcast_if_small(nested.select(F.col("member").alias("_via"), F.col("group_name").alias("_next"), "since", "until"))
@@ -84,6 +88,35 @@ def run_periods(listing: DataFrame, export: DataFrame) -> DataFrame:
     return times.withColumn("until", F.coalesce(F.lead("since").over(Window.orderBy("since", "run_id")), F.lit(OPEN)))
 
 
+def identities_over_time(periods: DataFrame, caller: str) -> DataFrame:
+    """``(identity_name, since, until)``: when ``caller`` acts as which names, itself always included."""
+    steps = _direct_memberships(periods).withColumnsRenamed({"member": "_via", "group_name": "identity_name"})
+    found = new = periods.sparkSession.range(1).select(F.lit(caller).alias("identity_name"), *_always())
+    while True:
+        further = _through(new.withColumnRenamed("identity_name", "_via"), steps, ["_via"], "identity_name")
+        longer, _ = materialize_counted(merged_periods(found.unionByName(further), "identity_name"))
+        new, gained = materialize_counted(longer.join(found, longer.columns, "left_anti"))
+        found = longer
+        if not gained:
+            return found
+
+
+def caller_access_over_time(listing: DataFrame, export: DataFrame, manual: DataFrame, periods: DataFrame, caller: str) -> DataFrame:
+    """``(workspace_id, since, until)``: when ``caller`` may read which tenant; the periods of a tenant do not overlap."""
+    grants = grant_periods(listing, export, manual, run_periods(listing, export))
+    return _through(identities_over_time(periods, caller), grants, ["identity_name"], "workspace_id")
+
+
+def names_over_time(listing: DataFrame) -> DataFrame:
+    """``(workspace_id, workspace_name, since, until)``: each tenant's name in the greatest run listing it so far."""
+    times = listing.groupBy("run_id").agg(F.max(F.unix_micros("listed_at")).alias("since"))
+    listed = listing.select("run_id", "workspace_id", "workspace_name").distinct().join(F.broadcast(times), "run_id")
+    in_order = Window.partitionBy("workspace_id").orderBy("since", "run_id")
+    latest = F.max(F.struct("run_id", "workspace_name")).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    until = F.coalesce(F.lead("since").over(in_order), F.lit(OPEN))
+    return listed.select("workspace_id", latest["workspace_name"].alias("workspace_name"), "since", until.alias("until")).where("since < until")
+
+
 def events_without_access(audit: DataFrame, listing: DataFrame, export: DataFrame, manual: DataFrame,
                           memberships: DataFrame) -> DataFrame:
     """Events on a tenant that their actor could not read at that time, each once.

@@ -3,12 +3,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tenantscope.operators.access import restrict
+from tenantscope.session import broadcast_if_small
 from tenantscope.sinks.store import TableStore, by_day, hashed
 from tenantscope.sources.schemas import LISTING
 
@@ -58,6 +61,39 @@ def stream_restricted_copy(spark: SparkSession, source: str, schema: T.StructTyp
     return _trigger(writer, available_now).start(sink)
 
 
+def copy_under_current_access(access: Callable[[], tuple[DataFrame, DataFrame]], time: str, sink: str):
+    """A ``foreachBatch`` function that appends the rows readable at their own time, labelled, to ``sink``.
+
+    ``access`` is called for every batch, so changed grants and memberships take effect
+    without a restart. It returns the periods in which each tenant may be read and
+    those in which it has each name. Every batch has a folder of its own, which a
+    replay after a crash writes again.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        readable, names = (broadcast_if_small(side.withColumnRenamed("workspace_id", "_tenant")) for side in access())
+        at = F.unix_micros(batch[time])
+
+        def then(side: DataFrame) -> Column:
+            return (batch["workspace_id"] == side["_tenant"]) & (at >= side["since"]) & (at < side["until"])
+        rows = batch.join(readable, then(readable), "left_semi").join(names, then(names), "left")
+        rows.select("workspace_name", *[batch[c] for c in batch.columns]).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+    return write
+
+
+def stream_current_copy(spark: SparkSession, source: str, schema: T.StructType, access: Callable[[], tuple[DataFrame, DataFrame]],
+                        time: str, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Copy the rows that may be read under the access in force at each row's ``time`` to an append-only sink."""
+    writer = (file_stream(spark, source, schema).writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(copy_under_current_access(access, time, sink)))
+    return _trigger(writer, available_now).start()
+
+
+def read_copy(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
+    """All rows that ``stream_current_copy`` has written of a source with ``schema``."""
+    label = T.StructType([T.StructField("workspace_name", T.StringType())])
+    return spark.read.schema(T.StructType(label.fields + schema.fields)).parquet(f"{sink}/batch=*")
+
+
 # -- upsert sinks -----------------------------------------------------------------------
 
 def _null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]):

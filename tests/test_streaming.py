@@ -4,10 +4,12 @@ import datetime as dt
 import os
 from decimal import Decimal as D
 
+from tenantscope import jobs
 from tenantscope.plans.sync import current_tenants
 from tenantscope.sinks.store import TableStore
 from tenantscope.sources.schemas import LISTING
 from tenantscope.streaming import jobs as streams
+from tests.test_sync import export, user
 
 T0 = dt.datetime(2026, 7, 1, 10, 0, 0)
 AUDIT = "event_id string, event_time timestamp, ingested_at timestamp, workspace_id bigint, status_code int"
@@ -47,6 +49,37 @@ def test_restricted_copy_restart(spark, work_dir):
     assert out == ["e1", "e2", "e3", "e3", "e5"]   # each delivery once, late rows kept, null tenant hidden
 
 
+def test_current_copy_follows_grants_between_batches_and_restarts(spark, work_dir):
+    root, landing = f"{work_dir}/tables", f"{work_dir}/tables/audit_log.parquet"
+    day = dt.timedelta(days=1)
+    lst = listing_rows([(1, 1, "a"), (2, 1, "b"), (1, 3, "a3")])  # listed at T0 plus as many days as the run's number
+    tables = {
+        "workspaces": spark.createDataFrame(lst, LISTING),
+        "assignment_export": export(spark, [(1, 1, None, [user("staff")]), (1, 2, None, []), (3, 1, None, [])]),
+        "membership_periods": spark.createDataFrame([("ann", "staff", T0, T0 + 2 * day)],
+                                                    "member string, group_name string, added_at timestamp, removed_at timestamp"),
+        "group_members": spark.createDataFrame([], "member string, group_name string"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{root}/{name}.parquet")
+
+    def grant(*pairs):
+        spark.createDataFrame(pairs, "workspace_id string, identity_name string").write.mode("overwrite").parquet(f"{root}/manual_grants.parquet")
+
+    def events(*rows):
+        land(spark, landing, [(e, T0, T0 + days * day, ws, 200) for e, days, ws in rows], AUDIT)
+        got = jobs.stream_audit_current_grants(spark, root, "ann", f"{work_dir}/work").collect()
+        return sorted((r.event_id, r.workspace_name) for r in got)
+
+    grant(("2", "ann"))
+    # Tenant 1 is readable through staff from run 1 until ann leaves; tenant 2 has no name before it is listed.
+    first = [("b0", None), ("b1", "b"), ("s1", "a"), ("s1", "a")]
+    assert events(("s0", 0.5, 1), ("s1", 1, 1), ("s1", 1, 1), ("s2", 2, 1), ("b0", 0.5, 2), ("b1", 1, 2), ("n", 1, None)) == first
+    grant(("1", "ann"))  # the grant on tenant 2 is revoked while the stream is stopped
+    assert events(("late", 2.5, 1), ("new", 3, 1), ("b2", 3, 2)) == first[:2] + [("late", "a"), ("new", "a3")] + first[2:]
+    assert events(("b3", 3, 2)) == first[:2] + [("late", "a"), ("new", "a3")] + first[2:]
+
+
 def test_audit_counts_dedupe_across_restarts(spark, work_dir):
     landing = f"{work_dir}/landing"
     rows = audit_rows()
