@@ -512,6 +512,18 @@ def read_published_usage_view(spark: SparkSession, root: str, caller: str = DEFA
     return publish.read_view_as(spark, "bu_billing.v_usage", caller, f"{work}/rows")
 
 
+def read_nested_table(spark: SparkSession, root: str, table: DataFrame, caller: str = DEFAULT_CALLER,
+                      work_dir: str | None = None) -> DataFrame:
+    """Store ``table``, whose tenant ids lie inside its columns, publish it, and read the view as ``caller``."""
+    from tenantscope.plans import nested_views, publish
+    work = _work(spark, work_dir, "nested-read")
+    store = _store(spark, f"{work}/tables", "")
+    store.replace("nested", table)
+    view = f"{store.database}.v_nested"
+    nested_views.publish_nested_view(spark, store.table("nested"), view, publish_entitlement_config(spark, root, f"{work}/config"))
+    return publish.read_view_as(spark, view, caller, f"{work}/rows")
+
+
 def mirror_live_catalog(spark: SparkSession, root: str, caller: str = DEFAULT_CALLER, work_dir: str | None = None,
                         source_catalog: str = "live_ops", dest: str = "live_bu") -> DataFrame:
     """Mirror the session's own catalog, as its tables are now; what the caller reads in each view."""

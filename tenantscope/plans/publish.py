@@ -37,13 +37,8 @@ READS_SCHEMA = T.StructType([
 
 ACTIONS = {"scoped": "restricted", "global": "passthrough", "refused": "refused"}
 
-# Restricted view body: entitled tenants of the session user, labelled.
-RESTRICTED_VIEW_SQL = """
-SELECT e.workspace_name, {columns}
-FROM {source} AS s
-JOIN (
-  SELECT g.workspace_id, l.workspace_name
-  FROM (
+# Tenant ids that the session user may read, possibly with a null.
+ENTITLED_IDS_SQL = """
     SELECT DISTINCT CASE WHEN CAST(TRY_CAST(workspace_id AS BIGINT) AS STRING) = workspace_id
                          THEN TRY_CAST(workspace_id AS BIGINT) END AS workspace_id
     FROM (SELECT CAST(workspace_id AS STRING) AS workspace_id, identity_name FROM {synced}
@@ -53,7 +48,15 @@ JOIN (
       SELECT current_user()
       UNION ALL
       SELECT identity_name FROM {closure} WHERE principal = current_user())
-  ) AS g
+"""
+
+# Restricted view body: entitled tenants of the session user, labelled.
+RESTRICTED_VIEW_SQL = """
+SELECT e.workspace_name, {columns}
+FROM {source} AS s
+JOIN (
+  SELECT g.workspace_id, l.workspace_name
+  FROM (""" + ENTITLED_IDS_SQL + """  ) AS g
   LEFT JOIN {labels} AS l ON l.workspace_id = g.workspace_id
   WHERE g.workspace_id IS NOT NULL
 ) AS e ON {match}
