@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tenantscope.operators.membership import membership_closure, membership_edges, principal_names, search_groups
-from tenantscope.session import broadcast_if_small, materialize, reusable
+from tenantscope.session import broadcast_if_small, materialize
 from tenantscope.sinks.store import TableStore, hashed
 from tenantscope.sources.schemas import CLOSURE
 
@@ -53,10 +53,10 @@ def derive(principals: DataFrame, edges: DataFrame, stored: DataFrame) -> DataFr
     Groups are searched first, as in ``membership_closure``; all others then join their direct groups' rows.
     """
     groups = edges.select(F.col("group_name").alias("principal")).distinct()
-    searched = reusable(principals.join(groups, "principal", "left_semi"))
+    searched = materialize(principals.join(groups, "principal", "left_semi"))
     itself = F.col("principal").alias("identity_name"), F.lit(0).alias("depth")
     steps = edges.join(searched.withColumnRenamed("principal", "member"), "member", "left_semi")
-    reached = reusable(search_groups(searched.select("principal", *itself), steps))
+    reached = materialize(search_groups(searched.select("principal", *itself), steps))
     right = stored.join(searched, "principal", "left_anti")
 
     def onward(first: DataFrame, then: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def derive(principals: DataFrame, edges: DataFrame, stored: DataFrame) -> DataFr
             "principal", F.col("_to").alias("identity_name"), (F.col("depth") + F.col("_more")).alias("depth"))
 
     least = F.min("depth").cast("int").alias("depth")
-    of_groups = reusable(reached.unionByName(onward(reached, right)).groupBy("principal", "identity_name").agg(least))
+    of_groups = materialize(reached.unionByName(onward(reached, right)).groupBy("principal", "identity_name").agg(least))
     others = principals.join(groups, "principal", "left_anti")
     direct = edges.withColumnsRenamed({"member": "principal", "group_name": "identity_name"}).withColumn("depth", F.lit(1)).join(
         others, "principal", "left_semi")
@@ -83,11 +83,11 @@ def update_closure(store: TableStore, members: DataFrame, run_id: int | None = N
     neither derived nor, unless they share a partition with one that is, written again.
     """
     part = hashed("principal", parts=PARTS)
-    edges, names = reusable(membership_edges(members)), principal_names(members)
+    edges, names = materialize(membership_edges(members)), principal_names(members)
     stored = store.read(CLOSURE_TABLE)
     known = stored.where("depth = 0").select("principal")
-    gone, new = reusable(known.exceptAll(names)), names.exceptAll(known)
-    again = reusable(affected_principals(stored, edges).unionByName(new).distinct().join(gone, "principal", "left_anti"))
+    gone, new = materialize(known.exceptAll(names)), names.exceptAll(known)
+    again = materialize(affected_principals(stored, edges).unionByName(new).distinct().join(gone, "principal", "left_anti"))
     touched = broadcast_if_small(again.unionByName(gone))
 
     old = stored.join(touched, "principal", "left_semi").withColumnRenamed("depth", "_old")
@@ -98,7 +98,7 @@ def update_closure(store: TableStore, members: DataFrame, run_id: int | None = N
         F.lit(run_id).cast("long").alias("run_id"), "principal", "identity_name", kind.alias("change"), "depth"))
     # The report goes first: a repeated update finds nothing to report once the closure is written.
     store.replace_parts(CHANGES, changes, F.coalesce(F.col("run_id").cast("string"), F.lit("none")))
-    differ = reusable(changes.select("principal").distinct())
+    differ = materialize(changes.select("principal").distinct())
     kept = store.read_parts(CLOSURE_TABLE, differ, part).join(differ, "principal", "left_anti")
     store.replace_parts(CLOSURE_TABLE, kept.unionByName(fresh.join(differ, "principal", "left_semi")), part, touched=differ)
     return changes
