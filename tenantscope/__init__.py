@@ -12,7 +12,7 @@ Layout:
   column listing;
 * ``operators``  DataFrame -> DataFrame building blocks (membership closure,
   grant union, entitlement filter, labels, merge);
-* ``sinks``      a versioned table store with atomic replace and upsert;
+* ``sinks``      the library's own tables: append, replace, upsert and publish;
 * ``plans``      the jobs: sync, bootstrap, catalog mirror and reports;
 * ``streaming``  Structured Streaming variants of the restricted copy,
   rollups and tenant upserts;
