@@ -156,6 +156,38 @@ SELECT workspace_name, CAST(date_trunc('month', usage_date) AS DATE) AS usage_mo
        CAST(sum(usage_quantity * unit_price) AS DOUBLE) AS total_cost
 FROM priced GROUP BY ALL"""
 
+COST_SPIKES = _with(_BASE, _CALLER, _PRICED, """
+per_sku AS (
+  SELECT workspace_id, currency_code, usage_date, sku_name,
+         sum(CAST(usage_quantity AS DECIMAL(20,6)) * CAST(unit_price AS DECIMAL(15,6))) AS cost
+  FROM priced WHERE unit_price IS NOT NULL GROUP BY ALL),
+daily AS (
+  SELECT workspace_id, currency_code, usage_date, sum(cost) AS cost, first(sku_name ORDER BY cost DESC, sku_name) AS top_sku
+  FROM per_sku GROUP BY ALL),
+compared AS (
+  SELECT d.*, (SELECT max(p.cost) FROM daily p WHERE p.workspace_id = d.workspace_id AND p.currency_code = d.currency_code
+                 AND p.usage_date BETWEEN d.usage_date - 28 AND d.usage_date - 1) AS previous_max
+  FROM daily d)
+""") + """
+SELECT workspace_id, currency_code, usage_date, CAST(cost AS DOUBLE) AS cost, CAST(previous_max AS DOUBLE) AS previous_max, top_sku
+FROM compared WHERE previous_max > 0 AND cost >= previous_max + previous_max"""
+
+LOAD_AUDIT_STORE = """
+SELECT load_date, count(*) AS n_rows, count(*) FILTER (delivery = 1) AS n_added,
+       count(*) FILTER (delivery = 1 AND event_date < load_date) AS n_late,
+       min(event_date) FILTER (delivery = 1) AS first_event_date,
+       CAST(sum(count(*) FILTER (delivery = 1)) OVER (ORDER BY load_date) AS BIGINT) AS store_rows
+FROM (SELECT CAST(ingested_at AS DATE) AS load_date, CAST(event_time AS DATE) AS event_date,
+             row_number() OVER (PARTITION BY event_id ORDER BY ingested_at) AS delivery FROM audit_log)
+GROUP BY load_date"""
+
+# The exact numbers, which the job estimates.
+EXACT_ACTIVE_ACTORS = _with(_BASE, _PRINCIPALS) + """
+SELECT m.principal AS group_name, CAST(date_trunc('month', a.event_time) AS DATE) AS month, a.service_name,
+       count(DISTINCT a.event_id) AS n_events, count(DISTINCT a.actor.email) AS n_actors
+FROM matrix m JOIN audit_log a USING (workspace_id)
+WHERE m.principal IN (SELECT group_name FROM edges) GROUP BY ALL"""
+
 UNPRICED_USAGE = """
 SELECT sku_name, usage_date, count(*) AS n_records, sum(usage_quantity) AS total_quantity
 FROM usage_log u WHERE NOT EXISTS (
@@ -527,4 +559,4 @@ def statements() -> dict[str, str]:
     """Job name -> DuckDB statement."""
     return {name.lower(): sql for name, sql in globals().items()
             if name.isupper() and not name.startswith("_") and isinstance(sql, str)
-            and name not in ("CALLER", "TOLERATED")}
+            and name not in ("CALLER", "TOLERATED", "EXACT_ACTIVE_ACTORS")}

@@ -117,6 +117,11 @@ def restricted_read_cost(spark: SparkSession, root: str, caller: str = DEFAULT_C
     return read_cost.restricted_read_cost(spark, {t: table_path(root, t) for t in SCOPED_TABLES}, inputs(spark, root).entitled(caller))
 
 
+def cost_spikes(spark: SparkSession, root: str, caller: str = DEFAULT_CALLER) -> DataFrame:
+    """Days on which a visible tenant cost at least twice its dearest day of the four weeks before."""
+    return reports.cost_spikes(restricted_usage_read(spark, root, caller), read_table(spark, root, "sku_prices"))
+
+
 def cost_by_cluster_owner(spark: SparkSession, root: str, caller: str = DEFAULT_CALLER) -> DataFrame:
     """Visible compute cost per month, charged to whoever owned each cluster at the time."""
     return reports.cost_by_cluster_owner(restricted_usage_read(spark, root, caller), read_table(spark, root, "clusters"),
@@ -422,6 +427,23 @@ def membership_closure_upkeep(spark: SparkSession, root: str, work_dir: str | No
                                       read_table(spark, root, "membership_periods"))
 
 
+def load_audit_store(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Load the audit log into an event store laid out for restricted reads; one row per day of delivery."""
+    from tenantscope.plans import event_store
+    return event_store.load_events(_store(spark, work_dir, "audit-store"), read_table(spark, root, "audit_log"))
+
+
+def active_actors_by_group(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """How many people are active per month and service in the tenants each group may read, from a stored summary."""
+    from tenantscope.operators.classes import access_classes
+    from tenantscope.plans import actor_summary
+    e = inputs(spark, root)
+    groups = membership.membership_edges(e.members).select(F.col("group_name").alias("principal")).distinct()
+    classes = access_classes(e.access_grants, membership.membership_closure(e.members, groups))
+    summary = actor_summary.store_summary(_store(spark, work_dir, "actor-summary"), read_table(spark, root, "audit_log"))
+    return actor_summary.active_actors(summary, groups, classes).withColumnRenamed("principal", "group_name")
+
+
 def materialize_group_copies(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """One written copy per account-wide group of the usage rows it may see."""
     from tenantscope.plans import copies

@@ -79,6 +79,25 @@ def usage_cost_by_tenant_month(rows: DataFrame, prices: DataFrame) -> DataFrame:
         F.sum(cost).alias("total_cost"))
 
 
+def cost_spikes(rows: DataFrame, prices: DataFrame, days: int = 28, factor: int = 2) -> DataFrame:
+    """Days on which a tenant cost at least ``factor`` times its dearest of the ``days`` calendar days before.
+
+    Costs are exact: quantities are summed per price first, and their products (below
+    10^16 units at a price below 10^9) fit a decimal. ``top_sku`` cost most on the day.
+    """
+    day = ["workspace_id", "currency_code", "usage_date"]
+    per_price = (priced_usage(rows, prices).where(F.col("unit_price").isNotNull())
+                 .groupBy(*day, "sku_name", "unit_price").agg(F.sum("usage_quantity").cast("decimal(22,6)").alias("quantity")))
+    per_sku = per_price.groupBy(*day, "sku_name").agg(
+        F.sum(F.col("quantity") * F.col("unit_price").cast("decimal(15,6)")).cast("decimal(36,12)").alias("cost"))
+    daily = per_sku.groupBy(*day).agg(
+        F.sum("cost").cast("decimal(36,12)").alias("cost"), F.min(F.struct(-F.col("cost"), "sku_name"))["sku_name"].alias("top_sku"))
+    before = Window.partitionBy(*day[:2]).orderBy(F.unix_date("usage_date")).rangeBetween(-days, -1)
+    known = daily.withColumn("previous_max", F.max("cost").over(before)).where("previous_max > 0")
+    return known.where(F.col("cost") >= sum([F.col("previous_max")] * factor, F.lit(0).cast("decimal(1,0)"))).select(
+        *day, F.col("cost").cast("double"), F.col("previous_max").cast("double"), "top_sku")
+
+
 def cost_by_cluster_owner(rows: DataFrame, clusters: DataFrame, prices: DataFrame) -> DataFrame:
     """Usage on clusters, priced, per month and owner of the cluster at usage start.
 

@@ -100,6 +100,13 @@ class TableStore:
         """Add ``df``'s rows; earlier rows are kept."""
         require_schema(df, self.read(name).schema).write.insertInto(self.table(name))
 
+    def append_parts(self, name: str, df: DataFrame, part: Column, options: dict[str, str] | None = None) -> None:
+        """Add ``df``'s rows to a table in parts, as new files written with the given Parquet ``options``."""
+        rows = require_schema(df, self.read(name).schema).withColumn(PART, part)
+        rows.write.mode("append").options(**(options or {})).partitionBy(PART).parquet(self.path(name))
+        self.spark.catalog.recoverPartitions(self.table(name))
+        self.spark.catalog.refreshTable(self.table(name))
+
     def replace_parts(self, name: str, df: DataFrame, part: Column, touched: DataFrame | None = None) -> None:
         """Replace the partitions into which rows of ``df`` fall; ``df`` may read the table itself.
 
