@@ -58,5 +58,17 @@ def equal_text_groups(docs: DataFrame, digest: Callable[[Column], Column] = sha2
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with only the kept row of each group of equal texts; rows without a ``doc_id`` go."""
-    return docs.join(equal_text_groups(docs).where("kept").select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    """``docs`` with one row of each group of equal texts, the one with the largest ``doc_id``.
+
+    A group without any id keeps one row too, and of rows stored several times one stays.
+    """
+    groups = equal_text_groups(docs).where("kept")
+    kept = materialize(groups.groupBy(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest")).agg(F.count("*").alias("_rows")))
+    text = ascii_lower(whole_text(docs["text"]))
+    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (sha256(text) == F.col("_digest"))
+    out = docs.join(kept.where("_rows = 1"), same, "left_semi")
+    repeated = kept.where("_rows > 1")
+    if repeated.isEmpty():
+        return out
+    rows = docs.join(repeated, same, "left_semi").withColumn("_body", ascii_lower(whole_text(F.col("text"))))
+    return out.unionByName(rows.dropDuplicates(["doc_id", "_body"]).drop("_body"))

@@ -8,7 +8,8 @@ template. A leaf may hold frequent and rare templates, so no single share suits
 of them: shares from the whole leaf down are tried, each half the one before. A
 template mostly made of constants that occurs in many different texts is
 boilerplate, and so is a line with digits that recurs as it is; their lines are
-dropped. Only DataFrame functions are used.
+dropped. Near copies of one document share nearly all their lines, which makes none of
+these boilerplate: such texts count as one. Only DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -22,19 +23,25 @@ from tenantscope.session import materialize
 LEAST_TEXTS = 10
 LEADING_WORDS = 3
 CONSTANT_SHARE = 0.6
+# A text is taken for one of many copies if this share of it recurs; a short one, if nearly all does.
+COPIED_SHARE = 0.8
+COPIED_SHARE_IF_SHORT = 0.95
+SHORT_CHARS = 300
 VARIABLE = "<*>"
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Rows (``doc_id``, ``text_key``, ``line``, ``words``, ``exact``, ``leaf``, ``line_key``) for the lines that have words.
+    """Rows (``doc_id``, ``text_key``, ``line``, ``share``, ``chars``, ``words``, ``exact``, ``leaf``, ``line_key``) for the lines that have words.
 
     ``exact`` is a key of the line as it is; it differs from ``line_key`` where words with digits were made variable.
+    ``chars`` is the line's length and ``share`` its share of the text.
     """
     text = whole_text(F.col("text"))
-    each = docs.select("doc_id", F.xxhash64(text).alias("text_key"), F.posexplode(F.split(text, "\n")).alias("line", "body"))
+    each = docs.select("doc_id", F.xxhash64(text).alias("text_key"), (F.char_length(text) + 1).alias("whole"), F.posexplode(F.split(text, "\n")).alias("line", "body"))
     general = F.when(F.col("body").rlike("[0-9]"), F.regexp_replace("body", r"[^\s]*[0-9][^\s]*+", VARIABLE)).otherwise(F.col("body"))
     exact = F.xxhash64(F.trim("body")).alias("exact")
-    words = each.select("doc_id", "text_key", "line", exact, F.trim(F.regexp_replace(general, r"\s+", " ")).alias("words")).where("words <> ''")
+    chars = F.char_length("body") + 1
+    words = each.select("doc_id", "text_key", "line", chars.alias("chars"), (chars / F.col("whole")).cast("float").alias("share"), exact, F.trim(F.regexp_replace(general, r"\s+", " ")).alias("words")).where("words <> ''")
     leading = F.substring_index("words", " ", LEADING_WORDS)
     n = F.char_length("words") - F.char_length(F.replace("words", F.lit(" "))) + 1
     return words.select("*", F.xxhash64(n, leading).alias("leaf"), F.xxhash64("words").alias("line_key"))
@@ -54,10 +61,19 @@ def _templates(words: Column, constant_share: float) -> Column:
     return F.array_distinct(F.filter(F.transform(tried, template), lambda t: t.isNotNull()))
 
 
+def _copied_texts(recurring: DataFrame) -> DataFrame:
+    """Rows (``text_key``, ``original``): texts made of recurring lines, and a key that near copies share: their least template."""
+    lines = recurring.groupBy("text_key", "line").agg(
+        F.first("chars").alias("chars"), F.first("share").alias("share"), F.min(F.xxhash64("leaf", "template")).alias("template"))
+    texts = lines.groupBy("text_key").agg(F.sum("chars").alias("chars"), F.sum("share").alias("share"), F.min("template").alias("original"))
+    least = F.when(F.col("chars") < SHORT_CHARS, COPIED_SHARE_IF_SHORT).otherwise(COPIED_SHARE)
+    return texts.where(F.col("share") >= least).select("text_key", "original")
+
+
 def recurring_lines(docs: DataFrame, least_texts: int = LEAST_TEXTS, constant_share: float = CONSTANT_SHARE) -> DataFrame:
     """Rows (``doc_id``, ``text_key``, ``line``): the lines, counted from 0, that recur in ``least_texts`` different texts, as they are or by a template."""
     lines = _lines(docs)
-    places = materialize(lines.select("doc_id", "text_key", "line", "exact", "leaf", "line_key"))
+    places = materialize(lines.select("doc_id", "text_key", "line", "chars", "share", "exact", "leaf", "line_key"))
     leaves = places.select("leaf", "text_key").distinct().groupBy("leaf").count().where(F.col("count") >= least_texts)
     leaves = few_rows(leaves.select("leaf"))
     # equal lines are merged before they are taken apart, so a very frequent one costs no more than others
@@ -69,20 +85,34 @@ def recurring_lines(docs: DataFrame, least_texts: int = LEAST_TEXTS, constant_sh
     constant = constant.join(sizes, "leaf").select(
         "leaf", "place", "word", F.ceil(F.log2(F.col("n_leaf") / F.col("n"))).cast("int").alias("halvings"), F.xxhash64("place", "word").alias("fixed"))
     found = words.drop("n").join(constant, ["leaf", "place", "word"], "left")
-    of_line = found.groupBy("leaf", "line_key").agg(F.collect_list(F.struct("halvings", "fixed")).alias("found"))
-    templates = of_line.select("leaf", "line_key", F.explode(_templates(F.col("found"), constant_share)).alias("template"))
-    of_lines = places.join(templates, ["leaf", "line_key"]).select("doc_id", "text_key", "line", "leaf", "template")
+    by_line = found.groupBy("leaf", "line_key").agg(F.collect_list(F.struct("halvings", "fixed")).alias("found"))
+    templates = by_line.select("leaf", "line_key", F.explode(_templates(F.col("found"), constant_share)).alias("template"))
+    of_line = ["doc_id", "text_key", "line", "chars", "share", "leaf"]
+    of_lines = places.join(templates, ["leaf", "line_key"]).select(*of_line, "template")
     as_they_are = places.where(F.col("exact") != F.col("line_key")).join(leaves, "leaf", "left_semi").select(
-        "doc_id", "text_key", "line", "leaf", F.col("exact").alias("template"))
+        *of_line, F.col("exact").alias("template"))
     of_lines = materialize(of_lines.unionByName(as_they_are))
-    common = of_lines.select("leaf", "template", "text_key").distinct().groupBy("leaf", "template").count().where(F.col("count") >= least_texts)
-    return of_lines.join(common.drop("count"), ["leaf", "template"]).select("doc_id", "text_key", "line").distinct()
+    in_texts = of_lines.select("leaf", "template", "text_key").distinct()
+    common = in_texts.groupBy("leaf", "template").count().where(F.col("count") >= least_texts).drop("count")
+    recurring = materialize(of_lines.join(common, ["leaf", "template"]))
+    originals = recurring.select("leaf", "template", "text_key").distinct().join(_copied_texts(recurring), "text_key", "left").select(
+        "leaf", "template", F.coalesce("original", "text_key").alias("original")).distinct()
+    boilerplate = originals.groupBy("leaf", "template").count().where(F.col("count") >= least_texts).drop("count")
+    return recurring.join(boilerplate, ["leaf", "template"]).select("doc_id", "text_key", "line").distinct()
+
+
+def _without(text: Column, dropped: Column) -> Column:
+    """The text without the numbered lines, in time that grows with their number and not with its square."""
+    def rest(doc: Column) -> Column:  # holds the lines, so that they are split once
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(doc["lines"]) - 1), doc["dropped"])
+        return F.array_join(F.transform(numbers, lambda i: doc["lines"][i]), "\n")
+    return F.transform(F.array(F.struct(F.split(text, "\n").alias("lines"), dropped.alias("dropped"))), rest)[0]
 
 
 def drop_recurring_lines(docs: DataFrame, least_texts: int = LEAST_TEXTS, constant_share: float = CONSTANT_SHARE) -> DataFrame:
     """``docs`` without recurring lines, and with ``dropped_lines``, their sorted numbers from 0.
 
-    Copies of a whole text count once, so a document is not emptied for having copies.
+    Copies of a whole text count once, and so do near copies, so a document is not emptied for having them.
     Blank lines stay. Null texts become empty. All rows and other columns stay; a
     column named ``dropped_lines`` is replaced.
     """
@@ -90,7 +120,6 @@ def drop_recurring_lines(docs: DataFrame, least_texts: int = LEAST_TEXTS, consta
         F.sort_array(F.collect_set("line")).alias("_dropped")).withColumnsRenamed({"doc_id": "_doc_id", "text_key": "_text_key"})
     text = whole_text(docs["text"])
     joined = docs.join(dropped, docs["doc_id"].eqNullSafe(F.col("_doc_id")) & (F.xxhash64(text) == F.col("_text_key")), "left")
-    kept: Column = F.when(F.col("_dropped").isNull(), text).otherwise(F.array_join(
-        F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("_dropped", i)), "\n"))
+    kept: Column = F.when(F.col("_dropped").isNull(), text).otherwise(_without(text, F.col("_dropped")))
     return joined.select(*[kept.alias(c) if c == "text" else docs[c] for c in docs.columns if c != "dropped_lines"],
                          F.coalesce("_dropped", F.array().cast("array<int>")).alias("dropped_lines"))

@@ -14,6 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenantscope.llm.text import document_key
 from tenantscope.session import materialize
 
 # Without given weights a source's weight is its share to this power: small
@@ -68,17 +69,17 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, epo
     """The mixture: rows of ``docs``, each as often as drawn, in shuffled order.
 
     See ``repetition_rates`` for the weights. Null texts count as empty. Repeated rows
-    are drawn alike. The columns are those of ``docs``, whatever their names.
+    are drawn alike; rows without an id are drawn by their text. The columns are those of ``docs``, whatever their names.
     """
     rates = repetition_rates(docs, weights, epochs)
     parts = F.greatest(F.ceil(F.col("rate") / LARGEST_PART), F.lit(1)).cast("int")
     table = rates.select(F.struct("source").alias("of"), parts.alias("parts"), _cumulative(F.col("rate") / parts).alias("sums"))
     if table.count() <= BROADCAST_SOURCES:
         table = F.broadcast(table)
-    whole = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"))
-    drawn = whole.join(table, F.col("doc.source").eqNullSafe(F.col("of.source"))).select("doc", F.aggregate(
+    whole = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), document_key(docs["doc_id"], docs["text"]).alias("key"))
+    drawn = whole.join(table, F.col("doc.source").eqNullSafe(F.col("of.source"))).select("doc", "key", F.aggregate(
         F.sequence(F.lit(1), F.col("parts")), F.lit(0),
-        lambda n, i: n + F.size(F.filter("sums", lambda s: s <= _uniform(F.lit(seed), i, F.col("doc.doc_id"))))).alias("n"))
-    copies = drawn.where("n > 0").select("doc", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("copy"))
-    place = F.xxhash64(F.lit(seed + 1), F.col("copy"), F.col("doc.doc_id"))
+        lambda n, i: n + F.size(F.filter("sums", lambda s: s <= _uniform(F.lit(seed), i, F.col("key"))))).alias("n"))
+    copies = drawn.where("n > 0").select("doc", "key", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("copy"))
+    place = F.xxhash64(F.lit(seed + 1), F.col("copy"), F.col("key"))
     return copies.select("doc", place.alias("place")).repartition("place").sortWithinPartitions("place").select("doc.*")

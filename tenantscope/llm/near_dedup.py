@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenantscope.llm.text import document_key
 from tenantscope.session import materialize
 
 SHINGLE_WORDS = 3
@@ -179,6 +180,11 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bi
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with one document of each group, the one with the least ``doc_id``."""
-    kept = near_copy_groups(docs, shingle_words, max_bits).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """``docs`` with one document of each group: the one with the least ``doc_id``, or one without an id if none has any.
+
+    Rows with the same id, or with none and the same text, stay or go together; exact copies are to be dropped before.
+    """
+    key = document_key(docs["doc_id"], docs["text"])
+    groups = near_copy_groups(docs.select(key.alias("doc_id"), "text"), shingle_words, max_bits)
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_key")).distinct()
+    return docs.join(kept, key == F.col("_key"), "left_semi")

@@ -25,6 +25,12 @@ def ascii_lower(text: Column) -> Column:
         F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
+def document_key(doc_id: Column, text: Column) -> Column:
+    """The document's id; one without an id is told apart by a hash of its text, above all usual ids."""
+    hashed = F.shiftrightunsigned(F.xxhash64(whole_text(text)), 2).bitwiseOR(F.lit(1 << 62))
+    return F.coalesce(doc_id.cast("long"), hashed)
+
+
 def few_rows(df: DataFrame, most: int = 200_000) -> DataFrame:
     """``df``, written once and marked for broadcast if it has at most ``most`` rows.
 

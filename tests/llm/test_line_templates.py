@@ -30,3 +30,18 @@ def test_a_rare_template_is_found_beside_a_frequent_one(spark):
 def test_a_line_with_many_digits_that_recurs_as_it_is_goes(spark):
     texts = [f"Page 3 of 10\nCopyright 2020\n{i} of {i + 1}" for i in range(12)]
     assert kept(spark, texts) == [f"{i} of {i + 1}" for i in range(12)]
+
+
+def test_near_copies_keep_their_text_and_lose_boilerplate(spark):
+    lines = [f"the {a} keeper of {b} wrote about the {c} in the harbour" for a, b, c in zip("qwertyuiop", "asdfghjklz", "mnbvcxzlkj")]
+    notice = "read the terms of this site before you copy any of it"
+    near = ["\n".join([*lines[:i % 10], lines[i % 10] + f" and x{letters(i)}", *lines[i % 10 + 1:], notice]) for i in range(40)]
+    short = [f"a short tale about the old mill and its owner x{letters(i)}" for i in range(20)]
+    other = [f"{letters(i)} {letters(3 * i)} {letters(7 * i)} saw {letters(5 * i)} at noon while {letters(i)} slept\n{notice}" for i in range(30)]
+    got = kept(spark, near + short + other)
+    assert got == [t.removesuffix("\n" + notice) for t in near + short + other]
+
+
+def test_many_dropped_lines_take_time_in_proportion(spark):
+    page = "\n".join(f"part {letters(i)} {letters(i // 676)} of the list that all pages hold" for i in range(15_000))
+    assert kept(spark, [f"{page}\n{(letters(i) + ' own words ') * 40_000}" for i in range(12)]) == [(letters(i) + " own words ") * 40_000 for i in range(12)]
