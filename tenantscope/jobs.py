@@ -444,6 +444,13 @@ def active_actors_by_group(spark: SparkSession, root: str, work_dir: str | None
     return actor_summary.active_actors(summary, groups, classes).withColumnRenamed("principal", "group_name")
 
 
+def membership_removal_impact(spark: SparkSession, root: str) -> DataFrame:
+    """For every group membership: how many principals would lose how many tenants if it alone were removed."""
+    from tenantscope.operators.decisive import removal_impact
+    e = inputs(spark, root)
+    return removal_impact(e.members, e.access_grants)
+
+
 def materialize_group_copies(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """One written copy per account-wide group of the usage rows it may see."""
     from tenantscope.plans import copies
