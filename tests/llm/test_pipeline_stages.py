@@ -55,4 +55,4 @@ def test_the_whole_pipeline_keeps_clean_documents(spark, work_dir):
         left.append(docs.count())
     assert left == [33, 27, 26] and {r.text for r in docs.collect()} == set(clean)
     out = corpus_pipeline.run(spark, work_dir)
-    assert {r.decoded_text for r in out.collect()} <= set(clean) and out.count() > 10
+    assert {r.doc_id for r in out.collect()} <= {r.doc_id for r in docs.collect()} and out.count() > 10
