@@ -28,6 +28,7 @@ COPIED_SHARE = 0.8
 COPIED_SHARE_IF_SHORT = 0.95
 SHORT_CHARS = 300
 VARIABLE = "<*>"
+HOT_SHARE = 10_000  # a line is frequent above one in so many, so there are at most as many frequent lines
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -38,10 +39,10 @@ def _lines(docs: DataFrame) -> DataFrame:
     """
     text = whole_text(F.col("text"))
     each = docs.select("doc_id", F.xxhash64(text).alias("text_key"), (F.char_length(text) + 1).alias("whole"), F.posexplode(F.split(text, "\n")).alias("line", "body"))
-    general = F.when(F.col("body").rlike("[0-9]"), F.regexp_replace("body", r"[^\s]*[0-9][^\s]*+", VARIABLE)).otherwise(F.col("body"))
+    general = F.when(F.col("body").rlike("[0-9]"), F.regexp_replace("body", r"(?<!\S)[^\s0-9]*+[0-9]\S*+", VARIABLE)).otherwise(F.col("body"))
     exact = F.xxhash64(F.trim("body")).alias("exact")
     chars = F.char_length("body") + 1
-    words = each.select("doc_id", "text_key", "line", chars.alias("chars"), (chars / F.col("whole")).cast("float").alias("share"), exact, F.trim(F.regexp_replace(general, r"\s+", " ")).alias("words")).where("words <> ''")
+    words = each.select("doc_id", "text_key", "line", chars.alias("chars"), (chars / F.col("whole")).cast("float").alias("share"), exact, F.trim(F.regexp_replace(general, r"\s{2,}|[^\S ]", " ")).alias("words")).where("words <> ''")
     leading = F.substring_index("words", " ", LEADING_WORDS)
     n = F.char_length("words") - F.char_length(F.replace("words", F.lit(" "))) + 1
     return words.select("*", F.xxhash64(n, leading).alias("leaf"), F.xxhash64("words").alias("line_key"))
@@ -86,9 +87,14 @@ def recurring_lines(docs: DataFrame, least_texts: int = LEAST_TEXTS, constant_sh
         "leaf", "place", "word", F.ceil(F.log2(F.col("n_leaf") / F.col("n"))).cast("int").alias("halvings"), F.xxhash64("place", "word").alias("fixed"))
     found = words.drop("n").join(constant, ["leaf", "place", "word"], "left")
     by_line = found.groupBy("leaf", "line_key").agg(F.collect_list(F.struct("halvings", "fixed")).alias("found"))
-    templates = by_line.select("leaf", "line_key", F.explode(_templates(F.col("found"), constant_share)).alias("template"))
+    templates = materialize(by_line.select("leaf", "line_key", F.explode(_templates(F.col("found"), constant_share)).alias("template")))
     of_line = ["doc_id", "text_key", "line", "chars", "share", "leaf"]
-    of_lines = places.join(templates, ["leaf", "line_key"]).select(*of_line, "template")
+    # the places of a very frequent line stay where they are; its few templates are sent to them
+    frequent = merged.where(F.col("n") > (merged.agg(F.sum("n")).first()[0] or 0) / HOT_SHARE).select("leaf", "line_key")
+    line = ["leaf", "line_key"]
+    of_frequent = places.join(F.broadcast(templates.join(F.broadcast(frequent), line, "left_semi")), line)
+    of_others = places.join(F.broadcast(frequent), line, "left_anti").join(templates, line)
+    of_lines = of_frequent.unionByName(of_others).select(*of_line, "template")
     as_they_are = places.where(F.col("exact") != F.col("line_key")).join(leaves, "leaf", "left_semi").select(
         *of_line, F.col("exact").alias("template"))
     of_lines = materialize(of_lines.unionByName(as_they_are))
