@@ -451,6 +451,19 @@ def membership_removal_impact(spark: SparkSession, root: str) -> DataFrame:
     return removal_impact(e.members, e.access_grants)
 
 
+def unusual_access(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of users whose readable tenants almost agree, with the tenants that only one of them reads."""
+    from tenantscope.plans.peers import unusual_access as unlike_peers
+    e = inputs(spark, root)
+    return unlike_peers(e.classes, e.members)
+
+
+def propose_access_groups(spark: SparkSession, root: str) -> DataFrame:
+    """New groups that replace many single grants by fewer grants and memberships, without changing anyone's access."""
+    from tenantscope.plans.group_proposals import propose_groups
+    return propose_groups(inputs(spark, root).access_grants)
+
+
 def materialize_group_copies(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """One written copy per account-wide group of the usage rows it may see."""
     from tenantscope.plans import copies
