@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenantscope.llm.text import few_rows, whole_text
-from tenantscope.session import materialize
+from tenantscope.session import materialize, scratch_path
 
 LEAST_TEXTS = 10
 LEADING_WORDS = 3
@@ -73,8 +73,11 @@ def _copied_texts(recurring: DataFrame) -> DataFrame:
 
 def recurring_lines(docs: DataFrame, least_texts: int = LEAST_TEXTS, constant_share: float = CONSTANT_SHARE) -> DataFrame:
     """Rows (``doc_id``, ``text_key``, ``line``): the lines, counted from 0, that recur in ``least_texts`` different texts, as they are or by a template."""
-    lines = _lines(docs)
-    places = materialize(lines.select("doc_id", "text_key", "line", "chars", "share", "exact", "leaf", "line_key"))
+    # written as columns, as the words of a line are read once more and the rest often
+    lines, path = _lines(docs), scratch_path(docs.sparkSession, "lines")
+    lines.write.parquet(path)
+    lines = docs.sparkSession.read.schema(lines.schema).parquet(path)
+    places = lines.drop("words")
     leaves = places.select("leaf", "text_key").distinct().groupBy("leaf").count().where(F.col("count") >= least_texts)
     leaves = few_rows(leaves.select("leaf"))
     # equal lines are merged before they are taken apart, so a very frequent one costs no more than others
