@@ -435,13 +435,13 @@ def load_audit_store(spark: SparkSession, root: str, work_dir: str | None = None
 
 def active_actors_by_group(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """How many people are active per month and service in the tenants each group may read, from a stored summary."""
-    from tenantscope.operators.classes import access_classes
+    from tenantscope.operators.shared_access import shared_access
     from tenantscope.plans import actor_summary
     e = inputs(spark, root)
     groups = membership.membership_edges(e.members).select(F.col("group_name").alias("principal")).distinct()
-    classes = access_classes(e.access_grants, membership.membership_closure(e.members, groups))
+    access_of_groups = shared_access(e.access_grants, membership.membership_closure(e.members, groups))
     summary = actor_summary.store_summary(_store(spark, work_dir, "actor-summary"), read_table(spark, root, "audit_log"))
-    return actor_summary.active_actors(summary, groups, classes).withColumnRenamed("principal", "group_name")
+    return actor_summary.active_actors(summary, access_of_groups).withColumnRenamed("principal", "group_name")
 
 
 def membership_removal_impact(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantscope.functions.timeparts import utc_date
-from tenantscope.operators.classes import AccessClasses
+from tenantscope.operators.shared_access import SharedAccess
+from tenantscope.session import broadcast_if_small, reusable
 from tenantscope.sinks.store import TableStore
 
 SUMMARY = "actors_by_day"
@@ -41,17 +42,23 @@ def store_summary(store: TableStore, events: DataFrame) -> DataFrame:
     return store.read(SUMMARY)
 
 
-def active_actors(summary: DataFrame, readers: DataFrame, classes: AccessClasses) -> DataFrame:
-    """Per reader, month and service: the events, and about how many people caused them.
+def active_actors(summary: DataFrame, access: SharedAccess) -> DataFrame:
+    """Per principal, month and service: the events, and about how many people caused them.
 
-    ``readers`` holds names in ``principal``. Readers of the same tenants share one
-    class, for which the sketches are merged once.
+    Sketches of tenants that wide groups read are merged once for all who read them.
     """
     keys = ["month", "service_name"]
     merged = F.sum("n_events").alias("n_events"), F.hll_union_agg("actors").alias("actors")
     by_month = summary.groupBy("workspace_id", F.trunc("day", "month").alias("month"), "service_name").agg(*merged)
-    members = classes.members.join(readers, "principal", "left_semi")
-    tenants = classes.tenants.join(members, "class_id", "left_semi").select("class_id", "workspace_id")
-    of_class = by_month.join(tenants, "workspace_id").groupBy("class_id", *keys).agg(*merged)
-    counted = of_class.select("class_id", *keys, "n_events", F.hll_sketch_estimate("actors").alias("n_actors"))
-    return members.join(counted, "class_id").select("principal", *keys, "n_events", "n_actors")
+    of_shared = by_month.join(broadcast_if_small(access.shared), "workspace_id").groupBy("granted_to", *keys).agg(*merged)
+    through = broadcast_if_small(access.of_members(of_shared).groupBy("acts_as", *keys).agg(*merged))
+    single = by_month.join(broadcast_if_small(access.rest), "workspace_id").groupBy("principal", *keys).agg(*merged)
+
+    also = through.withColumnsRenamed({"n_events": "more_events", "actors": "more_actors"})
+    actors = F.coalesce(F.hll_union("actors", "more_actors"), "actors")
+    both = reusable(single.join(access.members, "principal").join(also, ["acts_as", *keys], "left").select(
+        "principal", *keys, (F.col("n_events") + F.coalesce("more_events", F.lit(0))).alias("n_events"),
+        F.hll_sketch_estimate(actors).alias("n_actors")))
+    counted = through.select("acts_as", *keys, "n_events", F.hll_sketch_estimate("actors").alias("n_actors"))
+    others = access.members.join(F.broadcast(counted), "acts_as").join(both, ["principal", *keys], "left_anti")
+    return both.unionByName(others.select(*both.columns))
