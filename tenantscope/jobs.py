@@ -224,7 +224,7 @@ def visible_rows_per_principal(spark: SparkSession, root: str) -> DataFrame:
     """Per principal and scoped log: how many rows it may read."""
     e = inputs(spark, root)
     a, u = _log_counts(spark, root)
-    return reports.visible_rows_per_principal(e.principals, e.classes, a.unionByName(u))
+    return reports.visible_rows_per_principal(e.principals, e.shared, a.unionByName(u))
 
 
 def invisible_rows_report(spark: SparkSession, root: str) -> DataFrame:

@@ -60,4 +60,4 @@ def shared_access(grants: DataFrame, closure: DataFrame) -> SharedAccess:
               .select("principal", "workspace_id").distinct())
     rest = (single.join(members, "principal").join(broadcast_if_small(shared), "workspace_id", "left")
             .where(F.col("granted_to").isNull() | ~_in_common()).select("principal", "workspace_id"))
-    return SharedAccess(members, shared, reusable(rest))
+    return SharedAccess(members, shared, broadcast_if_small(rest))

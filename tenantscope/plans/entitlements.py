@@ -19,6 +19,7 @@ from tenantscope.operators.access import entitled_tenants, restrict, tenant_labe
 from tenantscope.operators.classes import AccessClasses, access_classes
 from tenantscope.operators.grants import combine_grants, held_by, principal_tenants
 from tenantscope.operators.membership import caller_identities, membership_closure
+from tenantscope.operators.shared_access import SharedAccess, shared_access
 from tenantscope.plans.sync import current_synced_grants, current_synced_pairs, current_tenants
 from tenantscope.session import reusable, while_filling
 
@@ -101,6 +102,11 @@ class Entitlements:
         """Principals that read the same tenants, for reports that need no single pairs."""
         return access_classes(self.access_grants, self.closure)
 
+    @cached_property
+    def shared(self) -> SharedAccess:
+        """What principals read, without listing the tenants of wide groups for every member."""
+        return shared_access(self.access_grants, self.closure)
+
     @cached_property
     def matrix(self) -> DataFrame:
         """``(principal, workspace_id, workspace_name)`` for every readable tenant."""

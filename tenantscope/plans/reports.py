@@ -14,6 +14,7 @@ from tenantscope.functions.ids import canonical_text, is_canonical_id, parse_can
 from tenantscope.functions.timeparts import seconds_between, utc_date
 from tenantscope.operators.classes import AccessClasses
 from tenantscope.operators.grants import granted_tenant_ids
+from tenantscope.operators.shared_access import SharedAccess
 from tenantscope.session import broadcast_if_small
 
 LOG_TABLES = ("audit_log", "usage_log")
@@ -188,15 +189,17 @@ def rows_per_tenant(facts: DataFrame, table_name: str) -> DataFrame:
             .select(F.lit(table_name).alias("table_name"), "workspace_id", "n_rows"))
 
 
-def visible_rows_per_principal(principals: DataFrame, classes: AccessClasses,
-                               counts: DataFrame) -> DataFrame:
-    per = (classes.tenants.join(counts.where(F.col("workspace_id").isNotNull()), "workspace_id")
-           .groupBy("class_id", "table_name").agg(F.sum("n_rows").alias("_n")))
-    grid = principals.join(classes.members, "principal", "left").select(
-        "principal", "class_id", F.explode(F.array(*[F.lit(t) for t in LOG_TABLES])).alias("table_name"))
-    return (grid.join(per, ["class_id", "table_name"], "left")
-            .select("principal", "table_name",
-                    F.coalesce("_n", F.lit(0)).cast("bigint").alias("visible_rows")))
+def visible_rows_per_principal(principals: DataFrame, access: SharedAccess, counts: DataFrame) -> DataFrame:
+    known = broadcast_if_small(counts.where(F.col("workspace_id").isNotNull()))
+    rows = F.sum("n_rows").alias("n_rows")
+    shared = access.shared.join(known, "workspace_id").groupBy("granted_to", "table_name").agg(rows)
+    through = access.of_members(shared).groupBy("acts_as", "table_name").agg(rows)
+    columns = ["principal", "table_name", "n_rows"]
+    none = principals.select("principal", F.explode(F.array(*[F.lit(t) for t in LOG_TABLES])).alias("table_name"),
+                             F.lit(0).cast("bigint").alias("n_rows"))
+    return (none.unionByName(access.members.join(F.broadcast(through), "acts_as").select(*columns))
+            .unionByName(access.rest.join(known, "workspace_id").select(*columns))
+            .groupBy("principal", "table_name").agg(F.sum("n_rows").alias("visible_rows")))
 
 
 def readable_tenant_ids(grants: DataFrame) -> DataFrame:
