@@ -212,7 +212,7 @@ def entitlement_matrix(spark: SparkSession, root: str) -> DataFrame:
 def principal_access_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per principal: number of readable tenants and their sorted names."""
     e = inputs(spark, root)
-    return reports.principal_access_summary(e.principals, e.classes, e.labels)
+    return reports.principal_access_summary(e.principals, e.shared, e.labels)
 
 
 def _log_counts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:

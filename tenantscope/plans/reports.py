@@ -238,13 +238,19 @@ def tenant_access_summary(tenants: DataFrame, labels: DataFrame, synced: DataFra
                         ("n_users", "n_service_principals", "n_groups", "n_manual", "n_principals")])
 
 
-def principal_access_summary(principals: DataFrame, classes: AccessClasses, labels: DataFrame) -> DataFrame:
-    per = classes.tenants.join(labels, "workspace_id", "left").groupBy("class_id").agg(
-        F.count("workspace_id").alias("_n"),
-        F.sort_array(F.collect_set("workspace_name")).alias("_names"))
-    return (principals.join(classes.members, "principal", "left").join(per, "class_id", "left")
-            .select("principal", F.coalesce("_n", F.lit(0)).cast("bigint").alias("n_tenants"),
-                    F.coalesce("_names", F.array().cast("array<string>")).alias("tenant_names")))
+def principal_access_summary(principals: DataFrame, access: SharedAccess, labels: DataFrame) -> DataFrame:
+    labels = broadcast_if_small(labels)
+
+    def summed(tenants: DataFrame, key: str) -> DataFrame:
+        return tenants.join(labels, "workspace_id", "left").groupBy(key).agg(
+            F.count("*").alias("n"), F.collect_set("workspace_name").alias("names"))
+    through = broadcast_if_small(access.of_members(summed(access.shared, "granted_to")).groupBy("acts_as").agg(
+        F.sum("n").alias("n_shared"), F.array_distinct(F.flatten(F.collect_list("names"))).alias("shared_names")))
+    out = (principals.join(access.members, "principal", "left").join(through, "acts_as", "left")
+           .join(summed(access.rest, "principal"), "principal", "left"))
+    zero, empty = F.lit(0).cast("bigint"), F.array().cast("array<string>")
+    return out.select("principal", (F.coalesce("n_shared", zero) + F.coalesce("n", zero)).alias("n_tenants"),
+                      F.sort_array(F.array_union(F.coalesce("shared_names", empty), F.coalesce("names", empty))).alias("tenant_names"))
 
 
 def tenants_without_grants(tenants: DataFrame, grants: DataFrame, audit_counts: DataFrame,
