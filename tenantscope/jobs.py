@@ -237,8 +237,8 @@ def invisible_rows_report(spark: SparkSession, root: str) -> DataFrame:
 def tenant_access_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per tenant: name, synced users / service principals / groups, hand-kept and total readers."""
     e = inputs(spark, root)
-    classes = while_filling([e.synced], lambda: e.classes)
-    return reports.tenant_access_summary(e.tenants, e.labels, e.synced, e.manual, classes)
+    access_of_all = while_filling([e.synced], lambda: e.shared)
+    return reports.tenant_access_summary(e.tenants, e.labels, e.synced, e.manual, access_of_all)
 
 
 def tenants_without_grants(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tenantscope.functions.ids import canonical_text, is_canonical_id, parse_canonical_id
 from tenantscope.functions.timeparts import seconds_between, utc_date
-from tenantscope.operators.classes import AccessClasses
 from tenantscope.operators.grants import granted_tenant_ids
 from tenantscope.operators.shared_access import SharedAccess
 from tenantscope.session import broadcast_if_small
@@ -217,7 +216,7 @@ def invisible_rows_report(counts: DataFrame, grants: DataFrame, listing: DataFra
 
 
 def tenant_access_summary(tenants: DataFrame, labels: DataFrame, synced: DataFrame,
-                          manual: DataFrame, classes: AccessClasses) -> DataFrame:
+                          manual: DataFrame, access: SharedAccess) -> DataFrame:
     def n_of(kind):
         return F.count_distinct(F.when(F.col("identity_type") == kind, F.col("identity_name")))
 
@@ -228,10 +227,9 @@ def tenant_access_summary(tenants: DataFrame, labels: DataFrame, synced: DataFra
                  .select(parse_canonical_id("workspace_id").alias("workspace_id"), "identity_name")
                  .where(F.col("workspace_id").isNotNull())
                  .groupBy("workspace_id").agg(F.count_distinct("identity_name").alias("n_manual")))
-    by_principal = classes.tenants.groupBy("workspace_id").agg(F.sum("n_principals").alias("n_principals"))
     out = (tenants.select("workspace_id").join(labels, "workspace_id", "left")
            .join(by_kind, "workspace_id", "left").join(by_manual, "workspace_id", "left")
-           .join(by_principal, "workspace_id", "left"))
+           .join(access.readers(), "workspace_id", "left"))
     zero = F.lit(0).cast("bigint")
     return out.select("workspace_id", "workspace_name",
                       *[F.coalesce(c, zero).alias(c) for c in
