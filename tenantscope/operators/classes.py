@@ -2,8 +2,8 @@
 
 Most principals read exactly the tenants that many others read, as access comes from
 shared groups. Identities granted the same tenants form one set, and principals that act
-through the same sets form one class. Reports count tenants and rows once per class
-instead of once per principal.
+through the same sets form one class. Their access is compared once per class instead
+of once per principal.
 
 A set is named by its size and two exclusive-or sums of its elements' hashes. These are
 added up in parts, so a group that holds most tenants is never gathered in one place.
