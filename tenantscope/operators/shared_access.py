@@ -45,14 +45,19 @@ class SharedAccess:
                 .groupBy("workspace_id").agg(F.sum("n").alias("n_principals")))
 
 
+def bits_of_widest(held: DataFrame) -> DataFrame:
+    """(``identity_name``, ``bit``) of the widest identities; ``held`` has each principal's identities with their ``n_tenants``."""
+    by_width = held.groupBy("identity_name").agg((F.count("*") * F.first("n_tenants")).alias("width"))
+    widest = [r.identity_name for r in by_width.orderBy(F.desc("width"), "identity_name").limit(WIDEST).collect()]
+    return F.broadcast(held.sparkSession.createDataFrame([(n, 1 << i) for i, n in enumerate(widest)], "identity_name string, bit long"))
+
+
 def shared_access(grants: DataFrame, closure: DataFrame) -> SharedAccess:
     """Split what the principals of ``closure`` read through ``grants``; every readable pair is in exactly one part."""
     pairs = reusable(granted_pairs(grants))
     sizes = pairs.groupBy("identity_name").agg(F.count("*").alias("n_tenants"))
     held = reusable(closure.select("principal", "identity_name").join(sizes, "identity_name"))
-    by_width = held.groupBy("identity_name").agg((F.count("*") * F.first("n_tenants")).alias("width"))
-    widest = [r.identity_name for r in by_width.orderBy(F.desc("width"), "identity_name").limit(WIDEST).collect()]
-    bits = F.broadcast(grants.sparkSession.createDataFrame([(n, 1 << i) for i, n in enumerate(widest)], "identity_name string, bit long"))
+    bits = bits_of_widest(held)
 
     members = reusable(held.join(bits, "identity_name", "left").groupBy("principal").agg(F.coalesce(F.bit_or("bit"), F.lit(0)).alias("acts_as")))
     shared = reusable(pairs.join(bits, "identity_name").groupBy("workspace_id").agg(F.bit_or("bit").alias("granted_to")))

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from tenantscope.operators import decisive, shared_access
 from tenantscope.operators.decisive import removal_impact
 
 
@@ -36,3 +37,19 @@ def test_impact_equals_removing_each_membership(spark, seed):
         expected.add((*edge, len({n for n, _ in lost}), len({t for _, t in lost}), len(lost)))
     got = [tuple(r) for r in removal_impact(members, table).collect()]
     assert len(got) == len(edges) and set(got) == expected
+
+
+@pytest.mark.parametrize("widest", [1, 3])
+def test_identities_with_and_without_a_bit_are_counted_together(spark, monkeypatch, widest):
+    monkeypatch.setattr(shared_access, "WIDEST", widest)
+    test_impact_equals_removing_each_membership(spark, 4)
+
+
+def test_tenants_of_a_wide_group_are_not_listed_for_every_member(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(decisive, "materialize", lambda df, real=decisive.materialize: kept.append(real(df)) or kept[-1])
+    members = spark.createDataFrame([(f"u{i}", "everyone") for i in range(100)], "member string, group_name string")
+    grants = [(str(t), name) for t in range(100) for name in ("everyone", f"owner{t}")]
+    got = removal_impact(members, spark.createDataFrame(grants, "workspace_id string, identity_name string")).collect()
+    assert {tuple(r)[2:] for r in got} == {(1, 100, 100)} and len(got) == 100
+    assert max(df.count() for df in kept) < 2000  # of 10,000 pairs
