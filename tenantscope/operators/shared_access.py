@@ -36,6 +36,15 @@ class SharedAccess:
         """Rows of ``of_tenants``, keyed by ``granted_to``, for each ``acts_as`` that reads these tenants."""
         return F.broadcast(self.members.select("acts_as").distinct()).join(of_tenants, _in_common()).drop("granted_to")
 
+    def readable(self, labels: DataFrame) -> DataFrame:
+        """Every readable pair once, with the tenant's row of ``labels``; only names and tenants are moved, not the pairs."""
+        shared = broadcast_if_small(self.shared.join(labels, "workspace_id", "left"))
+        sets = F.broadcast(self.shared.select("granted_to").distinct())
+        # The few members would end up in one or two tasks, which list all their tenants.
+        members = self.members.where("acts_as <> 0").repartition(int(labels.sparkSession.conf.get("spark.sql.shuffle.partitions")), "principal")
+        through = members.join(sets, _in_common()).join(shared, "granted_to").drop("acts_as", "granted_to")
+        return through.unionByName(self.rest.join(broadcast_if_small(labels), "workspace_id", "left"))
+
     def readers(self) -> DataFrame:
         """(``workspace_id``, ``n_principals``): how many principals read each tenant."""
         sizes = self.members.groupBy("acts_as").agg(F.count("*").alias("n"))

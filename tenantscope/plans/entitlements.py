@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tenantscope.operators.access import entitled_tenants, restrict, tenant_labels
 from tenantscope.operators.classes import AccessClasses, access_classes
-from tenantscope.operators.grants import combine_grants, held_by, principal_tenants
+from tenantscope.operators.grants import combine_grants, held_by
 from tenantscope.operators.membership import caller_identities, membership_closure
 from tenantscope.operators.shared_access import SharedAccess, shared_access
 from tenantscope.plans.sync import current_synced_grants, current_synced_pairs, current_tenants
@@ -110,5 +110,4 @@ class Entitlements:
     @cached_property
     def matrix(self) -> DataFrame:
         """``(principal, workspace_id, workspace_name)`` for every readable tenant."""
-        return (principal_tenants(self.access_grants, self.closure).join(self.labels, "workspace_id", "left")
-                .select("principal", "workspace_id", "workspace_name"))
+        return self.shared.readable(self.labels).select("principal", "workspace_id", "workspace_name")

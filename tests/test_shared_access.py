@@ -24,3 +24,16 @@ def test_both_parts_hold_every_pair_once(spark):
     assert access.rest.count() < expected.count() / 20
     readers = expected.groupBy("workspace_id").agg(F.count("*").alias("n_principals"))
     assert sorted(map(tuple, access.readers().collect())) == sorted(map(tuple, readers.collect()))
+    labels = spark.createDataFrame([(t, f"name {t}") for t in range(50)], "workspace_id long, workspace_name string")
+    named = expected.join(labels, "workspace_id", "left").select("principal", "workspace_id", "workspace_name")
+    readable = access.readable(labels).select(named.columns)
+    assert sorted(map(str, readable.collect())) == sorted(map(str, named.collect()))
+
+
+def test_members_of_a_wide_group_are_spread_over_tasks(spark):
+    """Their tenants are listed where the members are, so a single task must not hold them all."""
+    closure = spark.createDataFrame([(f"u{i}", "everyone") for i in range(400)], "principal string, identity_name string")
+    table = spark.createDataFrame([(str(t), "everyone") for t in range(50)], "workspace_id string, identity_name string")
+    labels = spark.createDataFrame([(1, "one")], "workspace_id long, workspace_name string")
+    tasks = shared_access(table, closure).readable(labels).groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()
+    assert sum(r.n for r in tasks) == 20000 and max(r.n for r in tasks) < 10000
