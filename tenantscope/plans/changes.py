@@ -7,12 +7,13 @@ equi-join on the tenant key, never a self-join over all runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenantscope.functions.ids import parse_canonical_id
+from tenantscope.operators.access_changes import AFTER, access_changes, allows
 from tenantscope.plans.sync import listing_rows, resolved_grants_by_run, run_status
-from tenantscope.session import broadcast_if_small
+from tenantscope.session import broadcast_if_small, materialize
 
 
 def run_pairs(runs: DataFrame) -> DataFrame:
@@ -93,27 +94,36 @@ def grant_changes_between_runs(listing: DataFrame, export: DataFrame) -> DataFra
     return _compare_sets(pairs, sets, ["workspace_id", "identity_name"], "added", "revoked")
 
 
+def grants_by_step(listing: DataFrame, export: DataFrame, manual: DataFrame) -> DataFrame:
+    """``(run_id, workspace_id, identity_name, g_old, g_new)``: the grants in force before or after each committed run but the first."""
+    synced = committed_grant_pairs(listing, export)
+    pairs = broadcast_if_small(run_pairs(committed_runs(listing, export)))
+    kept = (manual.where(F.col("identity_name").isNotNull())
+            .select(parse_canonical_id("workspace_id").alias("workspace_id"), "identity_name")
+            .where(F.col("workspace_id").isNotNull()).distinct())
+
+    def held(grants: DataFrame, old: bool, new: bool) -> DataFrame:
+        return grants.select("run_id", "workspace_id", "identity_name", F.lit(old).alias("g_old"), F.lit(new).alias("g_new"))
+    before = synced.withColumnRenamed("run_id", "prev_run_id").join(pairs, "prev_run_id")
+    rows = held(synced.join(pairs, "run_id"), False, True).unionByName(held(before, True, False)).unionByName(held(kept.crossJoin(pairs), True, True))
+    return materialize(rows.groupBy("run_id", "workspace_id", "identity_name").agg(F.max("g_old").alias("g_old"), F.max("g_new").alias("g_new")))
+
+
+def gained_or_lost() -> Column:
+    return F.when(allows("ways", AFTER), "gained").otherwise("lost").alias("change")
+
+
 def principal_access_changes(listing: DataFrame, export: DataFrame, manual: DataFrame,
                              closure: DataFrame) -> DataFrame:
     """Access gained or lost per principal and tenant between committed runs.
 
-    Each committed run's matrix is the closure joined with that run's synced
-    pairs plus the hand-kept grants, which are the same for every run.
+    Memberships and hand-kept grants are the same for every run.
     """
-    runs = committed_runs(listing, export)
-    synced = committed_grant_pairs(listing, export)
-    manual_pairs = (manual.where(F.col("identity_name").isNotNull())
-                    .select(parse_canonical_id("workspace_id").alias("workspace_id"), "identity_name")
-                    .where(F.col("workspace_id").isNotNull()).distinct())
-    manual_access = (closure.select("principal", "identity_name").join(manual_pairs, "identity_name")
-                     .select("principal", "workspace_id").distinct())
-    synced_access = (closure.select("principal", "identity_name").join(synced, "identity_name")
-                     .select("run_id", "principal", "workspace_id").distinct())
-    pairs = run_pairs(runs)
-    changes = _compare_sets(pairs, synced_access, ["principal", "workspace_id"], "gained", "lost")
-    # Access that hand-kept grants give holds in every run, so it never changes.
-    return changes.join(manual_access, ["principal", "workspace_id"], "left_anti") \
-        .select("run_id", "principal", "workspace_id", "change")
+    grants = grants_by_step(listing, export, manual)
+    always = F.lit(True)
+    held = closure.select("principal", "identity_name").crossJoin(F.broadcast(grants.select("run_id").distinct())).select(
+        "run_id", "principal", "identity_name", always.alias("m_old"), always.alias("m_new"))
+    return access_changes(held, grants).select("run_id", "principal", "workspace_id", gained_or_lost())
 
 
 def grant_audit_trail(listing: DataFrame, export: DataFrame) -> DataFrame:
