@@ -9,14 +9,14 @@ the search over nested groups ends once no pair gains any time.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenantscope.functions.ids import parse_canonical_id
-from tenantscope.plans.changes import committed_grant_pairs, committed_runs
-from tenantscope.session import broadcast_if_small, materialize, materialize_counted, reusable
+from tenantscope.operators.access_changes import AFTER, NEW_GRANTS, NEW_MEMBERS, access_changes, allows
+from tenantscope.plans.changes import committed_grant_pairs, committed_runs, gained_or_lost, grants_by_step
+from tenantscope.session import broadcast_if_small, materialize_counted, reusable
 
 OPEN = (1 << 63) - 1  # the end of a period that has not ended
 
@@ -150,44 +150,26 @@ def access_change_causes(listing: DataFrame, export: DataFrame, manual: DataFram
     """Access gained or lost from one committed run to the next, and what caused it.
 
     ``cause`` is ``grants`` or ``memberships`` if replacing these alone makes the
-    change, ``either`` if each does and ``both`` if only the two together do. Access
-    that neither a changed grant nor a changed membership touches is never expanded.
+    change, ``either`` if each does and ``both`` if only the two together do.
     """
     times = {r.run_id: r.since for r in run_periods(listing, export).collect()}  # one row a sync run
     runs = sorted(times)
-    steps = [(now, times[before], times[now], before) for before, now in zip(runs, runs[1:])]
-    step = "struct<run_id:bigint,old:bigint,new:bigint,old_run:bigint>"
-    known = F.from_json(F.lit(json.dumps([dict(zip(("run_id", "old", "new", "old_run"), s)) for s in steps])), f"array<{step}>")
-
-    def in_steps(rows: DataFrame, old: Callable[[Column], Column], new: Callable[[Column], Column], *keys: str) -> DataFrame:
-        """``rows`` once for each step in which they hold before it (``old``) or after it (``new``)."""
-        held = F.transform(known, lambda s: F.struct(s["run_id"].alias("run_id"), old(s).alias("old"), new(s).alias("new")))
-        return (rows.select(*keys, F.explode(F.filter(held, lambda s: s["old"] | s["new"])).alias("_s"))
-                .groupBy("_s.run_id", *keys).agg(F.max("_s.old").alias("old"), F.max("_s.new").alias("new")))
-
-    synced = in_steps(committed_grant_pairs(listing, export).withColumnRenamed("run_id", "_run"),
-                      lambda s: s["old_run"] == F.col("_run"), lambda s: s["run_id"] == F.col("_run"), "workspace_id", "identity_name")
-    kept = in_steps(manual.where(F.col("identity_name").isNotNull()).select(
-        parse_canonical_id("workspace_id").alias("workspace_id"), "identity_name").where(F.col("workspace_id").isNotNull()),
-        lambda s: F.lit(True), lambda s: F.lit(True), "workspace_id", "identity_name")
-    grants = materialize(synced.unionByName(kept).groupBy("run_id", "workspace_id", "identity_name").agg(
-        F.max("old").alias("g_old"), F.max("new").alias("g_new")))
-
-    def at(moment: str) -> Callable[[Column], Column]:
-        return lambda s: (F.col("since") <= s[moment]) & (s[moment] < F.col("until"))
-    reached = in_steps(membership_over_time(memberships), at("old"), at("new"), "member", "group_name").toDF(
-        "run_id", "principal", "identity_name", "m_old", "m_new").where("principal <> identity_name")
+    steps = [(now, times[before], times[now]) for before, now in zip(runs, runs[1:])]
+    known = F.from_json(F.lit(json.dumps([dict(zip(("run_id", "old", "new"), s)) for s in steps])), "array<struct<run_id:bigint,old:bigint,new:bigint>>")
+    grants = grants_by_step(listing, export, manual)
+
+    def at(moment: Column) -> Column:
+        return (F.col("since") <= moment) & (moment < F.col("until"))
+    # Each period once for every step in which it holds before or after it.
+    in_force = F.transform(known, lambda s: F.struct(s["run_id"].alias("run_id"), at(s["old"]).alias("m_old"), at(s["new"]).alias("m_new")))
+    keys = ["run_id", "principal", "identity_name"]
+    reached = (membership_over_time(memberships).toDF("principal", "identity_name", "since", "until").where("principal <> identity_name")
+               .select("principal", "identity_name", F.explode(F.filter(in_force, lambda s: s["m_old"] | s["m_new"])).alias("_s"))
+               .select("principal", "identity_name", "_s.*").groupBy(*keys).agg(F.max("m_old").alias("m_old"), F.max("m_new").alias("m_new")))
     itself = grants.select("run_id", F.col("identity_name").alias("principal"), "identity_name",
                            F.lit(True).alias("m_old"), F.lit(True).alias("m_new")).distinct()
-    acts_as = materialize(reached.unionByName(itself))
-
-    by_name, pair = ["run_id", "identity_name"], ["run_id", "principal", "workspace_id"]
-    touched = acts_as.join(broadcast_if_small(grants.where("g_old <> g_new")), by_name).select(*pair).unionByName(
-        grants.join(broadcast_if_small(acts_as.where("m_old <> m_new")), by_name).select(*pair)).distinct()
-    access = touched.join(acts_as, ["run_id", "principal"]).join(grants, ["run_id", "workspace_id", "identity_name"]).groupBy(*pair).agg(
-        F.max(F.expr("g_old AND m_old")).alias("before"), F.max(F.expr("g_new AND m_new")).alias("after"),
-        F.max(F.expr("g_new AND m_old")).alias("new_grants"), F.max(F.expr("g_old AND m_new")).alias("new_members"))
-    by_grants, by_members = F.col("new_grants") == F.col("after"), F.col("new_members") == F.col("after")
-    return access.where("before <> after").select(
-        *pair, F.when(F.col("after"), "gained").otherwise("lost").alias("change"),
+
+    by_grants, by_members = [allows("ways", b) == allows("ways", AFTER) for b in (NEW_GRANTS, NEW_MEMBERS)]
+    return access_changes(reached.unionByName(itself), grants).select(
+        "run_id", "principal", "workspace_id", gained_or_lost(),
         F.when(by_grants & by_members, "either").when(by_grants, "grants").when(by_members, "memberships").otherwise("both").alias("cause"))

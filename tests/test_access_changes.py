@@ -5,6 +5,7 @@ import pytest
 from tenantscope.operators import access_changes
 from tenantscope.operators.membership import membership_closure
 from tenantscope.plans.changes import principal_access_changes
+from tenantscope.plans.past_access import access_change_causes
 from tests.test_past_access import GRANT, at, listed
 
 BEFORE, AFTER = set(range(1, 21)), set(range(11, 41))  # what the group "everyone" is granted in runs 1 and 2
@@ -34,3 +35,15 @@ def test_all_members_gain_and_lose_the_tenants_of_their_group(spark, tables):
     got = [tuple(r) for r in principal_access_changes(*inputs, closure).collect()]
     assert len(got) == len(set(got)) and set(got) == changed([*members, "everyone"])
     assert sum(stored) < len(got) / 3
+
+
+def test_causes_of_changes_that_reach_all_members(spark, tables):
+    inputs, stored = tables
+    members, joined = [f"u{i}" for i in range(100)], [f"v{i}" for i in range(10)]
+    periods = [(m, "everyone", at(1), None) for m in members] + [(m, "everyone", at(3), None) for m in joined]
+    got = [tuple(r) for r in access_change_causes(*inputs, spark.createDataFrame(
+        periods, "member string, group_name string, added_at timestamp, removed_at timestamp")).collect()]
+    expected = {(*row, "grants") for row in changed([*members, "everyone"])}
+    expected |= {(2, m, w, "gained", "memberships" if w in BEFORE else "both") for m in joined for w in AFTER}
+    assert len(got) == len(set(got)) and set(got) == expected
+    assert sum(stored) < len(got) / 3
