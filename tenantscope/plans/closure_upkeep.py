@@ -33,12 +33,17 @@ RUNS_SCHEMA = T.StructType([T.StructField("run_id", T.LongType())])
 PARTS = 64
 
 
+def differing(now: DataFrame, old: DataFrame) -> DataFrame:
+    """The rows in only one of two tables of distinct rows without nulls; ``added`` tells those of ``now``."""
+    both = now.withColumn("_now", F.lit(True)).join(old.withColumn("_old", F.lit(True)), now.columns, "full")
+    return both.where("_now IS NULL OR _old IS NULL").select(*now.columns, F.col("_now").isNotNull().alias("added"))
+
+
 def affected_principals(stored: DataFrame, edges: DataFrame) -> DataFrame:
     """``(principal)``: those whose identities or depths may differ once the memberships are ``edges``."""
     old = stored.where("depth = 1").select(F.col("principal").alias("member"), F.col("identity_name").alias("group_name"))
     now = edges.where("member <> group_name")
-    changed = broadcast_if_small(now.exceptAll(old).withColumn("added", F.lit(True)).unionByName(
-        old.exceptAll(now).withColumn("added", F.lit(False))))
+    changed = broadcast_if_small(differing(now, old))
     through = stored.withColumnRenamed("identity_name", "member").join(changed, "member").groupBy("principal", "group_name", "added").agg(
         (F.min("depth") + 1).alias("_through"))
     held = stored.withColumnRenamed("identity_name", "group_name")
@@ -57,7 +62,7 @@ def derive(principals: DataFrame, edges: DataFrame, stored: DataFrame) -> DataFr
     itself = F.col("principal").alias("identity_name"), F.lit(0).alias("depth")
     steps = edges.join(searched.withColumnRenamed("principal", "member"), "member", "left_semi")
     reached = materialize(search_groups(searched.select("principal", *itself), steps))
-    right = stored.join(searched, "principal", "left_anti")
+    right = materialize(stored.join(groups, "principal", "left_semi").join(searched, "principal", "left_anti"))
 
     def onward(first: DataFrame, then: DataFrame) -> DataFrame:
         """``first``, and what its identities reach by ``then``."""
@@ -70,9 +75,8 @@ def derive(principals: DataFrame, edges: DataFrame, stored: DataFrame) -> DataFr
     others = principals.join(groups, "principal", "left_anti")
     direct = edges.withColumnsRenamed({"member": "principal", "group_name": "identity_name"}).withColumn("depth", F.lit(1)).join(
         others, "principal", "left_semi")
-    known = right.join(groups, "principal", "left_semi").unionByName(of_groups)
     return of_groups.unionByName(others.select("principal", *itself)).unionByName(
-        onward(direct, known).groupBy("principal", "identity_name").agg(least))
+        onward(direct, right.unionByName(of_groups)).groupBy("principal", "identity_name").agg(least))
 
 
 def update_closure(store: TableStore, members: DataFrame, run_id: int | None = None) -> DataFrame:
@@ -86,7 +90,8 @@ def update_closure(store: TableStore, members: DataFrame, run_id: int | None = N
     edges, names = materialize(membership_edges(members)), principal_names(members)
     stored = store.read(CLOSURE_TABLE)
     known = stored.where("depth = 0").select("principal")
-    gone, new = materialize(known.exceptAll(names)), names.exceptAll(known)
+    moved = materialize(differing(names, known))
+    gone, new = (moved.where(F.col("added") == came).select("principal") for came in (False, True))
     again = materialize(affected_principals(stored, edges).unionByName(new).distinct().join(gone, "principal", "left_anti"))
     touched = broadcast_if_small(again.unionByName(gone))
 
@@ -100,7 +105,8 @@ def update_closure(store: TableStore, members: DataFrame, run_id: int | None = N
     store.replace_parts(CHANGES, changes, F.coalesce(F.col("run_id").cast("string"), F.lit("none")))
     differ = materialize(changes.select("principal").distinct())
     kept = store.read_parts(CLOSURE_TABLE, differ, part).join(differ, "principal", "left_anti")
-    store.replace_parts(CLOSURE_TABLE, kept.unionByName(fresh.join(differ, "principal", "left_semi")), part, touched=differ)
+    emptied = gone.select(part.alias("part")).distinct().join(names.select(part.alias("part")).distinct(), "part", "left_anti")
+    store.replace_parts(CLOSURE_TABLE, kept.unionByName(fresh.join(differ, "principal", "left_semi")), part, emptied)
     return changes
 
 

@@ -107,19 +107,21 @@ class TableStore:
         self.spark.catalog.recoverPartitions(self.table(name))
         self.spark.catalog.refreshTable(self.table(name))
 
-    def replace_parts(self, name: str, df: DataFrame, part: Column, touched: DataFrame | None = None) -> None:
+    def replace_parts(self, name: str, df: DataFrame, part: Column, emptied: DataFrame | None = None) -> None:
         """Replace the partitions into which rows of ``df`` fall; ``df`` may read the table itself.
 
-        ``touched`` names, by any of their rows, partitions that become empty where ``df`` has no row for them.
+        ``emptied`` holds the values of ``part`` whose partitions are left without rows.
+        Rows are gathered by partition first: otherwise every task writes a file into each
+        partition, and the number of files grows with tasks times partitions.
         """
-        rows = require_schema(df, self.read(name).schema).withColumn(PART, part)
+        rows = require_schema(df, self.read(name).schema).withColumn(PART, part).hint("rebalance", F.col(PART))
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(self.path(name)))
         self.spark.catalog.recoverPartitions(self.table(name))
         self.spark.catalog.refreshTable(self.table(name))
-        if touched is not None:
+        if emptied is not None:
             values = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in df.schema.fields)
-            for (emptied,) in touched.select(part).distinct().exceptAll(df.select(part).distinct()).collect():
-                self.spark.sql(f"INSERT OVERWRITE {self.table(name)} PARTITION ({quote(PART)} = {literal(emptied)}) SELECT {values} WHERE FALSE")
+            for (value,) in emptied.collect():
+                self.spark.sql(f"INSERT OVERWRITE {self.table(name)} PARTITION ({quote(PART)} = {literal(value)}) SELECT {values} WHERE FALSE")
 
     def upsert(self, name: str, source: DataFrame, keys: Sequence[str], part: Column) -> None:
         """Upsert ``source`` on ``keys`` (see ``merge_rows``); ``part`` must follow from the keys."""

@@ -104,3 +104,12 @@ def test_a_new_session_finds_the_tables(spark, work_dir):
     assert rows(again.read("whole")) == [(False, 1, "a")] and again.read("parts").count() == 2
     again.upsert("parts", spark.createDataFrame([(2, "B")], KV), ["k"], hashed("k"))
     assert rows(again.read("parts")) == [(False, 1, "a"), (False, 2, "B")]
+
+
+def test_tasks_do_not_multiply_the_files_of_a_table_in_parts(spark, work_dir):
+    store = TableStore(spark, work_dir)
+    rows = spark.range(0, 4000, 1, 40).selectExpr("id AS k", "'v' AS v")
+    store.ensure("t", rows.schema, in_parts=True)
+    store.replace_parts("t", rows, hashed("k", parts=5))
+    assert store.read("t").count() == 4000
+    assert len(list(Path(work_dir, "t").rglob("*.parquet"))) == 5
